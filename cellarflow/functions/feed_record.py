@@ -71,7 +71,7 @@ def parse_sale_record(record: Column) -> Column:
     key = _as_text(v, "invoice_and_item_number")
     date_text = _as_text(v, "date")
     sale_date = F.when(
-        (_kind(v, "date") == "STRING") & date_text.rlike(_DATE_TEXT), F.try_to_date(date_text, F.lit("yyyy-MM-dd"))
+        (_kind(v, "date") == "STRING") & date_text.rlike(_DATE_TEXT), F.try_to_date(date_text, "yyyy-MM-dd")
     )
 
     text_ok = [(_absent(v, f) | (_kind(v, f) == "STRING")) for f in TEXT_FIELDS]

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cellarflow.jobs.settings import TableNames, require
-from cellarflow.operators.cleaning import clean_census, clean_sales, unreadable_census_years
+from cellarflow.operators.cleaning import SALES_KEY, clean_census, clean_sales, sales_since, unreadable_census_years
 from cellarflow.operators.merge import check_unambiguous, merge_upsert
 from cellarflow.sources.warehouse import Published, Warehouse
 
@@ -68,3 +69,57 @@ def silver_transform(
     census = silver_census_refresh(warehouse, census_raw, names)
     sales = silver_sales_upsert(warehouse, source_sales, as_of, years, names)
     return [census, sales]
+
+
+def silver_sales_merge_since(
+    warehouse: Warehouse, source_sales: DataFrame, since: dt.date, names: TableNames = TableNames()
+) -> Published:
+    """Upsert only source rows dated on or after ``since``; older corrections are not applied."""
+    require(warehouse=warehouse.root, sales_silver=names.sales_silver, since=since)
+    return upsert_silver_sales(warehouse, names.sales_silver, sales_since(source_sales, since))
+
+
+def key_bucket(key_col: str, n: int):
+    """Batch number of a key: a stable hash modulo ``n``; every NULL key lands in the same batch."""
+    return F.pmod(F.xxhash64(F.col(key_col)), F.lit(n))
+
+
+def silver_sales_upsert_in_batches(
+    warehouse: Warehouse,
+    source_sales: DataFrame,
+    n: int,
+    run_id: str,
+    as_of: dt.date | None = None,
+    years: int = 3,
+    names: TableNames = TableNames(),
+) -> Published:
+    """Upsert recent source sales in ``n`` key batches, publishing the result only when all succeed.
+
+    The merge is checked for ambiguity over all batches before any batch runs. Each
+    batch's merged rows are staged under ``run_id``; a restart with the same run id
+    skips staged batches, and the silver table switches once, to the union of all batches.
+    """
+    require(warehouse=warehouse.root, sales_silver=names.sales_silver, run_id=run_id)
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    source = clean_sales(source_sales, as_of, years)
+    exists = warehouse.exists(names.sales_silver)
+    target = warehouse.read(names.sales_silver) if exists else None
+    if exists:
+        check_unambiguous(target, source)
+    staged = []
+    for batch in range(n):
+        stage = f"{names.sales_silver}__{run_id}__batch{batch:04d}of{n:04d}"
+        if not warehouse.exists(stage):
+            part_source = source.where(key_bucket(SALES_KEY, n) == batch)
+            if exists:
+                part_target = target.where(key_bucket(SALES_KEY, n) == batch)
+                merged = merge_upsert(part_target, part_source)
+            else:
+                merged = part_source
+            warehouse.publish(stage, merged)
+        staged.append(warehouse.read(stage))
+    result = staged[0]
+    for part in staged[1:]:
+        result = result.unionByName(part)
+    return warehouse.publish(names.sales_silver, result.select(*[F.col(c) for c in staged[0].columns]))

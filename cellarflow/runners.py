@@ -9,15 +9,23 @@ wrote, read back from the warehouse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+import datetime as dt
+import uuid
 
 from cellarflow.config import run_folder
-from cellarflow.jobs import bronze, gold as gold_job, silver
+from cellarflow.jobs import bronze, daily, dimensions, gated, gold as gold_job, silver
+from cellarflow.jobs import feed as feed_job
 from cellarflow.jobs.settings import TableNames
-from cellarflow.operators import cleaning, quality
-from cellarflow.plans import gold
+from cellarflow.operators import cleaning, merge, quality
+from cellarflow.plans import census_reports, entities, gold, reconciliation, silver_reports, source_reports
+from cellarflow.sources import feed
 from cellarflow.sources.tables import (
     CENSUS_PAYLOADS,
     CENSUS_RAW,
+    INPUT_TABLES,
+    SALES_FEED,
     SALES_SILVER,
     SALES_SOURCE,
     read_table,
@@ -161,3 +169,299 @@ def recent_sales_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.newest_first(cleaning.clean_sales(read_table(spark, data_dir, SALES_SOURCE)))
+
+
+def silver_sales_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the sales upsert twice with the same inputs; an ambiguous second run leaves the first result."""
+    wh = _warehouse_with_silver_sales(spark, data_dir, "silver_sales_rerun")
+    source = read_table(spark, data_dir, SALES_SOURCE)
+    silver.silver_sales_upsert(wh, source)
+    try:
+        silver.silver_sales_upsert(wh, source)
+    except merge.AmbiguousMergeError:
+        pass
+    return wh.read(NAMES.sales_silver)
+
+
+def sales_merge_since_date(spark: SparkSession, data_dir: str, since: dt.date | None = None) -> DataFrame:
+    """Upsert source rows dated on or after ``since`` (default: 1 January of last year)."""
+    if since is None:
+        since = dt.date(dt.date.today().year - 1, 1, 1)
+    wh = _warehouse_with_silver_sales(spark, data_dir, "sales_merge_since_date")
+    silver.silver_sales_merge_since(wh, read_table(spark, data_dir, SALES_SOURCE), since)
+    return wh.read(NAMES.sales_silver)
+
+
+def sales_merge_key_buckets(spark: SparkSession, data_dir: str, n: int = 4) -> DataFrame:
+    wh = _warehouse_with_silver_sales(spark, data_dir, "sales_merge_key_buckets")
+    silver.silver_sales_upsert_in_batches(wh, read_table(spark, data_dir, SALES_SOURCE), n, uuid.uuid4().hex[:8])
+    return wh.read(NAMES.sales_silver)
+
+
+def quality_gated_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse_with_silver_sales(spark, data_dir, "quality_gated_silver_load")
+    report = gated.quality_gated_silver_load(wh, read_table(spark, data_dir, SALES_SOURCE))
+    return quality.report_frame(spark, [report])
+
+
+def quality_gated_gold_create(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "quality_gated_gold_create")
+    reports = gated.quality_gated_gold_create(wh, read_table(spark, data_dir, SALES_SILVER), _clean_census(spark, data_dir))
+    return quality.report_frame(spark, reports)
+
+
+def daily_medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse_with_silver_sales(spark, data_dir, "daily_medallion_run")
+    published = daily.daily_medallion_run(
+        wh, read_table(spark, data_dir, CENSUS_PAYLOADS), read_table(spark, data_dir, SALES_SOURCE)
+    )
+    return _report(spark, published)
+
+
+def table_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of every input table, one aggregation per table, unioned."""
+    counts = [
+        read_table(spark, data_dir, name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count"
+        )
+        for name in INPUT_TABLES
+    ]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
+
+
+def sales_normalize_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "sales_normalize_dimensions")
+    return dimensions.normalize_sales(wh, read_table(spark, data_dir, SALES_SILVER))
+
+
+# --- silver sales reports -----------------------------------------------------------
+
+
+def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, SALES_SILVER)
+
+
+def _source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, SALES_SOURCE)
+
+
+def price_change_month_over_month(spark, data_dir):
+    return silver_reports.price_change_month_over_month(_silver(spark, data_dir))
+
+
+def price_change_year_over_year(spark, data_dir):
+    return silver_reports.price_change_year_over_year(_silver(spark, data_dir))
+
+
+def sales_per_capita_ranking(spark, data_dir):
+    summary = gold.county_sales_summary(_silver(spark, data_dir), _clean_census(spark, data_dir))
+    return silver_reports.sales_per_capita_ranking(summary)
+
+
+def top_stores_by_year(spark, data_dir):
+    return silver_reports.top_stores_by_year(_silver(spark, data_dir))
+
+
+def top_categories_by_county(spark, data_dir):
+    return silver_reports.top_categories_by_county(_silver(spark, data_dir))
+
+
+def category_share_by_county(spark, data_dir):
+    return silver_reports.category_share_by_county(_silver(spark, data_dir))
+
+
+def store_month_rollup(spark, data_dir):
+    return silver_reports.store_month_rollup(_silver(spark, data_dir))
+
+
+def county_category_cube(spark, data_dir):
+    return silver_reports.county_category_cube(_silver(spark, data_dir))
+
+
+def store_running_totals(spark, data_dir):
+    return silver_reports.store_running_totals(_silver(spark, data_dir))
+
+
+def daily_county_sales(spark, data_dir):
+    return silver_reports.daily_county_sales(_silver(spark, data_dir))
+
+
+def category_price_index_chain(spark, data_dir):
+    return silver_reports.category_price_index_chain(_silver(spark, data_dir))
+
+
+# --- source sales reports -----------------------------------------------------------
+
+
+def weekday_sales_profile(spark, data_dir):
+    return source_reports.weekday_sales_profile(_source(spark, data_dir))
+
+
+def bottle_size_mix(spark, data_dir):
+    return source_reports.bottle_size_mix(_source(spark, data_dir))
+
+
+def vendor_share_by_category(spark, data_dir):
+    return source_reports.vendor_share_by_category(_source(spark, data_dir))
+
+
+def item_latest_price(spark, data_dir):
+    return source_reports.item_latest_price(_source(spark, data_dir))
+
+
+def item_price_changes(spark, data_dir):
+    return source_reports.item_price_changes(_source(spark, data_dir))
+
+
+def store_activity_span(spark, data_dir):
+    return source_reports.store_activity_span(_source(spark, data_dir))
+
+
+def store_churn_by_year(spark, data_dir):
+    return source_reports.store_churn_by_year(_source(spark, data_dir))
+
+
+def price_outlier_lines(spark, data_dir):
+    return source_reports.price_outlier_lines(_source(spark, data_dir))
+
+
+def volume_unit_consistency(spark, data_dir):
+    return source_reports.volume_unit_consistency(_source(spark, data_dir))
+
+
+def sale_amount_consistency(spark, data_dir):
+    return source_reports.sale_amount_consistency(_source(spark, data_dir))
+
+
+def store_name_collisions(spark, data_dir):
+    return source_reports.store_name_collisions(_source(spark, data_dir))
+
+
+def sales_exact_dedup(spark, data_dir):
+    return source_reports.sales_exact_dedup(_source(spark, data_dir))
+
+
+def county_store_density(spark, data_dir):
+    return source_reports.county_store_density(_source(spark, data_dir), _clean_census(spark, data_dir, "title"))
+
+
+def category_name_backfill(spark, data_dir):
+    return source_reports.category_name_backfill(_source(spark, data_dir))
+
+
+def approx_distinct_items_by_county(spark, data_dir):
+    return source_reports.approx_distinct_items_by_county(_source(spark, data_dir))
+
+
+def approx_price_quantiles(spark, data_dir):
+    return source_reports.approx_price_quantiles(_source(spark, data_dir))
+
+
+def approx_top_items(spark, data_dir):
+    return source_reports.approx_top_items(_source(spark, data_dir))
+
+
+def sampled_sales_totals(spark, data_dir, seed: int = 42):
+    return source_reports.sampled_sales_totals(_source(spark, data_dir), seed=seed)
+
+
+def store_entity_resolution(spark, data_dir):
+    return entities.store_entity_resolution(_source(spark, data_dir))
+
+
+# --- census reports -----------------------------------------------------------------
+
+
+def census_key_collisions(spark, data_dir):
+    return census_reports.census_key_collisions(_clean_census(spark, data_dir))
+
+
+def census_population_growth(spark, data_dir):
+    return census_reports.census_population_growth(_clean_census(spark, data_dir))
+
+
+def census_gap_interpolation(spark, data_dir):
+    return census_reports.census_gap_interpolation(_clean_census(spark, data_dir))
+
+
+def census_revisions(spark, data_dir):
+    new_raw = bronze.bronze_snapshot(read_table(spark, data_dir, CENSUS_PAYLOADS))
+    return census_reports.census_revisions(_clean_census(spark, data_dir), silver.checked_clean_census(new_raw))
+
+
+def county_name_mismatches(spark, data_dir):
+    raw = read_table(spark, data_dir, CENSUS_RAW)
+    return census_reports.county_name_mismatches(_silver(spark, data_dir), raw, silver.checked_clean_census(raw))
+
+
+def sales_without_census(spark, data_dir):
+    return census_reports.sales_without_census(_silver(spark, data_dir), _clean_census(spark, data_dir))
+
+
+def census_payload_records(spark, data_dir):
+    """Rows of every readable response tagged with payload_id; unreadable responses go to a side table."""
+    from cellarflow.sources import census_json
+
+    payloads = read_table(spark, data_dir, CENSUS_PAYLOADS)
+    wh = _warehouse(spark, "census_payload_records")
+    wh.publish("census_unreadable_responses", census_json.unreadable_responses(payloads))
+    return census_json.census_records(payloads, keep=("payload_id",))
+
+
+# --- merge reconciliation -----------------------------------------------------------
+
+
+def invoice_key_conflicts(spark, data_dir):
+    return reconciliation.invoice_key_conflicts(cleaning.clean_sales(_source(spark, data_dir)), _silver(spark, data_dir))
+
+
+def merge_change_summary(spark, data_dir):
+    return merge.merge_actions(_silver(spark, data_dir), cleaning.clean_sales(_source(spark, data_dir)))
+
+
+def silver_source_reconciliation(spark, data_dir):
+    return reconciliation.silver_source_reconciliation(cleaning.clean_sales(_source(spark, data_dir)), _silver(spark, data_dir))
+
+
+# --- sales feed ---------------------------------------------------------------------
+
+
+def _feed(spark, data_dir):
+    return feed.parsed_feed(read_table(spark, data_dir, SALES_FEED))
+
+
+def sales_feed_landing(spark, data_dir):
+    wh = _warehouse(spark, "sales_feed_landing")
+    feed_job.land_feed(wh, read_table(spark, data_dir, SALES_FEED))
+    return wh.read(feed_job.FEED_LANDED)
+
+
+def feed_quarantine_report(spark, data_dir):
+    return feed.quarantine_report(_feed(spark, data_dir))
+
+
+def feed_latest_version(spark, data_dir):
+    return feed.latest_versions(feed.valid_lines(_feed(spark, data_dir)))
+
+
+def feed_late_arrivals(spark, data_dir):
+    return feed.late_arrivals(feed.valid_lines(_feed(spark, data_dir)))
+
+
+def feed_duplicate_deliveries(spark, data_dir):
+    return feed.duplicate_deliveries(read_table(spark, data_dir, SALES_FEED))
+
+
+def sales_feed_upsert(spark, data_dir):
+    wh = _warehouse_with_silver_sales(spark, data_dir, "sales_feed_upsert")
+    feed_job.apply_feed(wh, read_table(spark, data_dir, SALES_FEED))
+    return wh.read(NAMES.sales_silver)
+
+
+def incremental_gold_refresh(spark, data_dir):
+    wh = _warehouse_with_silver_sales(spark, data_dir, "incremental_gold_refresh")
+    feed_job.refresh_store_and_product(wh, read_table(spark, data_dir, SALES_FEED))
+    return wh.read(NAMES.store_and_product_analysis)
