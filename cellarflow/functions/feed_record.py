@@ -35,72 +35,83 @@ SALE_FIELDS = (
 
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
+_ALL_FIELDS = ("invoice_and_item_number", "date", *TEXT_FIELDS, *MEASURE_FIELDS, *WHOLE_FIELDS)
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
+def _v(name: str) -> Column:
+    return F.col(f"__v_{name}")
 
 
-def _kind(v: Column, name: str) -> Column:
+def _k(name: str) -> Column:
     """Variant type name of a field: NULL when absent, 'VOID' for JSON null."""
-    return F.schema_of_variant(_field(v, name))
+    return F.col(f"__k_{name}")
 
 
-def _as_text(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "string")
+def _text(name: str) -> Column:
+    return F.try_variant_get(_v(name), "$", "string")
 
 
-def _as_double(v: Column, name: str) -> Column:
+def _number(name: str) -> Column:
     """Number or numeric text as a double; NULL when absent, JSON null or not numeric."""
-    kind = _kind(v, name)
-    return (
-        F.when(kind.rlike(_NUMERIC_TYPE), F.try_variant_get(v, f"$.{name}", "double"))
-        .when(kind == "STRING", _as_text(v, name).try_cast("double"))
+    kind = _k(name)
+    return F.when(kind.rlike(_NUMERIC_TYPE), F.try_variant_get(_v(name), "$", "double")).when(
+        kind == "STRING", _text(name).try_cast("double")
     )
 
 
-def _absent(v: Column, name: str) -> Column:
-    kind = _kind(v, name)
-    return kind.isNull() | (kind == "VOID")
+def _n(name: str) -> Column:
+    """The numeric value of a measure field, staged by :func:`with_parsed_record`."""
+    return F.col(f"__n_{name}")
 
 
-def parse_sale_record(record: Column) -> Column:
-    """A struct with ``reason`` (NULL when valid) and the nine typed sale fields."""
-    v = F.try_parse_json(record)
-    key_kind = _kind(v, "invoice_and_item_number")
-    key = _as_text(v, "invoice_and_item_number")
-    date_text = _as_text(v, "date")
-    sale_date = F.when(
-        (_kind(v, "date") == "STRING") & date_text.rlike(_DATE_TEXT), F.try_to_date(date_text, "yyyy-MM-dd")
-    )
+def _absent(name: str) -> Column:
+    return _k(name).isNull() | (_k(name) == "VOID")
 
-    text_ok = [(_absent(v, f) | (_kind(v, f) == "STRING")) for f in TEXT_FIELDS]
-    measure_ok = [(_absent(v, f) | _as_double(v, f).isNotNull()) for f in MEASURE_FIELDS]
-    whole_ok = [
-        (_absent(v, f) | (_as_double(v, f).isNotNull() & (_as_double(v, f) == F.floor(_as_double(v, f)))))
-        for f in WHOLE_FIELDS
-    ]
-    values_ok = text_ok[0]
-    for cond in text_ok[1:] + measure_ok + whole_ok:
-        values_ok = values_ok & cond
 
+def with_parsed_record(feed: DataFrame, record_col: str = "record") -> DataFrame:
+    """Add a ``parsed`` struct: ``reason`` (NULL when valid) and the nine typed sale fields.
+
+    The record is parsed once into a VARIANT, each field is extracted once, and
+    the checks and typed values are plain column expressions over those.
+    """
+    record = F.col(record_col)
+    staged = feed.withColumn("__v", F.try_parse_json(record))
+    staged = staged.withColumns({f"__v_{f}": F.variant_get(F.col("__v"), f"$.{f}", "variant") for f in _ALL_FIELDS})
+    staged = staged.withColumns(
+        {"__k": F.schema_of_variant(F.col("__v")), **{f"__k_{f}": F.schema_of_variant(_v(f)) for f in _ALL_FIELDS}}
+    )
+    numbers = {f"__n_{f}": _number(f) for f in (*MEASURE_FIELDS, *WHOLE_FIELDS)}
+    staged = staged.withColumns(
+        {
+            "__key": _text("invoice_and_item_number"),
+            "__date": F.when(
+                (_k("date") == "STRING") & _text("date").rlike(_DATE_TEXT), F.try_to_date(_text("date"), "yyyy-MM-dd")
+            ),
+            **numbers,
+        }
+    )
+    values_ok = F.lit(True)
+    for f in TEXT_FIELDS:
+        values_ok = values_ok & (_absent(f) | (_k(f) == "STRING"))
+    for f in MEASURE_FIELDS:
+        values_ok = values_ok & (_absent(f) | _n(f).isNotNull())
+    for f in WHOLE_FIELDS:
+        values_ok = values_ok & (_absent(f) | (_n(f).isNotNull() & (_n(f) == F.floor(_n(f)))))
+    key_kind = _k("invoice_and_item_number")
     reason = (
         F.when(F.coalesce(record, F.lit("")).rlike(r"^\s*$"), F.lit("empty"))
-        .when(v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_json"))
-        .when((key_kind != "STRING") | key_kind.isNull() | (F.length(key) == 0), F.lit("missing_key"))
-        .when(sale_date.isNull(), F.lit("bad_date"))
+        .when(F.col("__v").isNull() | ~F.col("__k").startswith("OBJECT"), F.lit("not_json"))
+        .when(key_kind.isNull() | (key_kind != "STRING") | (F.length("__key") == 0), F.lit("missing_key"))
+        .when(F.col("__date").isNull(), F.lit("bad_date"))
         .when(~values_ok, F.lit("bad_value"))
     )
-    return F.struct(
+    parsed = F.struct(
         reason.alias("reason"),
-        key.alias("invoice_and_item_number"),
-        sale_date.alias("date"),
-        *[_as_text(v, f).alias(f) for f in TEXT_FIELDS],
-        *[_as_double(v, f).alias(f) for f in MEASURE_FIELDS],
-        *[_as_double(v, f).cast("bigint").alias(f) for f in WHOLE_FIELDS],
+        F.col("__key").alias("invoice_and_item_number"),
+        F.col("__date").alias("date"),
+        *[_text(f).alias(f) for f in TEXT_FIELDS],
+        *[_n(f).alias(f) for f in MEASURE_FIELDS],
+        *[_n(f).cast("bigint").alias(f) for f in WHOLE_FIELDS],
     )
-
-
-def with_parsed_record(feed: DataFrame, record_col: str = "record") -> DataFrame:
-    """Add a ``parsed`` struct column to feed rows; see :func:`parse_sale_record`."""
-    return feed.withColumn("parsed", parse_sale_record(F.col(record_col)))
+    helper = [c for c in staged.columns if c.startswith("__")]
+    return staged.withColumn("parsed", parsed).drop(*helper)

@@ -41,6 +41,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Versions this object committed itself; tables are assumed to have one writer at a time.
+        self._committed: dict[str, dict] = {}
 
     def _log_dir(self, name: str) -> str:
         return f"{self.root}/{name}/_log"
@@ -53,6 +55,8 @@ class Warehouse:
 
     def current(self, name: str) -> dict | None:
         """The newest committed version of a table, or None when the table does not exist."""
+        if name in self._committed:
+            return self._committed[name]
         log = self._log(name)
         if log is None:
             return None
@@ -73,6 +77,7 @@ class Warehouse:
             [(version, path, row_count, dt.datetime.now(dt.timezone.utc))], _LOG_SCHEMA
         )
         record.coalesce(1).write.mode("append").json(self._log_dir(name))
+        self._committed[name] = {"version": version, "path": path, "row_count": row_count}
         return Published(name, version, path, row_count)
 
     def _next_version(self, name: str) -> int:
