@@ -91,3 +91,15 @@ def sales_since(sales: DataFrame, since: dt.date | str) -> DataFrame:
 def newest_first(sales: DataFrame) -> DataFrame:
     """Order by date, then invoice key, both descending (a global range-partitioned sort)."""
     return sales.orderBy(F.col("date").desc(), F.col(SALES_KEY).desc())
+
+
+# Reference SQL (DuckDB dialect) for the recent window and the cleaned silver rows, used by the tests.
+RECENT_SALES_WINDOW_SQL = """
+SELECT * FROM liquor_sales WHERE date >= make_date(CAST(year(current_date) AS INTEGER) - 2, 1, 1)
+"""
+SILVER_SALES_INITIAL_LOAD_SQL = """
+SELECT invoice_and_item_number, date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       coalesce(county, 'NO DATA') AS county, store_name, category_name, volume_sold_liters,
+       volume_sold_gallons, sale_dollars, bottles_sold
+FROM liquor_sales WHERE date >= make_date(CAST(year(current_date) AS INTEGER) - 2, 1, 1)
+"""

@@ -155,3 +155,16 @@ def report_frame(spark, reports: list[dict]) -> DataFrame:
 def dq_validate(df: DataFrame, table_name: str) -> DataFrame:
     """The one-row quality report of a table; raises when rows are duplicated."""
     return report_frame(df.sparkSession, [quality_report(df, table_name)])
+
+
+# Reference SQL (DuckDB dialect) for the checks over the source sales table, used by the tests.
+DQ_DUPLICATE_ROWS_SQL = """
+SELECT 'liquor_sales' AS table_name,
+       (SELECT count(*) FROM liquor_sales) - (SELECT count(*) FROM (SELECT DISTINCT * FROM liquor_sales)) AS duplicate_rows
+"""
+DQ_EMPTY_TABLE_SQL = """
+SELECT 'liquor_sales' AS table_name, count(*) AS row_count,
+       CASE WHEN count(*) = 0 THEN '✗ EMPTY_TABLE: Table is empty'
+            ELSE '✓ EMPTY_TABLE: Table has ' || CAST(count(*) AS VARCHAR) || ' rows' END AS message
+FROM liquor_sales
+"""

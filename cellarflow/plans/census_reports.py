@@ -116,3 +116,32 @@ def sales_without_census(silver_sales: DataFrame, clean_census: DataFrame) -> Da
     totals = county_year_totals(silver_sales)
     keys = clean_census.select("year", "county")
     return totals.join(keys, ["year", "county"], "left_anti").select("year", "county", "total_sales_dollars")
+
+
+# Reference SQL (DuckDB dialect, over tables registered under their own names), used by the tests.
+_CLEAN_CENSUS_SQL = """
+SELECT CAST(left(calendar_year, 4) AS INTEGER) AS year,
+       upper(left(replace(geographic_name, ' County', ''), 1))
+         || lower(substr(replace(geographic_name, ' County', ''), 2)) AS county, population
+FROM census_raw
+"""
+CENSUS_KEY_COLLISIONS_SQL = f"""
+SELECT year, county, count(*) AS row_count, count(DISTINCT population) AS distinct_populations,
+       min(population) AS min_population, max(population) AS max_population
+FROM ({_CLEAN_CENSUS_SQL}) GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+CENSUS_POPULATION_GROWTH_SQL = f"""
+WITH p AS (SELECT year, county, CASE WHEN count(DISTINCT population) = 1 THEN max(population) END AS population
+           FROM ({_CLEAN_CENSUS_SQL}) WHERE population IS NOT NULL GROUP BY 1, 2)
+SELECT c.year, c.county, c.population, p.population AS previous_population,
+       CASE WHEN p.population <> 0 THEN c.population - p.population END AS change,
+       CASE WHEN p.population <> 0 THEN (c.population - p.population) / p.population * 100 END AS pct_change
+FROM p c LEFT JOIN p ON p.county = c.county AND p.year = c.year - 1
+"""
+SALES_WITHOUT_CENSUS_SQL = f"""
+SELECT year, county, total_sales_dollars FROM (
+  SELECT year, array_to_string(list_transform(string_split(county, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') AS county,
+         sum(sale_dollars) AS total_sales_dollars
+  FROM liquor_sales_data GROUP BY 1, 2) t
+WHERE NOT EXISTS (SELECT 1 FROM ({_CLEAN_CENSUS_SQL}) c WHERE c.year = t.year AND c.county = t.county)
+"""

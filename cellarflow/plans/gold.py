@@ -73,3 +73,49 @@ def price_inflation_tracker(silver_sales: DataFrame) -> DataFrame:
         "category_name",
         guarded_ratio(F.col("dollars"), F.col("liters")).alias("average_price_per_liter"),
     )
+
+
+# Reference SQL (DuckDB dialect, over tables registered under their own names), used by the tests.
+# Title case is spelled out because DuckDB has no INITCAP; the census year is its first four digits.
+_TITLE_CASE_SQL = "array_to_string(list_transform(string_split({c}, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ')"
+CLEAN_CENSUS_SQL = """
+SELECT CAST(left(calendar_year, 4) AS INTEGER) AS year,
+       upper(left(replace(geographic_name, ' County', ''), 1))
+         || lower(substr(replace(geographic_name, ' County', ''), 2)) AS county,
+       population, fips, primary_point
+FROM census_raw
+"""
+COUNTY_YEAR_TOTALS_SQL = f"""
+SELECT year, {_TITLE_CASE_SQL.format(c='county')} AS county,
+       sum(volume_sold_gallons) AS total_Gallons_told, sum(sale_dollars) AS total_sales_dollars
+FROM liquor_sales_data GROUP BY 1, 2
+"""
+COUNTY_SALES_SUMMARY_SQL = f"""
+WITH totals AS ({COUNTY_YEAR_TOTALS_SQL}), census AS ({CLEAN_CENSUS_SQL})
+SELECT t.year, t.county, t.total_Gallons_told, t.total_sales_dollars,
+       coalesce(c.population, 0) AS population,
+       CASE WHEN coalesce(c.population, 0) = 0 THEN 0.0 ELSE t.total_sales_dollars / c.population END AS sales_per_capita
+FROM totals t LEFT JOIN census c ON t.year = c.year AND t.county = c.county
+"""
+COUNTY_SALES_SUMMARY_TITLE_CASE_SQL = f"""
+WITH totals AS ({COUNTY_YEAR_TOTALS_SQL}),
+census AS (
+  SELECT CAST(left(calendar_year, 4) AS INTEGER) AS year,
+         {_TITLE_CASE_SQL.format(c="replace(geographic_name, ' County', '')")} AS county, population
+  FROM census_raw)
+SELECT t.year, t.county, t.total_Gallons_told, t.total_sales_dollars,
+       coalesce(c.population, 0) AS population,
+       CASE WHEN coalesce(c.population, 0) = 0 THEN 0.0 ELSE t.total_sales_dollars / c.population END AS sales_per_capita
+FROM totals t LEFT JOIN census c ON t.year = c.year AND t.county = c.county
+"""
+STORE_AND_PRODUCT_ANALYSIS_SQL = """
+SELECT year, month, store_name, category_name,
+       sum(sale_dollars) AS total_sales_dollars, CAST(sum(bottles_sold) AS BIGINT) AS total_bottles_sold
+FROM liquor_sales_data GROUP BY 1, 2, 3, 4
+"""
+PRICE_INFLATION_TRACKER_SQL = """
+SELECT year, month, county, category_name,
+       CASE WHEN sum(volume_sold_liters) = 0 OR sum(volume_sold_liters) IS NULL THEN 0.0
+            ELSE sum(sale_dollars) / sum(volume_sold_liters) END AS average_price_per_liter
+FROM liquor_sales_data GROUP BY 1, 2, 3, 4
+"""

@@ -179,3 +179,65 @@ def category_price_index_chain(silver_sales: DataFrame) -> DataFrame:
         .withColumn("index", 100.0 * F.exp(F.sum("__step").over(ordered.rowsBetween(Window.unboundedPreceding, 0))))
     )
     return chained.select("category_name", "year", "month", "price", "index")
+
+
+# Reference SQL (DuckDB dialect, over tables registered under their own names), used by the tests.
+_TRACKER_SQL = """
+SELECT year, month, county, category_name,
+       CASE WHEN sum(volume_sold_liters) = 0 OR sum(volume_sold_liters) IS NULL THEN 0.0
+            ELSE sum(sale_dollars) / sum(volume_sold_liters) END AS average_price_per_liter
+FROM liquor_sales_data GROUP BY 1, 2, 3, 4
+"""
+_PRICE_CHANGE_SQL = """
+WITH t AS ({tracker})
+SELECT c.year, c.month, c.county, c.category_name, c.average_price_per_liter, p.average_price_per_liter AS previous_price,
+       CASE WHEN p.average_price_per_liter <> 0
+            THEN (c.average_price_per_liter - p.average_price_per_liter) / p.average_price_per_liter * 100 END AS pct_change
+FROM t c LEFT JOIN t p
+  ON c.county IS NOT DISTINCT FROM p.county AND c.category_name IS NOT DISTINCT FROM p.category_name
+ AND c.year * 12 + c.month - {back} = p.year * 12 + p.month
+"""
+PRICE_CHANGE_MONTH_OVER_MONTH_SQL = _PRICE_CHANGE_SQL.format(tracker=_TRACKER_SQL, back=1)
+PRICE_CHANGE_YEAR_OVER_YEAR_SQL = _PRICE_CHANGE_SQL.format(tracker=_TRACKER_SQL, back=12)
+TOP_STORES_BY_YEAR_SQL = """
+SELECT * FROM (
+  SELECT year, store_name, total_sales_dollars,
+         CAST(rank() OVER (PARTITION BY year ORDER BY total_sales_dollars DESC) AS INTEGER) AS rank
+  FROM (SELECT year, store_name, sum(sale_dollars) AS total_sales_dollars FROM liquor_sales_data
+        WHERE store_name IS NOT NULL GROUP BY 1, 2) WHERE total_sales_dollars IS NOT NULL)
+WHERE rank <= 10
+"""
+TOP_CATEGORIES_BY_COUNTY_SQL = """
+SELECT * FROM (
+  SELECT year, county, category_name, total_sales_dollars,
+         CAST(rank() OVER (PARTITION BY year, county ORDER BY total_sales_dollars DESC) AS INTEGER) AS rank
+  FROM (SELECT year, county, category_name, sum(sale_dollars) AS total_sales_dollars FROM liquor_sales_data
+        WHERE category_name IS NOT NULL GROUP BY 1, 2, 3) WHERE total_sales_dollars IS NOT NULL)
+WHERE rank <= 3
+"""
+CATEGORY_SHARE_BY_COUNTY_SQL = """
+SELECT year, county, category_name, category_dollars, county_dollars,
+       CASE WHEN county_dollars <> 0 THEN category_dollars / county_dollars END AS share
+FROM (SELECT *, sum(category_dollars) OVER (PARTITION BY year, county) AS county_dollars
+      FROM (SELECT year, county, category_name, sum(sale_dollars) AS category_dollars
+            FROM liquor_sales_data GROUP BY 1, 2, 3))
+"""
+STORE_MONTH_ROLLUP_SQL = """
+SELECT CASE grouping(year, month, store_name) WHEN 0 THEN 'store' WHEN 1 THEN 'month' WHEN 3 THEN 'year' ELSE 'all' END AS level,
+       year, month, store_name, sum(sale_dollars) AS total_sales_dollars, CAST(sum(bottles_sold) AS BIGINT) AS total_bottles_sold
+FROM liquor_sales_data GROUP BY ROLLUP (year, month, store_name)
+"""
+COUNTY_CATEGORY_CUBE_SQL = """
+SELECT grouping(year) = 0 AS by_year, grouping(county) = 0 AS by_county, grouping(category_name) = 0 AS by_category,
+       year, county, category_name, sum(sale_dollars) AS total_sales_dollars
+FROM liquor_sales_data GROUP BY CUBE (year, county, category_name)
+"""
+STORE_RUNNING_TOTALS_SQL = """
+SELECT year, month, store_name, month_dollars,
+       sum(month_dollars) OVER (PARTITION BY store_name, year ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ytd_dollars
+FROM (SELECT year, month, store_name, coalesce(sum(sale_dollars), 0.0) AS month_dollars FROM liquor_sales_data GROUP BY 1, 2, 3)
+"""
+DAILY_COUNTY_SALES_SQL = """
+SELECT date, county, count(*) AS lines, sum(sale_dollars) AS total_sales_dollars, CAST(sum(bottles_sold) AS BIGINT) AS total_bottles_sold
+FROM liquor_sales_data GROUP BY 1, 2
+"""

@@ -297,3 +297,72 @@ def sampled_sales_totals(sales: DataFrame, fraction: float = 0.01, seed: int = 4
         F.count(F.lit(1)).alias("sampled_rows"),
         (F.coalesce(F.sum("sale_dollars"), F.lit(0.0)) / fraction).cast("double").alias("est_dollars"),
     )
+
+
+# Reference SQL (DuckDB dialect, over tables registered under their own names), used by the tests.
+WEEKDAY_SALES_PROFILE_SQL = """
+SELECT year, weekday, lines, dollars,
+       CASE WHEN sum(dollars) OVER (PARTITION BY year) <> 0 THEN dollars / sum(dollars) OVER (PARTITION BY year) END AS share
+FROM (SELECT CAST(year(date) AS INTEGER) AS year, CAST(isodow(date) AS INTEGER) AS weekday, count(*) AS lines,
+             sum(sale_dollars) AS dollars FROM liquor_sales WHERE date IS NOT NULL GROUP BY 1, 2)
+"""
+BOTTLE_SIZE_MIX_SQL = """
+SELECT CAST(year(date) AS INTEGER) AS year, bottle_volume_ml, CAST(sum(bottles_sold) AS BIGINT) AS bottles,
+       sum(volume_sold_liters) AS liters, sum(sale_dollars) AS dollars
+FROM liquor_sales WHERE date IS NOT NULL GROUP BY 1, 2
+"""
+VENDOR_SHARE_BY_CATEGORY_SQL = """
+SELECT year, category, vendor_number, vendor_dollars, category_dollars,
+       CASE WHEN category_dollars <> 0 THEN vendor_dollars / category_dollars END AS share
+FROM (SELECT *, sum(vendor_dollars) OVER (PARTITION BY year, category) AS category_dollars
+      FROM (SELECT CAST(year(date) AS INTEGER) AS year, category, vendor_number, sum(sale_dollars) AS vendor_dollars
+            FROM liquor_sales WHERE date IS NOT NULL GROUP BY 1, 2, 3))
+"""
+STORE_ACTIVITY_SPAN_SQL = """
+SELECT store_number, min(date) AS first_sale_date, max(date) AS last_sale_date, count(DISTINCT date) AS active_days,
+       count(*) AS lines, count(DISTINCT store_name) AS store_names
+FROM liquor_sales WHERE date IS NOT NULL AND store_number IS NOT NULL GROUP BY 1
+"""
+VOLUME_UNIT_CONSISTENCY_SQL = """
+SELECT CAST(year(date) AS INTEGER) AS year, count(*) AS checked_rows,
+       count(*) FILTER (WHERE abs(volume_sold_gallons - volume_sold_liters / 3.785411784) > 0.01) AS inconsistent_rows,
+       max(abs(volume_sold_gallons - volume_sold_liters / 3.785411784)) AS max_abs_diff
+FROM liquor_sales WHERE date IS NOT NULL AND volume_sold_liters IS NOT NULL AND volume_sold_gallons IS NOT NULL GROUP BY 1
+"""
+SALE_AMOUNT_CONSISTENCY_SQL = """
+SELECT CAST(year(date) AS INTEGER) AS year, count(*) AS checked_rows,
+       count(*) FILTER (WHERE abs(sale_dollars - bottles_sold * state_bottle_retail) > 0.01) AS inconsistent_rows,
+       coalesce(sum(sale_dollars - bottles_sold * state_bottle_retail)
+                FILTER (WHERE abs(sale_dollars - bottles_sold * state_bottle_retail) > 0.01), 0.0) AS inconsistent_dollars
+FROM liquor_sales
+WHERE date IS NOT NULL AND sale_dollars IS NOT NULL AND bottles_sold IS NOT NULL AND state_bottle_retail IS NOT NULL
+GROUP BY 1
+"""
+STORE_CHURN_BY_YEAR_SQL = """
+WITH sy AS (SELECT DISTINCT store_number, CAST(year(date) AS INTEGER) AS year FROM liquor_sales
+            WHERE date IS NOT NULL AND store_number IS NOT NULL),
+     first AS (SELECT store_number, min(year) AS first_year FROM sy GROUP BY 1),
+     years AS (SELECT DISTINCT CAST(year(date) AS INTEGER) AS year FROM liquor_sales WHERE date IS NOT NULL)
+SELECT y.year,
+       (SELECT count(*) FROM sy WHERE sy.year = y.year) AS active,
+       (SELECT count(*) FROM first f WHERE f.first_year = y.year) AS new,
+       (SELECT count(*) FROM sy p WHERE p.year = y.year - 1
+          AND NOT EXISTS (SELECT 1 FROM sy c WHERE c.store_number = p.store_number AND c.year = y.year)) AS lost
+FROM years y
+"""
+ITEM_LATEST_PRICE_SQL = """
+WITH daily AS (SELECT item_number, date, max(state_bottle_retail) AS retail, count(DISTINCT state_bottle_retail) AS prices
+               FROM liquor_sales WHERE item_number IS NOT NULL AND date IS NOT NULL AND state_bottle_retail IS NOT NULL
+               GROUP BY 1, 2)
+SELECT item_number, date AS latest_date, retail AS latest_retail, prices AS prices_on_latest_date
+FROM (SELECT *, row_number() OVER (PARTITION BY item_number ORDER BY date DESC) AS rn FROM daily) WHERE rn = 1
+"""
+ITEM_PRICE_CHANGES_SQL = """
+WITH daily AS (SELECT item_number, date, max(state_bottle_retail) AS new_price
+               FROM liquor_sales WHERE item_number IS NOT NULL AND date IS NOT NULL AND state_bottle_retail IS NOT NULL
+               GROUP BY 1, 2),
+     w AS (SELECT *, lag(date) OVER (PARTITION BY item_number ORDER BY date) AS previous_date,
+                  lag(new_price) OVER (PARTITION BY item_number ORDER BY date) AS previous_price FROM daily)
+SELECT item_number, date, previous_date, previous_price, new_price FROM w
+WHERE previous_date IS NOT NULL AND new_price <> previous_price
+"""
