@@ -99,6 +99,22 @@ class Warehouse:
         row_count = int(observation.get.get("rows", 0))
         return self._commit(name, version, path, row_count)
 
+    def append(self, name: str, df: DataFrame) -> None:
+        """Append rows to an append-only table (one folder, one commit per write).
+
+        Readers must tolerate a write being replayed, for instance by deduplicating on
+        a key; streaming jobs use this for their per-record state.
+        """
+        df.write.mode("append").parquet(f"{self.root}/{name}/appended")
+
+    def read_appended(self, name: str, schema: str | None = None) -> DataFrame | None:
+        """All rows appended to ``name`` so far, or None before the first append."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        try:
+            return reader.parquet(f"{self.root}/{name}/appended")
+        except AnalysisException:
+            return None
+
     def adopt(self, name: str, path: str) -> Published:
         """Make an existing Parquet dataset the current version of ``name`` without copying it."""
         row_count = self.spark.read.parquet(path).count()
