@@ -19,7 +19,7 @@ from cellarflow.jobs import bronze, daily, dimensions, gated, gold as gold_job,
 from cellarflow.jobs import feed as feed_job
 from cellarflow.jobs.settings import TableNames
 from cellarflow.operators import cleaning, merge, quality
-from cellarflow.plans import census_reports, entities, gold, reconciliation, silver_reports, source_reports
+from cellarflow.plans import census_reports, entities, gold, models, reconciliation, silver_reports, source_reports
 from cellarflow.sources import feed
 from cellarflow.sources.tables import (
     CENSUS_PAYLOADS,
@@ -465,3 +465,22 @@ def incremental_gold_refresh(spark, data_dir):
     wh = _warehouse_with_silver_sales(spark, data_dir, "incremental_gold_refresh")
     feed_job.refresh_store_and_product(wh, read_table(spark, data_dir, SALES_FEED))
     return wh.read(NAMES.store_and_product_analysis)
+
+
+# --- learned reports ----------------------------------------------------------------
+
+
+def category_imputation(spark, data_dir):
+    return models.category_imputation(_source(spark, data_dir))
+
+
+def county_sales_forecast(spark, data_dir):
+    return models.county_sales_forecast(_silver(spark, data_dir))
+
+
+def store_category_clusters(spark, data_dir):
+    return models.store_category_clusters(_source(spark, data_dir))
+
+
+def store_sales_anomalies(spark, data_dir):
+    return models.store_sales_anomalies(_source(spark, data_dir))
