@@ -137,20 +137,41 @@ def _price_lines(sales: DataFrame) -> DataFrame:
     ).withColumn("price_per_liter", (F.col("sale_dollars") / F.col("volume_sold_liters")).cast("double"))
 
 
-def exact_group_median(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+def exact_group_median(values: DataFrame, keys: list[str], value: str, buckets: int = 200) -> DataFrame:
     """Exact median of ``value`` per group (mean of the two middle values for an even count).
 
-    Values are first counted per distinct value, so the sort per group runs over
-    distinct values, and a running count locates the middle ones.
+    No group is ever sorted whole in one task, so a group holding a large share of the
+    rows stays cheap: values are counted per distinct value, approximate quantiles cut
+    each group into ``buckets`` ranges, per-range counts locate the ranges holding the
+    two middle ranks, and only the distinct values of those ranges are ranked exactly.
     """
-    counted = values.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
-    w = Window.partitionBy(*keys).orderBy(value)
-    running = counted.withColumn("__upto", F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    running = running.withColumn("__total", F.sum("__n").over(Window.partitionBy(*keys)))
+    counted = values.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
+    cuts = [i / buckets for i in range(1, buckets)]
+    cut_points = F.percentile_approx(value, cuts, 10 * buckets) if cuts else F.array().cast("array<double>")
+    edges = values.where(F.col(value).isNotNull()).groupBy(*keys).agg(
+        cut_points.alias("__edges"), F.count(F.lit(1)).alias("__total")
+    )
+    bucket = F.size(F.filter(F.col("__edges"), lambda e: e < F.col(value)))
+    placed = counted.join(edges, keys).withColumn("__bucket", bucket)
     lower_rank = F.floor((F.col("__total") + 1) / 2)
     upper_rank = F.floor(F.col("__total") / 2) + 1
+
+    per_bucket = placed.groupBy(*keys, "__bucket", "__total").agg(F.sum("__n").alias("__bn"))
+    by_bucket = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, 0)
+    per_bucket = per_bucket.withColumn("__bupto", F.sum("__bn").over(by_bucket))
+
+    def holds(rank):
+        return (F.col("__bupto") - F.col("__bn") < rank) & (F.col("__bupto") >= rank)
+
+    wanted = per_bucket.where(holds(lower_rank) | holds(upper_rank)).select(
+        *keys, "__bucket", (F.col("__bupto") - F.col("__bn")).alias("__before")
+    )
+
+    candidates = placed.join(wanted, [*keys, "__bucket"])
+    within = Window.partitionBy(*keys, "__bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = candidates.withColumn("__upto", F.col("__before") + F.sum("__n").over(within))
     start = F.col("__upto") - F.col("__n") + 1
-    hits = running.select(
+    hits = ranked.select(
         *keys,
         F.when((start <= lower_rank) & (F.col("__upto") >= lower_rank), F.col(value)).alias("__lo"),
         F.when((start <= upper_rank) & (F.col("__upto") >= upper_rank), F.col(value)).alias("__hi"),

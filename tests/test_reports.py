@@ -132,3 +132,16 @@ def test_census_gap_interpolation(spark, data_root):
                 expected[(county, y)] = (int(math.floor(abs(v) + 0.5)) * (1 if v >= 0 else -1), True)
     got = {(r["county"], r["year"]): (r["population"], r["interpolated"]) for r in census_reports.census_gap_interpolation(census).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("buckets", [1, 3, 200])
+def test_exact_group_median_any_bucket_count(spark, buckets):
+    import random
+
+    rng = random.Random(5)
+    rows = [("a", float(rng.randint(0, 50))) for _ in range(1001)] + [("b", float(rng.random())) for _ in range(500)]
+    rows += [("c", 7.0)] * 4 + [("d", 1.0), ("d", 2.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r["k"]: r["median"] for r in source_reports.exact_group_median(df, ["k"], "v", buckets).collect()}
+    expected = pd.DataFrame(rows, columns=["k", "v"]).groupby("k").v.median().to_dict()
+    assert got == pytest.approx(expected)
