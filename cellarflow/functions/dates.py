@@ -47,3 +47,18 @@ def year_start_cutoff(as_of: dt.date | str | None, years: int) -> Column:
 def date_parts(col: Column) -> tuple[Column, Column]:
     """Year and month of a date."""
     return F.year(col).cast("int"), F.month(col).cast("int")
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
+def utc_hour(ts: Column) -> Column:
+    """An instant truncated to the whole UTC hour, whatever the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def utc_midnight(day: Column) -> Column:
+    """The instant a calendar date starts in UTC."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400)

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Fields of a census record, in landing order; any other field lands as text after these.
-CENSUS_TEXT_FIELDS = ("calendar_year", "geographic_name", "fips", "primary_point")
-CENSUS_FIELDS = ("calendar_year", "geographic_name", "population", "fips", "primary_point")
+CENSUS_FIELDS = ("calendar_year", "geographic_name", "population", "fips", "primary_point", "source_note")
 
 
 class UnreadableResponseError(ValueError):
@@ -50,7 +49,7 @@ def _typed(records: DataFrame, extra: list[str], keep: tuple[str, ...]) -> DataF
     cols += [F.try_variant_get(e, "$.calendar_year", "string").alias("calendar_year")]
     cols += [F.try_variant_get(e, "$.geographic_name", "string").alias("geographic_name")]
     cols += [F.try_variant_get(e, "$.population", "bigint").alias("population")]
-    cols += [F.try_variant_get(e, f"$.{name}", "string").alias(name) for name in ("fips", "primary_point")]
+    cols += [F.try_variant_get(e, f"$.{name}", "string").alias(name) for name in ("fips", "primary_point", "source_note")]
     cols += [F.try_variant_get(e, f"$['{name}']", "string").alias(name) for name in extra]
     return records.select(*cols)
 
