@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-_LOG_SCHEMA = "version long, path string, row_count long, committed_at timestamp"
+_LOG_SCHEMA = "version long, path string, row_count long, committed_at timestamp, tag long"
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,7 @@ class Published:
     version: int
     path: str
     row_count: int
+    tag: int | None = None
 
 
 class Warehouse:
@@ -43,6 +44,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         # Versions this object committed itself; tables are assumed to have one writer at a time.
         self._committed: dict[str, dict] = {}
+        self._missing: set[str] = set()
 
     def _log_dir(self, name: str) -> str:
         return f"{self.root}/{name}/_log"
@@ -57,8 +59,11 @@ class Warehouse:
         """The newest committed version of a table, or None when the table does not exist."""
         if name in self._committed:
             return self._committed[name]
+        if name in self._missing:
+            return None
         log = self._log(name)
         if log is None:
+            self._missing.add(name)
             return None
         row = log.orderBy(F.col("version").desc()).limit(1).collect()
         return row[0].asDict() if row else None
@@ -72,22 +77,26 @@ class Warehouse:
             raise LookupError(f"table {name!r} does not exist in {self.root}")
         return self.spark.read.parquet(entry["path"])
 
-    def _commit(self, name: str, version: int, path: str, row_count: int) -> Published:
+    def _commit(self, name: str, version: int, path: str, row_count: int, tag: int | None = None) -> Published:
         record = self.spark.createDataFrame(
-            [(version, path, row_count, dt.datetime.now(dt.timezone.utc))], _LOG_SCHEMA
+            [(version, path, row_count, dt.datetime.now(dt.timezone.utc), tag)], _LOG_SCHEMA
         )
         record.coalesce(1).write.mode("append").json(self._log_dir(name))
-        self._committed[name] = {"version": version, "path": path, "row_count": row_count}
-        return Published(name, version, path, row_count)
+        self._committed[name] = {"version": version, "path": path, "row_count": row_count, "tag": tag}
+        self._missing.discard(name)
+        return Published(name, version, path, row_count, tag)
 
     def _next_version(self, name: str) -> int:
         entry = self.current(name)
         return 0 if entry is None else int(entry["version"]) + 1
 
-    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> Published:
+    def publish(
+        self, name: str, df: DataFrame, partition_by: list[str] | None = None, tag: int | None = None
+    ) -> Published:
         """Write ``df`` as the next version of ``name`` and make it current.
 
-        The row count is observed during the write, so no second pass is needed.
+        The row count is observed during the write, so no second pass is needed. ``tag``
+        is stored with the version (streaming jobs record the micro-batch it reflects).
         """
         version = self._next_version(name)
         path = f"{self.root}/{name}/v{version:06d}-{uuid.uuid4().hex[:8]}"
@@ -97,7 +106,7 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         row_count = int(observation.get.get("rows", 0))
-        return self._commit(name, version, path, row_count)
+        return self._commit(name, version, path, row_count, tag)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to an append-only table (one folder, one commit per write).
