@@ -95,31 +95,43 @@ def silver_sales_upsert_in_batches(
 ) -> Published:
     """Upsert recent source sales in ``n`` key batches, publishing the result only when all succeed.
 
-    The merge is checked for ambiguity over all batches before any batch runs. Each
-    batch's merged rows are staged under ``run_id``; a restart with the same run id
-    skips staged batches, and the silver table switches once, to the union of all batches.
+    The merge is checked for ambiguity over all batches before any batch runs. Source
+    and target are first staged once, partitioned by batch number, so each batch reads
+    only its own partition. Each batch's merged rows are staged under ``run_id``; a
+    restart with the same run id skips staged batches, and the silver table switches
+    once, to the union of all batches.
     """
     require(warehouse=warehouse.root, sales_silver=names.sales_silver, run_id=run_id)
     if n < 1:
         raise ValueError("n must be at least 1")
-    source = clean_sales(source_sales, as_of, years)
+    prefix = f"{names.sales_silver}__{run_id}"
     exists = warehouse.exists(names.sales_silver)
-    target = warehouse.read(names.sales_silver) if exists else None
-    if exists:
-        check_unambiguous(target, source)
+    if not warehouse.exists(f"{prefix}__source"):
+        source = clean_sales(source_sales, as_of, years)
+        if exists:
+            check_unambiguous(warehouse.read(names.sales_silver), source)
+            warehouse.publish(
+                f"{prefix}__target",
+                warehouse.read(names.sales_silver).withColumn("__batch", key_bucket(SALES_KEY, n)),
+                partition_by=["__batch"],
+            )
+        warehouse.publish(f"{prefix}__source", source.withColumn("__batch", key_bucket(SALES_KEY, n)), partition_by=["__batch"])
+    staged_source = warehouse.read(f"{prefix}__source")
+    staged_target = warehouse.read(f"{prefix}__target") if warehouse.exists(f"{prefix}__target") else None
+    columns = [c for c in staged_source.columns if c != "__batch"]
     staged = []
     for batch in range(n):
-        stage = f"{names.sales_silver}__{run_id}__batch{batch:04d}of{n:04d}"
+        stage = f"{prefix}__batch{batch:04d}of{n:04d}"
         if not warehouse.exists(stage):
-            part_source = source.where(key_bucket(SALES_KEY, n) == batch)
-            if exists:
-                part_target = target.where(key_bucket(SALES_KEY, n) == batch)
+            part_source = staged_source.where(F.col("__batch") == batch).select(*columns)
+            if staged_target is not None:
+                part_target = staged_target.where(F.col("__batch") == batch).select(*columns)
                 merged = merge_upsert(part_target, part_source)
             else:
                 merged = part_source
             warehouse.publish(stage, merged)
-        staged.append(warehouse.read(stage))
+        staged.append(warehouse.read(stage).select(*columns))
     result = staged[0]
     for part in staged[1:]:
         result = result.unionByName(part)
-    return warehouse.publish(names.sales_silver, result.select(*[F.col(c) for c in staged[0].columns]))
+    return warehouse.publish(names.sales_silver, result)
