@@ -28,3 +28,17 @@ def gold_create(
         warehouse.publish(names.store_and_product_analysis, gold.store_and_product_analysis(silver_sales)),
         warehouse.publish(names.price_inflation_tracker, gold.price_inflation_tracker(silver_sales)),
     ]
+
+
+def _count_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})"
+
+
+# Reference SQL (DuckDB dialect) for the sizes the gold build reports, used by the tests.
+GOLD_CREATE_SQL = " UNION ALL ".join(
+    [
+        _count_sql("county_sales_summary", gold.COUNTY_SALES_SUMMARY_SQL),
+        _count_sql("store_and_product_analysis", gold.STORE_AND_PRODUCT_ANALYSIS_SQL),
+        _count_sql("price_inflation_tracker", gold.PRICE_INFLATION_TRACKER_SQL),
+    ]
+)

@@ -135,3 +135,28 @@ def silver_sales_upsert_in_batches(
     for part in staged[1:]:
         result = result.unionByName(part)
     return warehouse.publish(names.sales_silver, result)
+
+
+# Reference SQL (DuckDB dialect) for the upsert into the given silver table, used by the tests.
+_CLEAN_SOURCE_SQL = """
+SELECT invoice_and_item_number, date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       coalesce(county, 'NO DATA') AS county, store_name, category_name, volume_sold_liters,
+       volume_sold_gallons, sale_dollars, bottles_sold, 1 AS __s
+FROM liquor_sales WHERE date >= {cutoff}
+"""
+_UPSERT_SQL = """
+WITH s AS ({source})
+SELECT CASE WHEN s.__s = 1 THEN s.invoice_and_item_number ELSE t.invoice_and_item_number END AS invoice_and_item_number,
+""" + ",\n".join(
+    f"       CASE WHEN s.__s = 1 THEN s.{c} ELSE t.{c} END AS {c}"
+    for c in ("date", "year", "month", "county", "store_name", "category_name", "volume_sold_liters",
+              "volume_sold_gallons", "sale_dollars", "bottles_sold")
+) + """
+FROM liquor_sales_data t FULL OUTER JOIN s ON t.invoice_and_item_number = s.invoice_and_item_number
+"""
+SILVER_SALES_UPSERT_SQL = _UPSERT_SQL.format(
+    source=_CLEAN_SOURCE_SQL.format(cutoff="make_date(CAST(year(current_date) AS INTEGER) - 2, 1, 1)")
+)
+SALES_MERGE_SINCE_LAST_YEAR_SQL = _UPSERT_SQL.format(
+    source=_CLEAN_SOURCE_SQL.format(cutoff="make_date(CAST(year(current_date) AS INTEGER) - 1, 1, 1)")
+)

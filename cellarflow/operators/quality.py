@@ -168,3 +168,25 @@ SELECT 'liquor_sales' AS table_name, count(*) AS row_count,
             ELSE '✓ EMPTY_TABLE: Table has ' || CAST(count(*) AS VARCHAR) || ' rows' END AS message
 FROM liquor_sales
 """
+
+# Columns of the source sales table, and which of them are floating point or numeric,
+# for the reference SQL of the per-column checks below.
+SOURCE_SALES_COLUMNS = (
+    "invoice_and_item_number", "date", "store_number", "store_name", "address", "city", "zip_code",
+    "store_location", "county_number", "county", "category", "category_name", "vendor_number",
+    "vendor_name", "item_number", "item_description", "pack", "bottle_volume_ml", "state_bottle_cost",
+    "state_bottle_retail", "bottles_sold", "sale_dollars", "volume_sold_liters", "volume_sold_gallons",
+)
+SOURCE_SALES_FLOATS = ("state_bottle_cost", "state_bottle_retail", "sale_dollars", "volume_sold_liters", "volume_sold_gallons")
+SOURCE_SALES_NUMERIC = ("pack", "bottle_volume_ml", "bottles_sold", *SOURCE_SALES_FLOATS)
+
+DQ_NULL_COUNTS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL"
+    + (f" OR isnan({c})" if c in SOURCE_SALES_FLOATS else "")
+    + ") AS missing_count FROM liquor_sales"
+    for c in SOURCE_SALES_COLUMNS
+) + ") WHERE missing_count > 0"
+DQ_NEGATIVE_COUNTS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} < 0) AS negative_count FROM liquor_sales"
+    for c in SOURCE_SALES_NUMERIC
+) + ") WHERE negative_count > 0"

@@ -4,8 +4,11 @@ The SQL is DuckDB's dialect over the input tables registered under their own nam
 the tests run it beside the Spark plans and compare the results.
 """
 
+from cellarflow import runners
+from cellarflow.jobs import gold as gold_job
+from cellarflow.jobs import silver
 from cellarflow.operators import cleaning, quality
-from cellarflow.plans import census_reports, gold, silver_reports, source_reports
+from cellarflow.plans import census_reports, gold, reconciliation, silver_reports, source_reports
 from cellarflow.sources import feed
 
 REFERENCE_SQL = {
@@ -41,4 +44,25 @@ REFERENCE_SQL = {
     "dq_duplicate_rows": quality.DQ_DUPLICATE_ROWS_SQL,
     "dq_empty_table": quality.DQ_EMPTY_TABLE_SQL,
     "feed_duplicate_deliveries": feed.FEED_DUPLICATE_DELIVERIES_SQL,
+    "dq_null_counts": quality.DQ_NULL_COUNTS_SQL,
+    "dq_negative_counts": quality.DQ_NEGATIVE_COUNTS_SQL,
+    "table_row_count": runners.TABLE_ROW_COUNT_SQL,
+    "gold_create": gold_job.GOLD_CREATE_SQL,
+    "gold_create_rerun": gold_job.GOLD_CREATE_SQL,
+    "silver_sales_upsert": silver.SILVER_SALES_UPSERT_SQL,
+    "silver_transform": silver.SILVER_SALES_UPSERT_SQL,
+    "silver_sales_rerun": silver.SILVER_SALES_UPSERT_SQL,
+    "sales_merge_key_buckets": silver.SILVER_SALES_UPSERT_SQL,
+    "sales_merge_since_date": silver.SALES_MERGE_SINCE_LAST_YEAR_SQL,
+    "sales_newest_first": cleaning.SILVER_SALES_INITIAL_LOAD_SQL,
+    "sales_per_capita_ranking": silver_reports.SALES_PER_CAPITA_RANKING_SQL,
+    "category_price_index_chain": silver_reports.CATEGORY_PRICE_INDEX_CHAIN_SQL,
+    "store_name_collisions": source_reports.STORE_NAME_COLLISIONS_SQL,
+    "sales_exact_dedup": source_reports.SALES_EXACT_DEDUP_SQL,
+    "county_store_density": source_reports.COUNTY_STORE_DENSITY_SQL,
+    "approx_top_items": source_reports.APPROX_TOP_ITEMS_SQL,
+    "county_name_mismatches": census_reports.COUNTY_NAME_MISMATCHES_SQL,
+    "invoice_key_conflicts": reconciliation.INVOICE_KEY_CONFLICTS_SQL,
+    "merge_change_summary": reconciliation.MERGE_CHANGE_SUMMARY_SQL,
+    "silver_source_reconciliation": reconciliation.SILVER_SOURCE_RECONCILIATION_SQL,
 }

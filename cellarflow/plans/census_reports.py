@@ -145,3 +145,14 @@ SELECT year, county, total_sales_dollars FROM (
   FROM liquor_sales_data GROUP BY 1, 2) t
 WHERE NOT EXISTS (SELECT 1 FROM ({_CLEAN_CENSUS_SQL}) c WHERE c.year = t.year AND c.county = t.county)
 """
+COUNTY_NAME_MISMATCHES_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT array_to_string(list_transform(string_split(county, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') AS county
+  FROM liquor_sales_data WHERE county IS NOT NULL),
+c AS (SELECT DISTINCT county FROM ({_CLEAN_CENSUS_SQL}) WHERE county IS NOT NULL),
+t AS (SELECT DISTINCT array_to_string(list_transform(string_split(replace(geographic_name, ' County', ''), ' '),
+                                                     lambda w: upper(w[1]) || lower(w[2:])), ' ') AS county
+      FROM census_raw WHERE geographic_name IS NOT NULL)
+SELECT s.county, s.county IN (SELECT county FROM c) AS matches_census, s.county IN (SELECT county FROM t) AS matches_title_case
+FROM s
+"""

@@ -241,3 +241,37 @@ DAILY_COUNTY_SALES_SQL = """
 SELECT date, county, count(*) AS lines, sum(sale_dollars) AS total_sales_dollars, CAST(sum(bottles_sold) AS BIGINT) AS total_bottles_sold
 FROM liquor_sales_data GROUP BY 1, 2
 """
+SALES_PER_CAPITA_RANKING_SQL = """
+WITH totals AS (
+  SELECT year, array_to_string(list_transform(string_split(county, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') AS county,
+         sum(sale_dollars) AS total_sales_dollars
+  FROM liquor_sales_data GROUP BY 1, 2),
+census AS (
+  SELECT CAST(left(calendar_year, 4) AS INTEGER) AS year,
+         upper(left(replace(geographic_name, ' County', ''), 1)) || lower(substr(replace(geographic_name, ' County', ''), 2)) AS county,
+         population FROM census_raw),
+summary AS (
+  SELECT t.year, t.county, coalesce(c.population, 0) AS population,
+         CASE WHEN coalesce(c.population, 0) = 0 THEN 0.0 ELSE t.total_sales_dollars / c.population END AS sales_per_capita
+  FROM totals t LEFT JOIN census c ON t.year = c.year AND t.county = c.county)
+SELECT * FROM (
+  SELECT year, county, population, sales_per_capita,
+         CAST(rank() OVER (PARTITION BY year ORDER BY sales_per_capita DESC) AS INTEGER) AS rank
+  FROM summary WHERE sales_per_capita IS NOT NULL AND population <> 0)
+WHERE rank <= 10
+"""
+CATEGORY_PRICE_INDEX_CHAIN_SQL = """
+WITH m AS (
+  SELECT category_name, year, month,
+         CASE WHEN sum(volume_sold_liters) <> 0 AND sum(sale_dollars) IS NOT NULL
+              THEN sum(sale_dollars) / sum(volume_sold_liters) END AS price
+  FROM liquor_sales_data WHERE category_name IS NOT NULL GROUP BY 1, 2, 3),
+w AS (
+  SELECT *, lag(price) OVER (PARTITION BY category_name ORDER BY year, month) AS prev,
+         min(CASE WHEN price > 0 THEN year * 12 + month END) OVER (PARTITION BY category_name) AS first_period
+  FROM m)
+SELECT category_name, year, month, price,
+       100 * exp(sum(CASE WHEN price > 0 AND prev > 0 THEN ln(price / prev) ELSE 0 END)
+                 OVER (PARTITION BY category_name ORDER BY year, month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS index
+FROM w WHERE year * 12 + month >= first_period
+"""

@@ -387,3 +387,35 @@ WITH daily AS (SELECT item_number, date, max(state_bottle_retail) AS new_price
 SELECT item_number, date, previous_date, previous_price, new_price FROM w
 WHERE previous_date IS NOT NULL AND new_price <> previous_price
 """
+STORE_NAME_COLLISIONS_SQL = """
+SELECT * FROM (
+  SELECT store_name, list_sort(list(DISTINCT store_number) FILTER (WHERE store_number IS NOT NULL)) AS store_numbers,
+         count(*) AS row_count
+  FROM liquor_sales WHERE store_name IS NOT NULL GROUP BY store_name)
+WHERE len(store_numbers) >= 2
+"""
+SALES_EXACT_DEDUP_SQL = "SELECT DISTINCT * FROM liquor_sales"
+COUNTY_STORE_DENSITY_SQL = """
+WITH active AS (
+  SELECT CAST(year(date) AS INTEGER) AS year,
+         array_to_string(list_transform(string_split(county, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') AS county,
+         count(DISTINCT store_number) AS active_stores
+  FROM liquor_sales WHERE date IS NOT NULL AND county IS NOT NULL GROUP BY 1, 2),
+census AS (
+  SELECT CAST(left(calendar_year, 4) AS INTEGER) AS year,
+         array_to_string(list_transform(string_split(replace(geographic_name, ' County', ''), ' '),
+                                        lambda w: upper(w[1]) || lower(w[2:])), ' ') AS county,
+         CASE WHEN count(DISTINCT population) = 1 THEN max(population) END AS population
+  FROM census_raw GROUP BY 1, 2)
+SELECT a.year, a.county, a.active_stores, c.population,
+       CASE WHEN c.population <> 0 THEN a.active_stores * 10000.0 / c.population END AS stores_per_10k
+FROM active a LEFT JOIN census c ON a.year = c.year AND a.county = c.county
+"""
+APPROX_TOP_ITEMS_SQL = """
+SELECT year, item_number, approx_bottles FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY approx_bottles DESC, item_number) AS rn FROM (
+    SELECT CAST(year(date) AS INTEGER) AS year, item_number, CAST(sum(bottles_sold) AS BIGINT) AS approx_bottles
+    FROM liquor_sales WHERE date IS NOT NULL AND item_number IS NOT NULL GROUP BY 1, 2)
+  WHERE approx_bottles IS NOT NULL)
+WHERE rn <= 20
+"""

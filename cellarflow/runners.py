@@ -484,3 +484,7 @@ def store_category_clusters(spark, data_dir):
 
 def store_sales_anomalies(spark, data_dir):
     return models.store_sales_anomalies(_source(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect) for the input row counts, used by the tests.
+TABLE_ROW_COUNT_SQL = " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in INPUT_TABLES)
