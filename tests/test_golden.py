@@ -6,7 +6,6 @@ All rows are made up for these tests.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from cellarflow.operators import cleaning, merge, quality
 from cellarflow.plans import gold
