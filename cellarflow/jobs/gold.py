@@ -8,14 +8,19 @@ from cellarflow.jobs.settings import TableNames, require
 from cellarflow.plans import gold
 from cellarflow.sources.warehouse import Published, Warehouse
 
+# Silver sales summed to the finest gold grain, the one input the gold tables read.
+GOLD_BASE = "gold_base"
+
 
 def gold_create(
     warehouse: Warehouse, silver_sales: DataFrame, census: DataFrame, names: TableNames = TableNames()
 ) -> list[Published]:
     """Replace county_sales_summary, store_and_product_analysis and price_inflation_tracker in turn.
 
-    Each replacement is atomic; a failure stops the job, leaving earlier tables new and
-    later ones old. Rerunning on the same inputs gives the same tables.
+    Silver sales are scanned once, into a summary at the finest gold grain written to
+    the warehouse; the three tables are built from it. Each replacement is atomic; a
+    failure stops the job, leaving earlier tables new and later ones old. Rerunning on
+    the same inputs gives the same tables.
     """
     require(
         warehouse=warehouse.root,
@@ -23,10 +28,12 @@ def gold_create(
         store_and_product_analysis=names.store_and_product_analysis,
         price_inflation_tracker=names.price_inflation_tracker,
     )
+    warehouse.publish(GOLD_BASE, gold.gold_base(silver_sales))
+    base = warehouse.read(GOLD_BASE)
     return [
-        warehouse.publish(names.county_sales_summary, gold.county_sales_summary(silver_sales, census)),
-        warehouse.publish(names.store_and_product_analysis, gold.store_and_product_analysis(silver_sales)),
-        warehouse.publish(names.price_inflation_tracker, gold.price_inflation_tracker(silver_sales)),
+        warehouse.publish(names.county_sales_summary, gold.county_sales_summary(base, census)),
+        warehouse.publish(names.store_and_product_analysis, gold.store_and_product_analysis(base)),
+        warehouse.publish(names.price_inflation_tracker, gold.price_inflation_tracker(base)),
     ]
 
 

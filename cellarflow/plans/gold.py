@@ -21,6 +21,22 @@ PRICE_INFLATION_TRACKER = "price_inflation_tracker"
 GOLD_TABLES = (COUNTY_SALES_SUMMARY, STORE_AND_PRODUCT_ANALYSIS, PRICE_INFLATION_TRACKER)
 
 
+# The finest grain any gold table groups by, and the measures the gold tables sum.
+GOLD_GRAIN = ("year", "month", "county", "store_name", "category_name")
+GOLD_MEASURES = ("volume_sold_gallons", "sale_dollars", "volume_sold_liters", "bottles_sold")
+
+
+def gold_base(silver_sales: DataFrame) -> DataFrame:
+    """Silver sales summed to the finest gold grain, keeping the measure column names.
+
+    A sum of partial sums is the sum (NULL only when every value is NULL), so each
+    gold table computed from this base equals the one computed from silver sales. The
+    grain is bounded by stores, categories and months rather than by the number of
+    sales, so building all gold tables from it needs one scan of silver instead of three.
+    """
+    return silver_sales.groupBy(*GOLD_GRAIN).agg(*[F.sum(m).alias(m) for m in GOLD_MEASURES])
+
+
 def county_year_totals(silver_sales: DataFrame) -> DataFrame:
     """Gallons and dollars per year and title-cased county ('RED OAK' and 'Red Oak' are one group)."""
     return silver_sales.groupBy(F.col("year"), title_case(F.col("county")).alias("county")).agg(
