@@ -2,7 +2,7 @@
 
 Missing values, negatives and the row count come from one aggregation pass with
 map-side partial aggregation; duplicate rows need one grouping over all columns.
-Only the small per-column results ever reach the driver.
+Only the small per-column results ever reach the Spark driver.
 """
 
 from __future__ import annotations

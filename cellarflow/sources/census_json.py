@@ -2,7 +2,7 @@
 
 A response body is one JSON array; it cannot be split, so parallelism comes from
 having many responses. Bodies are parsed JVM-side with ``try_parse_json`` and the
-array elements exploded in place; nothing is collected to the driver except the
+array elements exploded in place; nothing is collected to the Spark driver except the
 set of field names the objects carry.
 """
 
