@@ -436,7 +436,7 @@ def _feed(spark, data_dir):
 def sales_feed_landing(spark, data_dir):
     wh = _warehouse(spark, "sales_feed_landing")
     feed_job.land_feed(wh, read_table(spark, data_dir, SALES_FEED))
-    return wh.read(feed_job.FEED_LANDED)
+    return feed_job.landed_lines(wh)
 
 
 def feed_quarantine_report(spark, data_dir):

@@ -131,3 +131,18 @@ def test_dimension_split_round_trips(spark, warehouse, odd_dir):
     dims = dimensions.normalize_sales(warehouse, sales)
     assert dims.groupBy("dimension", "id").count().where("count > 1").isEmpty()
     assert_same_rows(rows_of(dimensions.denormalize_sales(warehouse)), rows_of(sales))
+
+
+def test_feed_landing_rerun_adds_each_feed_id_once(spark, warehouse, data_root):
+    from cellarflow.jobs import feed as feed_job
+    from cellarflow.sources.tables import SALES_FEED
+
+    rows = read_table(spark, os.path.join(data_root, "odd"), SALES_FEED)
+    first_half = rows.where(F.col("feed_id") % 2 == 0)
+    feed_job.land_feed(warehouse, first_half)
+    feed_job.land_feed(warehouse, rows)
+    feed_job.land_feed(warehouse, rows)
+    landed = feed_job.landed_lines(warehouse)
+    assert landed.count() == landed.select("feed_id").distinct().count()
+    quarantined = warehouse.read_appended(feed_job.FEED_QUARANTINE)
+    assert landed.count() + quarantined.count() == rows.count()
