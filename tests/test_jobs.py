@@ -146,3 +146,17 @@ def test_feed_landing_rerun_adds_each_feed_id_once(spark, warehouse, data_root):
     assert landed.count() == landed.select("feed_id").distinct().count()
     quarantined = warehouse.read_appended(feed_job.FEED_QUARANTINE)
     assert landed.count() + quarantined.count() == rows.count()
+
+
+def test_incremental_gold_refresh_equals_full_rebuild(spark, warehouse, data_root):
+    from cellarflow.jobs import feed as feed_job
+    from cellarflow.plans.gold import store_and_product_analysis
+    from cellarflow.sources.tables import SALES_FEED
+
+    sf = os.path.join(data_root, "sf0.01")
+    warehouse.adopt(SALES_SILVER, table_path(sf, SALES_SILVER))
+    feed_job.refresh_store_and_product(warehouse, read_table(spark, sf, SALES_FEED), as_of=AS_OF)
+    full = store_and_product_analysis(warehouse.read(SALES_SILVER))
+    assert_same_rows(rows_of(warehouse.read("store_and_product_analysis")), rows_of(full))
+    touched = warehouse.read("store_and_product_touched_months").count()
+    assert 0 < touched < full.select("year", "month").distinct().count()
