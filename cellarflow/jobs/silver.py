@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellarflow.jobs.settings import TableNames, require
 from cellarflow.operators.cleaning import SALES_KEY, clean_census, clean_sales, sales_since, unreadable_census_years
-from cellarflow.operators.merge import check_unambiguous, merge_upsert
+from cellarflow.operators.merge import AMBIGUOUS_MARK, AmbiguousMergeError, merge_upsert
 from cellarflow.sources.warehouse import Published, Warehouse
 
 
@@ -31,17 +31,29 @@ def silver_census_refresh(warehouse: Warehouse, census_raw: DataFrame, names: Ta
     return warehouse.publish(names.census_silver, checked_clean_census(census_raw))
 
 
+def publish_merge(warehouse: Warehouse, table: str, target: DataFrame, source: DataFrame) -> Published:
+    """Write ``target`` upserted with ``source`` as the next version of ``table``.
+
+    The merge carries its own ambiguity guard, so source and target are read once; a
+    target row matching several source rows aborts the write before the new version
+    is committed, and the current version stays whole.
+    """
+    try:
+        return warehouse.publish(table, merge_upsert(target, source, guard=True))
+    except Exception as err:
+        if AMBIGUOUS_MARK in str(err):
+            raise AmbiguousMergeError(f"merge into {table} is ambiguous: a target row matches several source rows") from None
+        raise
+
+
 def upsert_silver_sales(warehouse: Warehouse, table: str, source: DataFrame) -> Published:
     """Create ``table`` from cleaned source rows when missing, else merge them in by invoice key.
 
-    A target row matching several source rows fails the job before anything is
-    written, so the current table stays whole.
+    A target row matching several source rows fails the job and leaves the table unchanged.
     """
     if not warehouse.exists(table):
         return warehouse.publish(table, source)
-    target = warehouse.read(table)
-    check_unambiguous(target, source)
-    return warehouse.publish(table, merge_upsert(target, source))
+    return publish_merge(warehouse, table, warehouse.read(table), source)
 
 
 def silver_sales_upsert(
@@ -95,9 +107,9 @@ def silver_sales_upsert_in_batches(
 ) -> Published:
     """Upsert recent source sales in ``n`` key batches, publishing the result only when all succeed.
 
-    The merge is checked for ambiguity over all batches before any batch runs. Source
-    and target are first staged once, partitioned by batch number, so each batch reads
-    only its own partition. Each batch's merged rows are staged under ``run_id``; a
+    Source and target are first staged once, partitioned by batch number, so each batch
+    reads only its own partition. Each batch's merged rows are staged under ``run_id``;
+    a batch whose merge is ambiguous fails the job before the silver table changes. A
     restart with the same run id skips staged batches, and the silver table switches
     once, to the union of all batches.
     """
@@ -109,7 +121,6 @@ def silver_sales_upsert_in_batches(
     if not warehouse.exists(f"{prefix}__source"):
         source = clean_sales(source_sales, as_of, years)
         if exists:
-            check_unambiguous(warehouse.read(names.sales_silver), source)
             warehouse.publish(
                 f"{prefix}__target",
                 warehouse.read(names.sales_silver).withColumn("__batch", key_bucket(SALES_KEY, n)),
@@ -126,10 +137,9 @@ def silver_sales_upsert_in_batches(
             part_source = staged_source.where(F.col("__batch") == batch).select(*columns)
             if staged_target is not None:
                 part_target = staged_target.where(F.col("__batch") == batch).select(*columns)
-                merged = merge_upsert(part_target, part_source)
+                publish_merge(warehouse, stage, part_target, part_source)
             else:
-                merged = part_source
-            warehouse.publish(stage, merged)
+                warehouse.publish(stage, part_source)
         staged.append(warehouse.read(stage).select(*columns))
     result = staged[0]
     for part in staged[1:]:

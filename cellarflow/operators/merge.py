@@ -7,7 +7,7 @@ bypass the join, so they cannot pile up in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarflow.operators.cleaning import SALES_KEY
@@ -38,23 +38,36 @@ def check_unambiguous(target: DataFrame, source: DataFrame, key: str = SALES_KEY
         raise AmbiguousMergeError(f"merge is ambiguous: target rows match several source rows for keys {sample}")
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, key: str = SALES_KEY) -> DataFrame:
-    """Upsert ``source`` into ``target`` by ``key`` (lazy; call :func:`check_unambiguous` first).
+AMBIGUOUS_MARK = "ambiguous merge: a target row matches several source rows for key "
+
+
+def merge_upsert(target: DataFrame, source: DataFrame, key: str = SALES_KEY, guard: bool = False) -> DataFrame:
+    """Upsert ``source`` into ``target`` by ``key`` (lazy).
 
     A matched target row takes every other column from its source row, each repeated
     target row included; unmatched target rows stay; unmatched source rows are all
     inserted, repeats included. The result has the target's columns.
+
+    Call :func:`check_unambiguous` first, or pass ``guard=True``: the source rows per
+    key are then counted in a window that shares the join's shuffle, and evaluating
+    the result fails (naming :data:`AMBIGUOUS_MARK`) when a matched key has several
+    source rows, so no separate pass over source and target is needed.
     """
     columns = target.columns
     source = source.select(*columns)
     marked = source.where(F.col(key).isNotNull()).withColumn(_SOURCE_MARK, F.lit(True))
-    t = target.where(F.col(key).isNotNull()).alias("t")
+    if guard:
+        marked = marked.withColumn("__source_rows", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    t = target.where(F.col(key).isNotNull()).withColumn("__target_row", F.lit(True)).alias("t")
     s = marked.alias("s")
     joined = t.join(s, F.col(f"t.{key}") == F.col(f"s.{key}"), "full_outer")
     from_source = F.col(f"s.{_SOURCE_MARK}").isNotNull()
-    merged = joined.select(
-        *[F.when(from_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in columns]
-    )
+    values = [F.when(from_source, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in columns]
+    if guard:
+        ambiguous = from_source & F.col("t.__target_row").isNotNull() & (F.col("s.__source_rows") > 1)
+        first = F.when(ambiguous, F.raise_error(F.concat(F.lit(AMBIGUOUS_MARK), F.col(f"s.{key}"))))
+        values[0] = F.coalesce(first.cast(target.schema[columns[0]].dataType), values[0]).alias(columns[0])
+    merged = joined.select(*values)
     null_keys = target.where(F.col(key).isNull()).unionByName(source.where(F.col(key).isNull()))
     return merged.unionByName(null_keys)
 
