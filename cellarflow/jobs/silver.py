@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +42,12 @@ def publish_merge(warehouse: Warehouse, table: str, target: DataFrame, source: D
     try:
         return warehouse.publish(table, merge_upsert(target, source, guard=True))
     except Exception as err:
-        if AMBIGUOUS_MARK in str(err):
-            raise AmbiguousMergeError(f"merge into {table} is ambiguous: a target row matches several source rows") from None
+        text = str(err)
+        if AMBIGUOUS_MARK in text:
+            key = re.split(r"[\s'\"]", text.split(AMBIGUOUS_MARK, 1)[1], maxsplit=1)[0]
+            raise AmbiguousMergeError(
+                f"merge into {table} is ambiguous: target rows match several source rows for key {key!r}"
+            ) from None
         raise
 
 
