@@ -39,8 +39,11 @@ def publish_merge(warehouse: Warehouse, table: str, target: DataFrame, source: D
     target row matching several source rows aborts the write before the new version
     is committed, and the current version stays whole.
     """
+    # Sorting each output file by date keeps its row groups' date ranges narrow, so date
+    # filters on the silver table skip most of them.
+    merged = merge_upsert(target, source, guard=True).sortWithinPartitions("date")
     try:
-        return warehouse.publish(table, merge_upsert(target, source, guard=True))
+        return warehouse.publish(table, merged)
     except Exception as err:
         text = str(err)
         if AMBIGUOUS_MARK in text:

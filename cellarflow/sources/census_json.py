@@ -33,6 +33,23 @@ def latest_fetch_per_url(payloads: DataFrame) -> DataFrame:
     return payloads.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") == 1).drop("__rank")
 
 
+def responses_from_files(spark, path: str) -> DataFrame:
+    """Downloaded response files (one JSON document per file) in the census response shape.
+
+    Each file is one row, read whole on an executor; payload_id numbers the files and
+    url is the file's location.
+    """
+    files = spark.read.text(path, wholetext=True).select(F.col("value").alias("body"), F.input_file_name().alias("url"))
+    return files.select(
+        F.monotonically_increasing_id().alias("payload_id"),
+        "url",
+        F.current_timestamp().alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.lit("application/json").alias("content_type"),
+        "body",
+    )
+
+
 def extra_fields(records: DataFrame) -> list[str]:
     """Names of object fields beyond the known census fields, sorted."""
     keys = (

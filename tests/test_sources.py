@@ -68,3 +68,14 @@ def test_unreadable_responses_are_listed(spark):
     assert sorted(r["payload_id"] for r in unreadable_responses(df).collect()) == [2, 3, 4]
     tagged = census_records(df, keep=("payload_id",)).collect()
     assert [r["payload_id"] for r in tagged] == [1, 1]
+
+
+def test_response_files_land_like_fetched_pages(spark, tmp_path):
+    from cellarflow.sources.census_json import responses_from_files
+
+    for i, page in enumerate([PAGE_1, PAGE_2]):
+        (tmp_path / f"page{i}.json").write_text(json.dumps(page, indent=2))
+    responses = responses_from_files(spark, str(tmp_path))
+    assert responses.count() == 2
+    records = census_records(responses).collect()
+    assert sorted(r["geographic_name"] for r in records) == ["Elm County", "Elm County", "Oak County"]
