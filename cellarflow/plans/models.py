@@ -49,18 +49,22 @@ def category_imputation(sales: DataFrame, key: str = "invoice_and_item_number")
     word_weights = word_counts.join(word_totals, "word").select(
         "word", "category_name", (F.col("n") / F.col("total")).alias("weight")
     )
-    missing = sales.where(F.col("category_name").isNull()).select(
-        key, "item_number", "category", "item_description", F.monotonically_increasing_id().alias("__row")
-    )
+    missing = sales.where(F.col("category_name").isNull()).select(key, "item_number", "category", "item_description")
+    # Words vote per distinct description, so equal descriptions get one prediction.
+    descriptions = missing.where(F.col("item_description").isNotNull()).select("item_description").distinct()
     votes = (
-        missing.select("__row", F.explode(_tokens(F.col("item_description"))).alias("word"))
+        descriptions.select("item_description", F.explode(_tokens(F.col("item_description"))).alias("word"))
         .join(word_weights, "word")
-        .groupBy("__row", "category_name")
+        .groupBy("item_description", "category_name")
         .agg(F.sum("weight").alias("score"))
-        .groupBy("__row")
+        .groupBy("item_description")
         .agg(F.max_by("category_name", F.struct("score", F.col("category_name"))).alias("by_words"))
     )
-    joined = missing.join(by_item, "item_number", "left").join(by_code, "category", "left").join(votes, "__row", "left")
+    joined = (
+        missing.join(by_item, "item_number", "left")
+        .join(by_code, "category", "left")
+        .join(votes, "item_description", "left")
+    )
     predicted = F.coalesce("by_item", "by_code", "by_words")
     method = (
         F.when(F.col("by_item").isNotNull(), "item")
