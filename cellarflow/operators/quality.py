@@ -33,10 +33,11 @@ def _missing(field: T.StructField) -> Column:
 
 
 def _comparable(field: T.StructField) -> Column:
-    """A column value where NaN equals NULL and maps compare by their sorted entries."""
+    """A column value where NaN equals NULL, -0.0 equals 0.0, and maps compare by their sorted entries."""
     c = F.col(f"`{field.name}`")
     if isinstance(field.dataType, FLOAT_TYPES):
-        return F.nanvl(c, F.lit(None).cast(field.dataType)).alias(field.name)
+        zeroed = F.when(c == 0, F.lit(0.0).cast(field.dataType)).otherwise(c)
+        return F.nanvl(zeroed, F.lit(None).cast(field.dataType)).alias(field.name)
     if isinstance(field.dataType, T.MapType):
         return F.array_sort(F.map_entries(c)).alias(field.name)
     return c.alias(field.name)
@@ -73,10 +74,30 @@ def dq_negative_counts(df: DataFrame) -> DataFrame:
     return _column_counts(df, exprs, "negative_count")
 
 
+def _with_row_hash(df: DataFrame) -> DataFrame:
+    """Comparable columns plus a 96-bit row hash (two independent hashes) in ``__h1`` and ``__h2``."""
+    comparable = df.select(*[_comparable(f) for f in df.schema.fields])
+    cols = [F.col(f"`{c}`") for c in comparable.columns]
+    return comparable.withColumns({"__h1": F.xxhash64(*cols), "__h2": F.hash(*cols)})
+
+
+def duplicate_candidates(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows with their hash, and the hashes shared by two or more rows.
+
+    Only the 12-byte hashes cross the network to find candidates; rows with a unique
+    hash are certainly unique, and candidates are then compared column by column, so
+    the result is exact even when different rows share a hash.
+    """
+    hashed = _with_row_hash(df)
+    shared = hashed.groupBy("__h1", "__h2").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).drop("__n")
+    return hashed, shared
+
+
 def dq_duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
     """One row: table_name and the row count minus the number of distinct rows (NULL equals NULL, NaN equals NULL)."""
-    comparable = df.select(*[_comparable(f) for f in df.schema.fields])
-    groups = comparable.groupBy(*[F.col(f"`{c}`") for c in comparable.columns]).agg(F.count(F.lit(1)).alias("n"))
+    hashed, shared = duplicate_candidates(df)
+    candidates = hashed.join(shared, ["__h1", "__h2"], "left_semi").drop("__h1", "__h2")
+    groups = candidates.groupBy(*[F.col(f"`{c}`") for c in candidates.columns]).agg(F.count(F.lit(1)).alias("n"))
     total = groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
     return total.select(F.lit(table_name).alias("table_name"), "duplicate_rows")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellarflow.functions.numeric import null_safe_ratio
 from cellarflow.functions.text import title_case
@@ -229,8 +230,22 @@ def store_name_collisions(sales: DataFrame) -> DataFrame:
 
 
 def sales_exact_dedup(sales: DataFrame) -> DataFrame:
-    """Each distinct row once (NULL equals NULL; text compares exactly)."""
-    return sales.dropDuplicates()
+    """Each distinct row once (NULL equals NULL; text compares exactly).
+
+    Rows are hashed first: rows whose hash no other row shares pass straight through,
+    and only rows with a shared hash are shuffled whole and deduplicated exactly.
+    """
+    cols = [
+        F.when(F.col(f"`{f.name}`") == 0, F.lit(0.0)).otherwise(F.col(f"`{f.name}`"))
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType))
+        else F.col(f"`{f.name}`")
+        for f in sales.schema.fields
+    ]
+    hashed = sales.withColumns({"__h1": F.xxhash64(*cols), "__h2": F.hash(*cols)})
+    shared = hashed.groupBy("__h1", "__h2").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).drop("__n")
+    unique = hashed.join(shared, ["__h1", "__h2"], "left_anti")
+    repeated = hashed.join(shared, ["__h1", "__h2"], "left_semi").dropDuplicates(sales.columns)
+    return unique.unionByName(repeated).drop("__h1", "__h2")
 
 
 def county_store_density(sales: DataFrame, census_title_case: DataFrame) -> DataFrame:

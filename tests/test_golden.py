@@ -215,3 +215,11 @@ def test_quality_report_empty_table(spark):
     assert report["checks_performed"][-1] == "✗ EMPTY_TABLE: Table is empty"
     assert rows_of(quality.dq_null_counts(df)) == []
     assert rows_of(quality.dq_duplicate_rows(df, "t")) == [("t", 0)]
+
+
+def test_duplicates_treat_negative_zero_and_nan_like_sql(spark):
+    from cellarflow.plans.source_reports import sales_exact_dedup
+
+    df = spark.createDataFrame([(1, 0.0), (1, -0.0), (2, float("nan")), (2, None), (3, 1.5)], "id bigint, x double")
+    assert rows_of(quality.dq_duplicate_rows(df, "t")) == [("t", 2)]
+    assert sales_exact_dedup(df).count() == df.dropDuplicates().count()
