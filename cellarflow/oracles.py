@@ -65,4 +65,7 @@ REFERENCE_SQL = {
     "invoice_key_conflicts": reconciliation.INVOICE_KEY_CONFLICTS_SQL,
     "merge_change_summary": reconciliation.MERGE_CHANGE_SUMMARY_SQL,
     "silver_source_reconciliation": reconciliation.SILVER_SOURCE_RECONCILIATION_SQL,
+    "price_outlier_lines": source_reports.PRICE_OUTLIER_LINES_SQL,
+    "category_name_backfill": source_reports.CATEGORY_NAME_BACKFILL_SQL,
+    "census_gap_interpolation": census_reports.CENSUS_GAP_INTERPOLATION_SQL,
 }

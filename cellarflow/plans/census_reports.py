@@ -156,3 +156,24 @@ t AS (SELECT DISTINCT array_to_string(list_transform(string_split(replace(geogra
 SELECT s.county, s.county IN (SELECT county FROM c) AS matches_census, s.county IN (SELECT county FROM t) AS matches_title_case
 FROM s
 """
+_BEFORE = "PARTITION BY county ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_AFTER = "PARTITION BY county ORDER BY year ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING"
+CENSUS_GAP_INTERPOLATION_SQL = f"""
+WITH k AS (SELECT county, year, max(population) AS population FROM ({_CLEAN_CENSUS_SQL})
+           WHERE county IS NOT NULL GROUP BY 1, 2 HAVING count(DISTINCT population) = 1),
+s AS (SELECT county, min(year) AS y0, max(year) AS y1 FROM k GROUP BY 1),
+y AS (SELECT county, unnest(range(y0, y1 + 1)) AS year FROM s),
+f AS (SELECT y.county, y.year, k.population FROM y LEFT JOIN k USING (county, year)),
+w AS (SELECT *,
+        last_value(CASE WHEN population IS NOT NULL THEN year END IGNORE NULLS) OVER ({_BEFORE}) AS yb,
+        last_value(population IGNORE NULLS) OVER ({_BEFORE}) AS pb,
+        first_value(CASE WHEN population IS NOT NULL THEN year END IGNORE NULLS) OVER ({_AFTER}) AS ya,
+        first_value(population IGNORE NULLS) OVER ({_AFTER}) AS pa
+      FROM f)
+SELECT county, CAST(year AS INTEGER) AS year,
+       CASE WHEN population IS NULL
+            THEN CAST(round(pb + (CAST(pa - pb AS DOUBLE) / (ya - yb)) * (year - yb)) AS BIGINT)
+            ELSE population END AS population,
+       population IS NULL AS interpolated
+FROM w
+"""

@@ -434,3 +434,23 @@ SELECT year, item_number, approx_bottles FROM (
   WHERE approx_bottles IS NOT NULL)
 WHERE rn <= 20
 """
+PRICE_OUTLIER_LINES_SQL = """
+WITH l AS (
+  SELECT invoice_and_item_number, CAST(year(date) AS INTEGER) AS year, category,
+         sale_dollars / volume_sold_liters AS price_per_liter
+  FROM liquor_sales
+  WHERE date IS NOT NULL AND category IS NOT NULL AND sale_dollars > 0 AND volume_sold_liters > 0),
+m AS (SELECT category, year, median(price_per_liter) AS median_price FROM l GROUP BY 1, 2)
+SELECT l.invoice_and_item_number, l.year, l.category, l.price_per_liter, m.median_price
+FROM l JOIN m USING (category, year)
+WHERE l.price_per_liter > 3 * m.median_price OR l.price_per_liter < m.median_price / 3
+"""
+CATEGORY_NAME_BACKFILL_SQL = """
+WITH c AS (SELECT category, category_name, count(*) AS n FROM liquor_sales
+           WHERE category IS NOT NULL AND category_name IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT category, category_name AS filled_name FROM (
+        SELECT *, row_number() OVER (PARTITION BY category ORDER BY n DESC, category_name) AS rn FROM c) WHERE rn = 1)
+SELECT s.invoice_and_item_number, s.category, b.filled_name
+FROM liquor_sales s LEFT JOIN b USING (category)
+WHERE s.category_name IS NULL AND s.category IS NOT NULL
+"""
