@@ -111,7 +111,7 @@ def with_parsed_record(feed: DataFrame, record_col: str = "record") -> DataFrame
         F.col("__date").alias("date"),
         *[_text(f).alias(f) for f in TEXT_FIELDS],
         *[_n(f).alias(f) for f in MEASURE_FIELDS],
-        *[_n(f).cast("bigint").alias(f) for f in WHOLE_FIELDS],
+        *[_n(f).try_cast("bigint").alias(f) for f in WHOLE_FIELDS],
     )
     helper = [c for c in staged.columns if c.startswith("__")]
     return staged.withColumn("parsed", parsed).drop(*helper)
