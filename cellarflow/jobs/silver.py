@@ -162,7 +162,7 @@ SELECT invoice_and_item_number, date, CAST(year(date) AS INTEGER) AS year, CAST(
        volume_sold_gallons, sale_dollars, bottles_sold, 1 AS __s
 FROM liquor_sales WHERE date >= {cutoff}
 """
-_UPSERT_SQL = """
+UPSERT_SQL_TEMPLATE = """
 WITH s AS ({source})
 SELECT CASE WHEN s.__s = 1 THEN s.invoice_and_item_number ELSE t.invoice_and_item_number END AS invoice_and_item_number,
 """ + ",\n".join(
@@ -172,9 +172,9 @@ SELECT CASE WHEN s.__s = 1 THEN s.invoice_and_item_number ELSE t.invoice_and_ite
 ) + """
 FROM liquor_sales_data t FULL OUTER JOIN s ON t.invoice_and_item_number = s.invoice_and_item_number
 """
-SILVER_SALES_UPSERT_SQL = _UPSERT_SQL.format(
+SILVER_SALESUPSERT_SQL_TEMPLATE = UPSERT_SQL_TEMPLATE.format(
     source=_CLEAN_SOURCE_SQL.format(cutoff="make_date(CAST(year(current_date) AS INTEGER) - 2, 1, 1)")
 )
-SALES_MERGE_SINCE_LAST_YEAR_SQL = _UPSERT_SQL.format(
+SALES_MERGE_SINCE_LAST_YEAR_SQL = UPSERT_SQL_TEMPLATE.format(
     source=_CLEAN_SOURCE_SQL.format(cutoff="make_date(CAST(year(current_date) AS INTEGER) - 1, 1, 1)")
 )

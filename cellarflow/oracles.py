@@ -5,6 +5,7 @@ the tests run it beside the Spark plans and compare the results.
 """
 
 from cellarflow import runners
+from cellarflow.jobs import feed as feed_job
 from cellarflow.jobs import gold as gold_job
 from cellarflow.jobs import silver
 from cellarflow.operators import cleaning, quality
@@ -68,4 +69,10 @@ REFERENCE_SQL = {
     "price_outlier_lines": source_reports.PRICE_OUTLIER_LINES_SQL,
     "category_name_backfill": source_reports.CATEGORY_NAME_BACKFILL_SQL,
     "census_gap_interpolation": census_reports.CENSUS_GAP_INTERPOLATION_SQL,
+    "feed_quarantine_report": feed.FEED_QUARANTINE_REPORT_SQL,
+    "sales_feed_landing": feed.SALES_FEED_LANDING_SQL,
+    "feed_latest_version": feed.FEED_LATEST_VERSION_SQL,
+    "feed_late_arrivals": feed.FEED_LATE_ARRIVALS_SQL,
+    "sales_feed_upsert": feed_job.SALES_FEED_UPSERT_SQL,
+    "incremental_gold_refresh": feed_job.INCREMENTAL_GOLD_REFRESH_SQL,
 }
