@@ -172,7 +172,7 @@ SELECT CASE WHEN s.__s = 1 THEN s.invoice_and_item_number ELSE t.invoice_and_ite
 ) + """
 FROM liquor_sales_data t FULL OUTER JOIN s ON t.invoice_and_item_number = s.invoice_and_item_number
 """
-SILVER_SALESUPSERT_SQL_TEMPLATE = UPSERT_SQL_TEMPLATE.format(
+SILVER_SALES_UPSERT_SQL = UPSERT_SQL_TEMPLATE.format(
     source=_CLEAN_SOURCE_SQL.format(cutoff="make_date(CAST(year(current_date) AS INTEGER) - 2, 1, 1)")
 )
 SALES_MERGE_SINCE_LAST_YEAR_SQL = UPSERT_SQL_TEMPLATE.format(
