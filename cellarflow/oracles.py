@@ -10,7 +10,7 @@ from cellarflow.jobs import gold as gold_job
 from cellarflow.jobs import silver
 from cellarflow.operators import cleaning, quality
 from cellarflow.plans import census_reports, gold, reconciliation, silver_reports, source_reports
-from cellarflow.sources import feed
+from cellarflow.sources import census_json, feed
 
 REFERENCE_SQL = {
     "county_year_totals": gold.COUNTY_YEAR_TOTALS_SQL,
@@ -75,4 +75,6 @@ REFERENCE_SQL = {
     "feed_late_arrivals": feed.FEED_LATE_ARRIVALS_SQL,
     "sales_feed_upsert": feed_job.SALES_FEED_UPSERT_SQL,
     "incremental_gold_refresh": feed_job.INCREMENTAL_GOLD_REFRESH_SQL,
+    "census_payload_records": census_json.CENSUS_PAYLOAD_RECORDS_SQL,
+    "bronze_census_extract": census_json.BRONZE_CENSUS_EXTRACT_SQL,
 }

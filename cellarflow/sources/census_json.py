@@ -87,3 +87,36 @@ def census_records(payloads: DataFrame, extra: list[str] | None = None, keep: tu
 def unreadable_responses(payloads: DataFrame) -> DataFrame:
     """Responses with an error status or a body that is not a JSON array of objects."""
     return with_readability(payloads).where(~F.col("readable")).select("payload_id", "url", "http_status")
+
+
+# Reference SQL (DuckDB dialect) reading response bodies with DuckDB's JSON functions, used by the tests.
+_ELEMENTS_SQL = """
+WITH r AS (
+  SELECT *, CASE WHEN http_status < 400 AND json_valid(body) AND json_type(body) = 'ARRAY'
+                 THEN json_extract(body, '$[*]') END AS elements
+  FROM census_payloads),
+ok AS (
+  SELECT * FROM r
+  WHERE elements IS NOT NULL
+    AND coalesce(list_bool_and(list_transform(elements, lambda e: json_type(e) = 'OBJECT')), true))
+"""
+_FIELDS_SQL = """
+       json_extract_string(e, '$.calendar_year') AS calendar_year,
+       json_extract_string(e, '$.geographic_name') AS geographic_name,
+       TRY_CAST(json_extract_string(e, '$.population') AS BIGINT) AS population,
+       json_extract_string(e, '$.fips') AS fips,
+       json_extract_string(e, '$.primary_point') AS primary_point,
+       json_extract_string(e, '$.source_note') AS source_note
+"""
+CENSUS_PAYLOAD_RECORDS_SQL = f"""
+{_ELEMENTS_SQL}
+SELECT payload_id, {_FIELDS_SQL}
+FROM (SELECT payload_id, unnest(elements) AS e FROM ok)
+"""
+BRONZE_CENSUS_EXTRACT_SQL = f"""
+{_ELEMENTS_SQL},
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, payload_id DESC) AS rn
+                          FROM census_payloads) WHERE rn = 1)
+SELECT {_FIELDS_SQL}
+FROM (SELECT unnest(elements) AS e FROM ok WHERE payload_id IN (SELECT payload_id FROM latest))
+"""
