@@ -32,3 +32,15 @@ def daily_medallion_run(
         warehouse, warehouse.read(names.sales_silver), warehouse.read(names.census_silver), names
     )
     return [landed, *silver_published, *gold_published]
+
+
+def daily_run_sql(bronze_sql: str, upsert_sql: str, gold_sql: str) -> str:
+    """Reference SQL for the table sizes of a daily run, composed from the stages' own SQL."""
+    gold_on_new = gold_sql.replace("liquor_sales_data", "silver_new").replace("census_raw", "census_new")
+    return f"""
+WITH census_new AS ({bronze_sql}), silver_new AS ({upsert_sql})
+SELECT 'census_bronze' AS table_name, count(*) AS row_count FROM census_new
+UNION ALL SELECT 'census_data', count(*) FROM census_new
+UNION ALL SELECT 'liquor_sales_data', count(*) FROM silver_new
+UNION ALL {gold_on_new}
+"""

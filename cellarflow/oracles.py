@@ -5,6 +5,7 @@ the tests run it beside the Spark plans and compare the results.
 """
 
 from cellarflow import runners
+from cellarflow.jobs import daily
 from cellarflow.jobs import feed as feed_job
 from cellarflow.jobs import gold as gold_job
 from cellarflow.jobs import silver
@@ -77,4 +78,8 @@ REFERENCE_SQL = {
     "incremental_gold_refresh": feed_job.INCREMENTAL_GOLD_REFRESH_SQL,
     "census_payload_records": census_json.CENSUS_PAYLOAD_RECORDS_SQL,
     "bronze_census_extract": census_json.BRONZE_CENSUS_EXTRACT_SQL,
+    "census_revisions": census_reports.census_revisions_sql(census_json.BRONZE_CENSUS_EXTRACT_SQL),
+    "daily_medallion_run": daily.daily_run_sql(
+        census_json.BRONZE_CENSUS_EXTRACT_SQL, silver.SILVER_SALES_UPSERT_SQL, gold_job.GOLD_CREATE_SQL
+    ),
 }

@@ -177,3 +177,27 @@ SELECT county, CAST(year AS INTEGER) AS year,
        population IS NULL AS interpolated
 FROM w
 """
+
+
+def _sentence_census(table: str) -> str:
+    return _CLEAN_CENSUS_SQL.replace("FROM census_raw", f"FROM {table}")
+
+
+def _single_population_sql(table: str) -> str:
+    return f"""SELECT year, county, CASE WHEN count(DISTINCT population) = 1 THEN max(population) END AS population
+               FROM ({_sentence_census(table)}) GROUP BY 1, 2"""
+
+
+def census_revisions_sql(new_census_sql: str) -> str:
+    """Reference SQL comparing the census landed from ``new_census_sql`` with census_raw."""
+    return f"""
+WITH census_new AS ({new_census_sql}),
+po AS ({_single_population_sql('census_raw')}),
+pn AS ({_single_population_sql('census_new')})
+SELECT coalesce(po.year, pn.year) AS year,
+       CASE WHEN po.year IS NOT NULL THEN po.county ELSE pn.county END AS county,
+       po.population AS old_population, pn.population AS new_population,
+       CASE WHEN po.year IS NULL THEN 'added' WHEN pn.year IS NULL THEN 'removed' ELSE 'revised' END AS status
+FROM po FULL OUTER JOIN pn ON po.year = pn.year AND po.county IS NOT DISTINCT FROM pn.county
+WHERE po.population IS DISTINCT FROM pn.population
+"""
