@@ -8,20 +8,21 @@ the first one stays.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarflow.llm.linking import linked_groups
 from cellarflow.llm.shingles import band_hashes, character_shingles, in_chunks
-from cellarflow.llm.storage import broadcast_if_small, saved
+from cellarflow.llm.storage import broadcast_if_small, let, saved
 
 SHINGLE_CHARACTERS = 8
-BANDS, MINIMA_EACH = 8, 3
+BANDS, MINIMA_EACH = 10, 4
 _MASKS = np.random.default_rng(5).integers(0, 2**32, BANDS * MINIMA_EACH, np.uint32)
 
 
@@ -52,11 +53,16 @@ def line_bands(lines: list[str]) -> np.ndarray:
     return band_hashes(minima, MINIMA_EACH)
 
 
+@lru_cache(maxsize=256)
+def character_runs(line: str) -> frozenset[str]:
+    return frozenset([line[i : i + SHINGLE_CHARACTERS] for i in range(max(1, len(line) - SHINGLE_CHARACTERS + 1))])
+
+
 def jaccard(a: str, b: str) -> float:
     """Similarity of two comparable lines' sets of character runs."""
-    runs = [{s[i : i + SHINGLE_CHARACTERS] for i in range(max(1, len(s) - SHINGLE_CHARACTERS + 1))} for s in (a, b)]
-    shared = len(runs[0] & runs[1])
-    return shared / (len(runs[0]) + len(runs[1]) - shared)
+    a_runs, b_runs = character_runs(a), character_runs(b)
+    shared = len(a_runs & b_runs)
+    return shared / (len(a_runs) + len(b_runs) - shared)
 
 
 def _signed_lines(docs: DataFrame) -> DataFrame:
@@ -67,7 +73,8 @@ def _signed_lines(docs: DataFrame) -> DataFrame:
         for batch in batches:
             ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
             for start, end in in_chunks([t or "" for t in texts]):
-                rows, fresh, places = [], [], []
+                owners, numbers, keys, fresh = [], [], [], []
+                ends = [0]  # of each row's bands, counted in lines that have them
                 for doc_id, text in zip(ids[start:end], texts[start:end]):
                     for i, line in enumerate((text or "").split("\n")):
                         if line := comparable(line):
@@ -75,16 +82,17 @@ def _signed_lines(docs: DataFrame) -> DataFrame:
                             if key not in seen:
                                 seen.add(key)
                                 fresh.append(line)
-                                places.append(len(rows))
-                            rows.append((doc_id, i, key))
+                            owners.append(doc_id)
+                            numbers.append(i)
+                            keys.append(key)
+                            ends.append(len(fresh))
                 if len(seen) > 1_000_000:
                     seen.clear()
-                if rows:
-                    bands: list[np.ndarray | None] = [None] * len(rows)
-                    for place, row in zip(places, line_bands(fresh) if fresh else ()):
-                        bands[place] = row
-                    columns = [pa.array(c, pa.int64()) for c in zip(*rows)]
-                    yield pa.RecordBatch.from_arrays([*columns, pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "line", "key", "bands"])
+                if keys:
+                    bands = line_bands(fresh) if fresh else np.zeros((0, BANDS), np.int64)
+                    lists = pa.ListArray.from_arrays(pa.array(np.array(ends, np.int32) * BANDS), pa.array(bands.ravel()))
+                    columns = [pa.array(c, pa.int64()) for c in (owners, numbers, keys)]
+                    yield pa.RecordBatch.from_arrays([*columns, lists], ["doc_id", "line", "key", "bands"])
 
     return saved(docs.mapInArrow(sign, "doc_id long, line long, key long, bands array<long>"), "lines")
 
@@ -123,7 +131,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         )
         return both.select("a", "b", "text_a", "text_b").mapInPandas(check, "a long, b long")
 
-    groups = linked_groups(lines.where("bands is not null").select(F.col("key").alias("id"), "bands"), verify)
+    groups = linked_groups(lines.where("size(bands) > 0").select(F.col("key").alias("id"), "bands"), verify)
     place = F.struct("doc_id", "line")
     grouped = lines.select("doc_id", "line", "key").join(broadcast_if_small(saved(groups, "line-groups")), F.col("key") == F.col("id"), "left")
     grouped = grouped.select("doc_id", "line", F.coalesce("component", "key").alias("group"))
@@ -151,14 +159,16 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     repeated = saved(repeated_lines(docs.where("doc_id is not null"), similarity), "repeated-lines")
     found = repeated.select(F.col("doc_id").alias("_id"), F.col("repeated").alias("_repeated"))
-    lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines).cast("long") - 1), F.col("_repeated"))
-    text = F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i.cast("int"))), "\n")
+
+    def without_repeated(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines).cast("long") - 1), F.col("_repeated"))
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i.cast("int"))), "\n")
+
+    text = let(F.split("text", "\n"), without_repeated)
     return (
         docs.drop("removed_lines")
         .join(broadcast_if_small(found, 500_000), F.col("doc_id") == F.col("_id"), "left")
-        .withColumn("_lines", lines)
         .withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(text))
         .withColumn("removed_lines", F.coalesce(F.size("_repeated"), F.lit(0)))
-        .drop("_id", "_repeated", "_lines")
+        .drop("_id", "_repeated")
     )

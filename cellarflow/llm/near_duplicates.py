@@ -28,7 +28,7 @@ BANDS, DRAWS_EACH = 12, 4
 # Shingles in a smaller share of all documents count as this rare.
 RAREST = 0.01
 _DRAW_BITS = 16
-_WEIGHT_STEP, _LEAST_WEIGHT, _WEIGHTS = 1.1, 0.5, 128
+_WEIGHT_STEP, _LEAST_WEIGHT, _WEIGHTS = 1.2, 0.5, 64
 
 
 def common_shingles(docs: DataFrame, share: float = RAREST) -> dict[int, float]:
@@ -58,7 +58,7 @@ def common_shingles(docs: DataFrame, share: float = RAREST) -> dict[int, float]:
                 new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
                 found.append(hashes[new])
                 size, n = size + int(new.sum()), n + end - start
-                if size > 8_000_000:
+                if size > 1_500_000:
                     yield report()
                     found, size, n = [], 0, 0
         if found:
@@ -104,7 +104,7 @@ def _draw_table() -> np.ndarray:
 def weighted_draws(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, draws: int) -> np.ndarray:
     """Consistent draws, a row for each, from the weighted sets that begin at ``starts``.
 
-    For drawing, weights are rounded to classes a tenth apart.
+    For drawing, weights are rounded to classes a fifth apart.
     """
     table = _draw_table()
     grade = np.rint(np.log(weights / _LEAST_WEIGHT) / np.log(_WEIGHT_STEP)).clip(0, _WEIGHTS - 1).astype(np.uint64) << np.uint64(_DRAW_BITS)
