@@ -1,7 +1,7 @@
 """Near-duplicate documents by consistent weighted sampling over TF-IDF shingles.
 
 A document is a weighted set of five-word shingles: occurrences times inverse document
-frequency, so boilerplate that many documents share counts little. Improved consistent
+frequency, so shingles that many documents share count somewhat less. Improved consistent
 weighted sampling draws from each set so that two documents draw alike with a probability
 equal to their weighted Jaccard similarity. Bands of draws name candidates, whose exact
 weighted similarity is then computed from their texts.
@@ -27,6 +27,9 @@ SHINGLE_WORDS = 5
 BANDS, DRAWS_EACH = 12, 4
 # Shingles in a smaller share of all documents count as this rare.
 RAREST = 0.01
+# What a shingle in every document weighs against the rarest. Copies make their own shingles
+# common; with more difference, a large group of near copies would hide itself.
+LEAST_IDF = 0.9
 _DRAW_BITS = 16
 _WEIGHT_STEP, _LEAST_WEIGHT, _WEIGHTS = 1.2, 0.5, 64
 
@@ -76,7 +79,8 @@ class Weights:
         self.hashes = np.array(sorted(shares), np.int64).view(np.uint64)
         self.hashes.sort()
         found = {h & (2**64 - 1): s for h, s in shares.items()}
-        self.idf = np.log1p(1 / np.array([*(found[int(h)] for h in self.hashes), RAREST]))
+        idf = np.log(np.array([*(found[int(h)] for h in self.hashes), RAREST])) / np.log(RAREST)
+        self.idf = LEAST_IDF + (1 - LEAST_IDF) * idf.clip(0, 1)
 
     def weigh(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         if not len(self.hashes):

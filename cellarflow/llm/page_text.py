@@ -74,11 +74,16 @@ def fit_tree_model(pages: Sequence[str], rounds: int = 12, rate: float = 0.05) -
     return TreeModel(weights, pair)
 
 
-def main_text(page: Page, model: TreeModel) -> str:
-    """The text of blocks that are likelier main text than not, in page order, one space between blocks."""
+def block_chances(page: Page, model: TreeModel) -> list[float]:
+    """Each block's probability of being main text."""
     blocks, weights = page.blocks, model.weights
     odds = [sum([weights[i] * v for i, v in block_features(b, blocks[0].all_length)]) for b in blocks]
-    likely = content_marginals([b.parent for b in blocks], odds, model.pair)
+    return content_marginals([b.parent for b in blocks], odds, model.pair)
+
+
+def main_text(page: Page, model: TreeModel) -> str:
+    """The text of blocks that are likelier main text than not, in page order, one space between blocks."""
+    likely = block_chances(page, model)
     return " ".join([text for block, text in page.runs if likely[block] > 0.5])
 
 
