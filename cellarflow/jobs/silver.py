@@ -118,7 +118,7 @@ def silver_sales_upsert_in_batches(
     Source and target are first staged once, partitioned by batch number, so each batch
     reads only its own partition. Each batch's merged rows are staged under ``run_id``;
     a batch whose merge is ambiguous fails the job before the silver table changes. A
-    restart with the same run id skips staged batches, and the silver table switches
+    restart with the same run id and ``n`` skips staged batches, another ``n`` stages anew, and the silver table switches
     once, to the union of all batches.
     """
     require(warehouse=warehouse.root, sales_silver=names.sales_silver, run_id=run_id)
@@ -126,17 +126,17 @@ def silver_sales_upsert_in_batches(
         raise ValueError("n must be at least 1")
     prefix = f"{names.sales_silver}__{run_id}"
     exists = warehouse.exists(names.sales_silver)
-    if not warehouse.exists(f"{prefix}__source"):
+    if not warehouse.exists(f"{prefix}__source_of{n:04d}"):
         source = clean_sales(source_sales, as_of, years)
         if exists:
             warehouse.publish(
-                f"{prefix}__target",
+                f"{prefix}__target_of{n:04d}",
                 warehouse.read(names.sales_silver).withColumn("__batch", key_bucket(SALES_KEY, n)),
                 partition_by=["__batch"],
             )
-        warehouse.publish(f"{prefix}__source", source.withColumn("__batch", key_bucket(SALES_KEY, n)), partition_by=["__batch"])
-    staged_source = warehouse.read(f"{prefix}__source")
-    staged_target = warehouse.read(f"{prefix}__target") if warehouse.exists(f"{prefix}__target") else None
+        warehouse.publish(f"{prefix}__source_of{n:04d}", source.withColumn("__batch", key_bucket(SALES_KEY, n)), partition_by=["__batch"])
+    staged_source = warehouse.read(f"{prefix}__source_of{n:04d}")
+    staged_target = warehouse.read(f"{prefix}__target_of{n:04d}") if warehouse.exists(f"{prefix}__target_of{n:04d}") else None
     columns = [c for c in staged_source.columns if c != "__batch"]
     staged = []
     for batch in range(n):

@@ -59,8 +59,9 @@ def census_gap_interpolation(census: DataFrame) -> DataFrame:
         .withColumn("__y_after", F.first(F.when(F.col("population").isNotNull(), F.col("year")), True).over(after))
         .withColumn("__p_after", F.first("population", True).over(after))
     )
-    slope = (F.col("__p_after") - F.col("__p_before")) / (F.col("__y_after") - F.col("__y_before"))
-    line = F.col("__p_before") + slope * (F.col("year") - F.col("__y_before"))
+    # Whole numbers up to the one division, so that halves are exact before rounding.
+    since, until = F.col("year") - F.col("__y_before"), F.col("__y_after") - F.col("year")
+    line = (F.col("__p_before") * until + F.col("__p_after") * since) / (since + until)
     interpolated = F.col("population").isNull()
     return filled.select(
         "county",

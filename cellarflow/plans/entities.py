@@ -25,32 +25,27 @@ def _star_edges(stores: DataFrame, attributes: list[str]) -> DataFrame:
     return pairs.join(hubs, attributes).select(F.col("store_number").alias("src"), F.col("hub").alias("dst"))
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest vertex id of each vertex's component, for string ids.
 
     Returns columns ``id`` and ``component``. Each round every vertex takes the
-    smallest label among itself and its neighbours; the loop stops when no label changes.
+    smallest label among itself and its neighbours, then that label's own label, so that labels
+    travel ever longer steps along a chain; the loop stops when no label changes.
     """
     spark = vertices.sparkSession
     shared_dir(spark)
     undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     undirected = undirected.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = vertices.select(F.col("id"), F.col("id").alias("component")).distinct().checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        offered = undirected.join(labels, undirected["src"] == labels["id"]).select(
-            F.col("dst").alias("id"), F.col("component")
-        )
-        updated = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component"))
-        changed = updated.join(labels.withColumnRenamed("component", "__old"), "id").where(
-            F.col("component") != F.col("__old")
-        )
-        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
-        done = changed.isEmpty()
-        labels.unpersist()
-        if done:
+    while True:
+        offered = undirected.join(labels, undirected["src"] == labels["id"]).select(F.col("dst").alias("id"), "component")
+        lowest = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component")).checkpoint()
+        onward = lowest.select(F.col("id").alias("component"), F.col("component").alias("__next"))
+        updated = lowest.join(onward, "component").select("id", F.col("__next").alias("component")).checkpoint()
+        before = labels.withColumnRenamed("component", "__old")
+        if updated.join(before, "id").where(F.col("component") != F.col("__old")).isEmpty():
             return updated
         labels = updated
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def store_entity_resolution(sales: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ category codes that names the profile features.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -77,16 +79,18 @@ def category_imputation(sales: DataFrame, key: str = "invoice_and_item_number")
 # --- county sales forecast ------------------------------------------------------------
 
 
-def county_sales_forecast(silver_sales: DataFrame, horizon: int = 3) -> DataFrame:
+def county_sales_forecast(silver_sales: DataFrame, horizon: int = 3, as_of: dt.date | None = None) -> DataFrame:
     """Monthly dollar forecasts per title-cased county for the ``horizon`` months after the last month with sales.
 
     Seasonal naive with trend: the same month a year earlier, scaled by the ratio of
     the last twelve months' sales to the twelve before (1 when that is undefined).
-    Months without sales count as 0.
+    Months without sales count as 0. Months after ``as_of`` (default: today) hold mistyped
+    dates and are ignored.
     """
+    as_of = as_of or dt.date.today()
     monthly = silver_sales.where(F.col("county").isNotNull()).groupBy(
         title_case(F.col("county")).alias("county"), (F.col("year") * 12 + F.col("month") - 1).alias("period")
-    ).agg(F.coalesce(F.sum("sale_dollars"), F.lit(0.0)).alias("dollars"))
+    ).agg(F.coalesce(F.sum("sale_dollars"), F.lit(0.0)).alias("dollars")).where(F.col("period") <= as_of.year * 12 + as_of.month - 1)
     # The last month with sales anywhere: one number, read once.
     last_period = monthly.agg(F.max("period")).first()[0]
     if last_period is None:

@@ -230,22 +230,8 @@ def store_name_collisions(sales: DataFrame) -> DataFrame:
 
 
 def sales_exact_dedup(sales: DataFrame) -> DataFrame:
-    """Each distinct row once (NULL equals NULL; text compares exactly).
-
-    Rows are hashed first: rows whose hash no other row shares pass straight through,
-    and only rows with a shared hash are shuffled whole and deduplicated exactly.
-    """
-    cols = [
-        F.when(F.col(f"`{f.name}`") == 0, F.lit(0.0)).otherwise(F.col(f"`{f.name}`"))
-        if isinstance(f.dataType, (T.FloatType, T.DoubleType))
-        else F.col(f"`{f.name}`")
-        for f in sales.schema.fields
-    ]
-    hashed = sales.withColumns({"__h1": F.xxhash64(*cols), "__h2": F.hash(*cols)})
-    shared = hashed.groupBy("__h1", "__h2").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).drop("__n")
-    unique = hashed.join(shared, ["__h1", "__h2"], "left_anti")
-    repeated = hashed.join(shared, ["__h1", "__h2"], "left_semi").dropDuplicates(sales.columns)
-    return unique.unionByName(repeated).drop("__h1", "__h2")
+    """Each distinct row once (NULL equals NULL; text compares exactly)."""
+    return sales.dropDuplicates()
 
 
 def county_store_density(sales: DataFrame, census_title_case: DataFrame) -> DataFrame:
@@ -325,10 +311,15 @@ def approx_top_items(sales: DataFrame, k: int = 20) -> DataFrame:
 
 
 def sampled_sales_totals(sales: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Yearly dollars per county estimated from a Bernoulli sample of dated lines."""
+    """Yearly dollars per county estimated from a random sample of dated lines.
+
+    A hash of the seed and the whole line decides, so a seed keeps the same lines however the
+    table is partitioned; exact repeats of a line are kept or left out together.
+    """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    sample = _dated(sales).sample(withReplacement=False, fraction=fraction, seed=seed)
+    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in sales.columns]), 11) / F.lit(float(2**53))
+    sample = _dated(sales).where(drawn < fraction)
     return sample.groupBy(_year(), "county").agg(
         F.count(F.lit(1)).alias("sampled_rows"),
         (F.coalesce(F.sum("sale_dollars"), F.lit(0.0)) / fraction).cast("double").alias("est_dollars"),

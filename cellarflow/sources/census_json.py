@@ -21,7 +21,11 @@ class UnreadableResponseError(ValueError):
 
 def with_readability(payloads: DataFrame) -> DataFrame:
     """Add ``elements`` (the body as an array of objects) and ``readable``."""
-    elements = F.try_parse_json(F.col("body")).try_cast("array<variant>")
+    # Wrapped in an array with a second value, a body followed by more text is not one value any more.
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(",0]")), "array<string>")
+    whole = F.when((F.size(wrapped) == 2) & wrapped[0].startswith("["), wrapped[0])
+    # Parsed element by element, so only single objects have to fit a VARIANT value, not the body.
+    elements = F.transform(F.from_json(whole, "array<string>"), F.try_parse_json)
     all_objects = F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
     readable = (F.col("http_status") < 400) & elements.isNotNull() & F.coalesce(all_objects, F.lit(False))
     return payloads.withColumn("elements", elements).withColumn("readable", readable)

@@ -52,7 +52,9 @@ class Warehouse:
     def _log(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.schema(_LOG_SCHEMA).json(self._log_dir(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def current(self, name: str) -> dict | None:
@@ -121,7 +123,9 @@ class Warehouse:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         try:
             return reader.parquet(f"{self.root}/{name}/appended")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def adopt(self, name: str, path: str) -> Published:

@@ -90,6 +90,16 @@ def test_batched_merge_restart_skips_finished_batches(spark, warehouse, odd_dir)
     assert_same_rows(rows_of(warehouse.read(SALES_SILVER)), first)
 
 
+def test_batched_merge_restarted_with_other_batches_keeps_all_rows(spark, warehouse, odd_dir):
+    source = _source(spark, odd_dir).dropDuplicates(["invoice_and_item_number"])
+    results = []
+    for n in (4, 2):
+        warehouse.adopt(SALES_SILVER, table_path(odd_dir, SALES_SILVER))
+        silver.silver_sales_upsert_in_batches(warehouse, source, n, "r3", as_of=AS_OF)
+        results.append(rows_of(warehouse.read(SALES_SILVER)))
+    assert_same_rows(results[1], results[0])
+
+
 def test_silver_transform_failed_upsert_keeps_new_census(spark, warehouse, odd_dir, census_raw):
     source = _source(spark, odd_dir)
     dup = source.where(F.col("date") >= F.lit(dt.date(2024, 1, 1))).limit(1)
