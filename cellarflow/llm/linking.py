@@ -38,14 +38,16 @@ def components(edges: DataFrame) -> DataFrame:
     as many rounds as the logarithm of the longest chain.
     """
     hang = lambda e: e.join(e.groupBy("a").agg(F.min("b").alias("low")), "a")
+    # Several pairs from each row, so that what lies below is computed once.
+    pairs_of = lambda e, *names: e.select(
+        F.explode(F.array(*[F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in names])).alias("e")
+    ).select("e.*")
     links = saved(edges.where("a != b").select("a", "b"), "links")
     before = None
     while True:
-        both = links.union(links.select("b", "a"))
         low = F.least("low", "a")
-        larger = hang(both).where("b > a").select(F.col("b").alias("a"), low.alias("b")).distinct()
-        smaller = hang(larger)
-        links = smaller.select("a", F.col("low").alias("b")).union(smaller.where("b > low").select("b", "low")).distinct()
+        larger = saved(hang(pairs_of(links, ("a", "b"), ("b", "a"))).where("b > a").select(F.col("b").alias("a"), low.alias("b")).distinct(), "links")
+        links = pairs_of(hang(larger), ("a", "low"), ("b", "low")).where("a > b").distinct()
         links = saved(links, "links")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
