@@ -7,8 +7,7 @@ the first one stays.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -37,32 +36,30 @@ def line_key(line: str) -> int:
 
 
 def line_bands(lines: list[str]) -> np.ndarray:
-    """Bucket hashes of each line's character runs. A line shorter than a run is one run.
+    """Bucket hashes of each line's character runs.
 
     The minimum of the hashes after flipping the bits of a mask belongs to the run whose hash
     is nearest to the mask, which is a fair draw from the set for every mask.
     """
-    gap = "\0" * (SHINGLE_CHARACTERS - 1)
-    hashes = character_shingles(gap.join([*lines, gap]), SHINGLE_CHARACTERS)
-    lengths = np.array([len(line) for line in lines])
-    starts = np.cumsum(lengths + len(gap)) - lengths - len(gap)
-    ranges = np.stack([starts, starts + np.maximum(lengths - len(gap), 1)], axis=1).ravel()
+    hashes, starts, counts = character_shingles(lines, SHINGLE_CHARACTERS)
+    ranges = np.stack([starts, starts + counts], axis=1).ravel()
     minima = np.empty((len(_MASKS), len(lines)), np.uint64)
     for i, mask in enumerate(_MASKS):
         minima[i] = np.minimum.reduceat(hashes ^ mask, ranges)[::2]
     return band_hashes(minima, MINIMA_EACH)
 
 
-@lru_cache(maxsize=256)
-def character_runs(line: str) -> frozenset[str]:
-    return frozenset([line[i : i + SHINGLE_CHARACTERS] for i in range(max(1, len(line) - SHINGLE_CHARACTERS + 1))])
-
-
-def jaccard(a: str, b: str) -> float:
-    """Similarity of two comparable lines' sets of character runs."""
-    a_runs, b_runs = character_runs(a), character_runs(b)
-    shared = len(a_runs & b_runs)
-    return shared / (len(a_runs) + len(b_runs) - shared)
+def jaccard(a: Sequence[str], b: Sequence[str]) -> np.ndarray:
+    """Similarity of the sets of character runs of comparable lines, ``a[i]`` with ``b[i]``."""
+    hashes, starts, counts = character_shingles([*a, *b], SHINGLE_CHARACTERS)
+    line = np.repeat(np.arange(len(starts)), counts)
+    place = np.arange(len(line)) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+    # Sorted by pair, run and side, a run in both lines of a pair is two neighbours.
+    pair, side = (line % len(a)).astype(np.uint64), (line >= len(a)).astype(np.uint64)
+    runs = np.unique(pair << np.uint64(33) | hashes[place].astype(np.uint64) << np.uint64(1) | side)
+    in_both = runs[1:][runs[1:] >> np.uint64(1) == runs[:-1] >> np.uint64(1)]
+    distinct, shared = (np.bincount((r >> np.uint64(33)).astype(np.int64), minlength=len(a)) for r in (runs, in_both))
+    return shared / (distinct - shared)
 
 
 def _signed_lines(docs: DataFrame) -> DataFrame:
@@ -72,7 +69,7 @@ def _signed_lines(docs: DataFrame) -> DataFrame:
         seen: set[int] = set()
         for batch in batches:
             ids, texts = batch["doc_id"].to_pylist(), batch["text"].to_pylist()
-            for start, end in in_chunks([t or "" for t in texts]):
+            for start, end in in_chunks([t or "" for t in texts], 200_000):
                 owners, numbers, keys, fresh = [], [], [], []
                 ends = [0]  # of each row's bands, counted in lines that have them
                 for doc_id, text in zip(ids[start:end], texts[start:end]):
@@ -121,8 +118,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
         def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                alike = [jaccard(a, b) >= similarity for a, b in zip(batch["text_a"], batch["text_b"])]
-                yield batch.loc[alike, ["a", "b"]]
+                a, b = batch["text_a"].tolist(), batch["text_b"].tolist()
+                for start, end in in_chunks(a, 100_000):
+                    alike = jaccard(a[start:end], b[start:end]) >= similarity
+                    yield batch.iloc[start:end].loc[alike, ["a", "b"]]
 
         texts = docs.join(broadcast_if_small(holders, 200_000), "doc_id").select("text", "wanted").mapInPandas(cut, "key long, text string")
         texts = saved(texts, "line-texts").dropDuplicates(["key"])
@@ -155,7 +154,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     with a NULL doc_id stay as they are. All columns are kept; ``removed_lines`` is added or
     replaced.
 
-    Equal lines are told apart by 64-bit hashes.
+    Equal lines are told apart by 64-bit hashes, character runs by 32-bit hashes.
     """
     repeated = saved(repeated_lines(docs.where("doc_id is not null"), similarity), "repeated-lines")
     found = repeated.select(F.col("doc_id").alias("_id"), F.col("repeated").alias("_repeated"))

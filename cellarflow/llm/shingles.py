@@ -77,16 +77,25 @@ def word_shingles(texts: Sequence[str], words_each: int) -> tuple[np.ndarray, np
     return mix(hashes[whole]), np.cumsum(np.where(count, np.maximum(count - words_each + 1, 1), 0))
 
 
-def character_shingles(text: str, width: int) -> np.ndarray:
-    """A 32-bit hash for the ``width`` characters from every place of ``text`` on, its end padded."""
-    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    codes = np.concatenate([codes, np.zeros(width - 1, np.uint32)]).astype(np.uint64)
-    size = len(text)
-    hashes = codes[:size].copy()
-    for k in range(1, width):
-        hashes *= _BASE
-        hashes += codes[k : k + size]
-    return (mix(hashes) >> np.uint64(32)).astype(np.uint32)
+def character_shingles(lines: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """32-bit hashes of all runs of ``width`` characters, with each line's first place and number of runs.
+
+    A line shorter than a run is one run. Between the runs of two lines lie hashes of neither.
+    """
+    gap = "\0" * width
+    hashes = np.frombuffer(gap.join([*lines, gap]).encode("utf-32-le", "replace"), np.uint32)
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes = hashes[:-step] * np.uint32(pow(0x9E3779B1, covered, 2**32)) + hashes[step:]
+        covered += step
+    for shift, factor in ((16, 0x7FEB352D), (15, 0x846CA68B)):
+        hashes ^= hashes >> np.uint32(shift)
+        hashes *= np.uint32(factor)
+    hashes ^= hashes >> np.uint32(16)
+    lengths = np.array([len(line) for line in lines], np.int64)
+    starts = np.cumsum(lengths + len(gap)) - lengths - len(gap)
+    return hashes, starts, np.maximum(lengths - width + 1, 1)
 
 
 def band_hashes(minima: np.ndarray, rows_each: int) -> np.ndarray:
