@@ -43,16 +43,15 @@ def components(edges: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in names])).alias("e")
     ).select("e.*")
     links = saved(edges.where("a != b").select("a", "b"), "links")
-    before = None
     while True:
         low = F.least("low", "a")
         larger = saved(hang(pairs_of(links, ("a", "b"), ("b", "a"))).where("b > a").select(F.col("b").alias("a"), low.alias("b")).distinct(), "links")
-        links = pairs_of(hang(larger), ("a", "low"), ("b", "low")).where("a > b").distinct()
-        links = saved(links, "links")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        links = saved(pairs_of(hang(larger), ("a", "low"), ("b", "low")).where("a > b").distinct(), "links")
+        # In a star, every id but the lowest hangs on one id, and nothing hangs on it.
+        ends = links.select(F.explode(F.array(*[F.struct(F.col(x).alias("id"), F.lit(n).alias("below")) for x, n in (("a", 1), ("b", 0))])).alias("e"))
+        uses = ends.select("e.*").groupBy("id").agg(F.sum("below").alias("times"), F.min("below").alias("least"))
+        if uses.where("times > 1 or times = 1 and least = 0").isEmpty():
             break
-        before = state
     roots = links.select(F.col("b").alias("id")).distinct().select("id", F.col("id").alias("component"))
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
 
@@ -86,4 +85,12 @@ def linked_groups(items: DataFrame, verify: Verify) -> DataFrame:
         .select("a", "b")
     )
     more = saved(verify(apart), "links")
-    return components(links.union(more)) if not more.isEmpty() else found
+    if more.isEmpty():
+        return found
+    # Only the groups that a new link touches are joined; the others stay.
+    group_of = lambda end: known.select(F.col("id").alias(end), F.col("component").alias("_" + end))
+    joined = components(more.join(group_of("a"), "a").join(group_of("b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b")))
+    joined = saved(joined.select(F.col("id").alias("component"), F.col("component").alias("_new")), "joined-groups")
+    single = joined.select(F.col("component").alias("id"), "component").join(found.select("id"), "id", "left_anti")
+    merged = found.union(single).join(broadcast_if_small(joined), "component", "left")
+    return merged.select("id", F.coalesce("_new", "component").alias("component"))

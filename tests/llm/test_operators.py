@@ -137,6 +137,23 @@ def test_repeated_lines_go(spark):
     assert found == {1: f"{line}\nfirst", 2: "own\n", 3: "", 4: None, None: line, 5: ""}
 
 
+def test_line_similarity_equals_that_of_plain_sets():
+    rng = random.Random(3)
+    lines = ["", "a", "é" * 30, "abcdefgh", *(_text(i, rng.randint(1, 30)) for i in range(40))]
+    pairs = [(a, b) for line in lines for a, b in [(line, line), (line, line[: len(line) // 2] + "x" + line[len(line) // 2 :]), (line, rng.choice(lines))]]
+    runs = lambda line: {line[i : i + 8] for i in range(max(1, len(line) - 7))}
+    expected = [len(runs(a) & runs(b)) / len(runs(a) | runs(b)) for a, b in pairs]
+    assert line_dedup.jaccard(*zip(*pairs)).tolist() == expected
+
+
+def test_links_between_followers_join_their_groups(spark):
+    # All share their buckets, where 1 is compared with the others first; 5 and 6 are only like 2.
+    items = spark.createDataFrame([(i, list(range(6))) for i in (1, 2, 5, 6)] + [(9, list(range(10, 16)))], "id long, bands array<long>")
+    alike = lambda pairs: pairs.where("(a = 1 and b = 2) or a = 2 or b = 2")
+    found = {r.id: r.component for r in linking.linked_groups(items, alike).collect()}
+    assert found == {1: 1, 2: 1, 5: 1, 6: 1}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     found = {r.id: r.component for r in linking.components(edges).collect()}
