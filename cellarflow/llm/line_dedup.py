@@ -56,7 +56,8 @@ def jaccard(a: Sequence[str], b: Sequence[str]) -> np.ndarray:
     place = np.arange(len(line)) + np.repeat(starts - np.cumsum(counts) + counts, counts)
     # Sorted by pair, run and side, a run in both lines of a pair is two neighbours.
     pair, side = (line % len(a)).astype(np.uint64), (line >= len(a)).astype(np.uint64)
-    runs = np.unique(pair << np.uint64(33) | hashes[place].astype(np.uint64) << np.uint64(1) | side)
+    runs = np.sort(pair << np.uint64(33) | hashes[place].astype(np.uint64) << np.uint64(1) | side)
+    runs = runs[np.diff(runs, prepend=~runs[:1]) != 0]
     in_both = runs[1:][runs[1:] >> np.uint64(1) == runs[:-1] >> np.uint64(1)]
     distinct, shared = (np.bincount((r >> np.uint64(33)).astype(np.int64), minlength=len(a)) for r in (runs, in_both))
     return shared / (distinct - shared)
