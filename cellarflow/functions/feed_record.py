@@ -3,8 +3,8 @@
 A record is valid when it is a JSON object whose ``invoice_and_item_number`` is
 non-empty text and whose ``date`` is ``YYYY-MM-DD`` text of a real date; county,
 store name and category name are text or null; the four measures are numbers or
-numeric text, and bottles sold is whole. Absent fields are NULL and extra fields
-are ignored. Invalid records get the first reason that applies, in the order of
+numeric text (plain decimal, finite), and bottles sold is whole. Absent fields are
+NULL and extra fields are ignored; of a repeated field the last one counts. Invalid records get the first reason that applies, in the order of
 :data:`REASONS`.
 """
 
@@ -34,6 +34,9 @@ SALE_FIELDS = (
 )
 
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+_DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+# White space of any script, and the four ASCII separator characters.
+_BLANK = r"^(?U)[\s\x1c-\x1f]*$"
 _DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 _ALL_FIELDS = ("invoice_and_item_number", "date", *TEXT_FIELDS, *MEASURE_FIELDS, *WHOLE_FIELDS)
 
@@ -54,9 +57,10 @@ def _text(name: str) -> Column:
 def _number(name: str) -> Column:
     """Number or numeric text as a double; NULL when absent, JSON null or not numeric."""
     kind = _k(name)
-    return F.when(kind.rlike(_NUMERIC_TYPE), F.try_variant_get(_v(name), "$", "double")).when(
-        kind == "STRING", _text(name).try_cast("double")
+    value = F.when(kind.rlike(_NUMERIC_TYPE), F.try_variant_get(_v(name), "$", "double")).when(
+        (kind == "STRING") & _text(name).rlike(_DECIMAL_TEXT), _text(name).try_cast("double")
     )
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def _n(name: str) -> Column:
@@ -72,10 +76,17 @@ def with_parsed_record(feed: DataFrame, record_col: str = "record") -> DataFrame
     """Add a ``parsed`` struct: ``reason`` (NULL when valid) and the nine typed sale fields.
 
     The record is parsed once into a VARIANT, each field is extracted once, and
-    the checks and typed values are plain column expressions over those.
+    the checks and typed values are plain column expressions over those. The session
+    is set to accept repeated fields in JSON objects.
     """
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     record = F.col(record_col)
-    staged = feed.withColumn("__v", F.try_parse_json(record))
+    # The parser ignores text after a value, so the record is read as the first of two array
+    # items; the second, its length, is found there only if the record is one whole value.
+    length = F.length(record)
+    staged = feed.withColumn("__pair", F.try_parse_json(F.concat(F.lit("["), record, F.lit(","), length.cast("string"), F.lit("]"))))
+    whole = F.try_variant_get("__pair", "$[1]", "int") == length
+    staged = staged.withColumn("__v", F.when(whole, F.variant_get("__pair", "$[0]", "variant")))
     staged = staged.withColumns({f"__v_{f}": F.variant_get(F.col("__v"), f"$.{f}", "variant") for f in _ALL_FIELDS})
     staged = staged.withColumns(
         {"__k": F.schema_of_variant(F.col("__v")), **{f"__k_{f}": F.schema_of_variant(_v(f)) for f in _ALL_FIELDS}}
@@ -99,7 +110,7 @@ def with_parsed_record(feed: DataFrame, record_col: str = "record") -> DataFrame
         values_ok = values_ok & (_absent(f) | (_n(f).isNotNull() & (_n(f) == F.floor(_n(f)))))
     key_kind = _k("invoice_and_item_number")
     reason = (
-        F.when(F.coalesce(record, F.lit("")).rlike(r"^\s*$"), F.lit("empty"))
+        F.when(F.coalesce(record, F.lit("")).rlike(_BLANK), F.lit("empty"))
         .when(F.col("__v").isNull() | ~F.col("__k").startswith("OBJECT"), F.lit("not_json"))
         .when(key_kind.isNull() | (key_kind != "STRING") | (F.length("__key") == 0), F.lit("missing_key"))
         .when(F.col("__date").isNull(), F.lit("bad_date"))

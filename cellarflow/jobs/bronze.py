@@ -11,6 +11,7 @@ from cellarflow.sources.census_json import (
     latest_fetch_per_url,
     unreadable_responses,
 )
+from cellarflow.sources.http_json import read_responses
 from cellarflow.sources.warehouse import Published, Warehouse
 
 
@@ -28,3 +29,16 @@ def bronze_census_extract(warehouse: Warehouse, payloads: DataFrame, names: Tabl
     """Land the counted census responses, replacing the previous snapshot; fails before writing on a bad response."""
     require(warehouse=warehouse.root, census_bronze=names.census_bronze)
     return warehouse.publish(names.census_bronze, bronze_snapshot(payloads))
+
+
+def fetch_and_land_census(
+    warehouse: Warehouse, urls: list[str], timeout: float = 60.0, names: TableNames = TableNames()
+) -> Published:
+    """Fetch the portal's pages on executors and land them; a bad page fails before the snapshot is replaced.
+
+    The responses are kept as a table first, so every page is requested once.
+    """
+    require(warehouse=warehouse.root, census_bronze=names.census_bronze)
+    responses = f"{names.census_bronze}_responses"
+    warehouse.publish(responses, read_responses(warehouse.spark, urls, timeout))
+    return bronze_census_extract(warehouse, warehouse.read(responses), names)

@@ -8,9 +8,9 @@ from cellarflow import runners
 from cellarflow.jobs import daily
 from cellarflow.jobs import feed as feed_job
 from cellarflow.jobs import gold as gold_job
-from cellarflow.jobs import silver
+from cellarflow.jobs import silver, withdrawn, yearly
 from cellarflow.operators import cleaning, quality
-from cellarflow.plans import census_reports, gold, reconciliation, silver_reports, source_reports
+from cellarflow.plans import baskets, census_reports, gold, month_revisions, reconciliation, silver_reports, source_reports
 from cellarflow.sources import census_json, feed
 
 REFERENCE_SQL = {
@@ -76,6 +76,10 @@ REFERENCE_SQL = {
     "feed_late_arrivals": feed.FEED_LATE_ARRIVALS_SQL,
     "sales_feed_upsert": feed_job.SALES_FEED_UPSERT_SQL,
     "incremental_gold_refresh": feed_job.INCREMENTAL_GOLD_REFRESH_SQL,
+    "sales_month_revisions": month_revisions.SALES_MONTH_REVISIONS_SQL,
+    "silver_sales_partitioned_by_year": yearly.CORRECTED_SILVER_SALES_SQL,
+    "withdrawn_sales_removal": withdrawn.WITHDRAWN_SALES_REMOVAL_SQL,
+    "items_ordered_together": baskets.ITEMS_ORDERED_TOGETHER_SQL,
     "census_payload_records": census_json.CENSUS_PAYLOAD_RECORDS_SQL,
     "bronze_census_extract": census_json.BRONZE_CENSUS_EXTRACT_SQL,
     "census_revisions": census_reports.census_revisions_sql(census_json.BRONZE_CENSUS_EXTRACT_SQL),

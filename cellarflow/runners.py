@@ -15,16 +15,17 @@ import datetime as dt
 import uuid
 
 from cellarflow.config import run_folder
-from cellarflow.jobs import bronze, daily, dimensions, gated, gold as gold_job, silver
+from cellarflow.jobs import bronze, daily, dimensions, gated, gold as gold_job, silver, withdrawn, yearly
 from cellarflow.jobs import feed as feed_job
 from cellarflow.jobs.settings import TableNames
 from cellarflow.operators import cleaning, merge, quality
-from cellarflow.plans import census_reports, entities, gold, models, reconciliation, silver_reports, source_reports
+from cellarflow.plans import baskets, census_reports, entities, gold, models, month_revisions, reconciliation, silver_reports, source_reports
 from cellarflow.sources import feed
 from cellarflow.sources.tables import (
     CENSUS_PAYLOADS,
     CENSUS_RAW,
     INPUT_TABLES,
+    SALES_CORRECTIONS,
     SALES_FEED,
     SALES_SILVER,
     SALES_SOURCE,
@@ -467,6 +468,31 @@ def incremental_gold_refresh(spark, data_dir):
     return wh.read(NAMES.store_and_product_analysis)
 
 
+def sales_month_revisions(spark, data_dir):
+    """How each sale month's fed total changed in the months after it."""
+    return month_revisions.sales_month_revisions(feed.valid_lines(_feed(spark, data_dir)))
+
+
+def silver_sales_partitioned_by_year(spark, data_dir):
+    """Silver sales stored by year, after corrections that move lines between years."""
+    table = yearly.YearlyTable(_warehouse(spark, "silver_sales_by_year"), NAMES.sales_silver)
+    table.write(_silver(spark, data_dir))
+    yearly.merge_by_year(table, yearly.latest_corrections(read_table(spark, data_dir, SALES_CORRECTIONS)))
+    return table.read()
+
+
+def withdrawn_sales_removal(spark, data_dir):
+    """Silver sales without the lines that the source has withdrawn, which are archived."""
+    wh = _warehouse_with_silver_sales(spark, data_dir, "withdrawn_sales_removal")
+    withdrawn.remove_withdrawn(wh, _source(spark, data_dir))
+    return wh.read(NAMES.sales_silver)
+
+
+def items_ordered_together(spark, data_dir):
+    """Pairs of products that share invoices, with their lift."""
+    return baskets.items_ordered_together(_source(spark, data_dir))
+
+
 # --- learned reports ----------------------------------------------------------------
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 SALES_SOURCE = "liquor_sales"
 SALES_SILVER = "liquor_sales_data"
 SALES_FEED = "sales_feed"
+SALES_CORRECTIONS = "sales_corrections"
 CENSUS_RAW = "census_raw"
 CENSUS_PAYLOADS = "census_payloads"
 

@@ -29,6 +29,12 @@ MADE_UP = [
     '{"invoice_and_item_number": "INV-10", "date": "2026-07-01", "county": null, "bottles_sold": 4.0}',
     '{"invoice_and_item_number": "INV-11", "date": "2026-07',
     '[{"invoice_and_item_number": "INV-12"}]',
+    '{"invoice_and_item_number": "INV-13", "date": "2026-07-01"} trailing junk',
+    '{"invoice_and_item_number": "INV-14", "date": "2026-07-01"}{"a": 1}',
+    '{"invoice_and_item_number": "INV-15", "date": "2026-07-01"}, {"a": 1}',
+    '{"invoice_and_item_number": "INV-16", "date": "2026-07-01", "extra": 1, "extra": 2}',
+    *['{"invoice_and_item_number": "INV-17", "date": "2026-07-01", "sale_dollars": "%s"}' % n for n in ("NaN", "Infinity", "12d", "0x1p3", "1e999", "-1.5e2", "7.")],
+    "\u00a0\u00a0",
     "",
     "   ",
     "null",

@@ -7,7 +7,7 @@ import pytest
 
 from cellarflow import runners
 from cellarflow.oracles import REFERENCE_SQL
-from cellarflow.sources.tables import INPUT_TABLES, table_path
+from cellarflow.sources.tables import INPUT_TABLES, SALES_CORRECTIONS, table_path
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -20,7 +20,7 @@ def sf_dir(data_root):
 def duck(sf_dir):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
+    for name in (*INPUT_TABLES, SALES_CORRECTIONS):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(sf_dir, name)}')")
     return con
 
