@@ -53,10 +53,10 @@ SALES_MONTH_REVISIONS_SQL = f"""
 WITH l AS (SELECT *, year(date) * 12 + month(date) - 1 AS sold,
                   year(received_at AT TIME ZONE 'UTC') * 12 + month(received_at AT TIME ZONE 'UTC') - 1 AS known
            FROM ({SALES_FEED_LANDING_SQL})),
-     m AS (SELECT unnest(range((SELECT min(least(sold, known)) FROM l), (SELECT max(known) + 1 FROM l))) AS at),
-     v AS (SELECT at, arg_max(struct_pack(sold := sold, dollars := sale_dollars), feed_id) AS v
-           FROM l JOIN m ON known <= at GROUP BY at, invoice_and_item_number)
+     m AS (SELECT unnest(range((SELECT min(least(sold, known)) FROM l), (SELECT max(known) + 1 FROM l))) AS seen),
+     v AS (SELECT seen, arg_max(struct_pack(sold := sold, dollars := sale_dollars), feed_id) AS v
+           FROM l JOIN m ON known <= seen GROUP BY seen, invoice_and_item_number)
 SELECT CAST(v.sold // 12 AS INTEGER) AS year, CAST(v.sold % 12 + 1 AS INTEGER) AS month,
-       CAST(at - v.sold AS INTEGER) AS months_after, count(*) AS lines, sum(v.dollars) AS total_sales_dollars
-FROM v WHERE at >= v.sold GROUP BY 1, 2, 3
+       CAST(seen - v.sold AS INTEGER) AS months_after, count(*) AS lines, sum(v.dollars) AS total_sales_dollars
+FROM v WHERE seen >= v.sold GROUP BY 1, 2, 3
 """
