@@ -16,15 +16,19 @@ def sf_dir(data_root):
     return os.path.join(data_root, "sf0.01")
 
 
-@pytest.fixture(scope="module")
-def duck(sf_dir):
+def _views(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in (*INPUT_TABLES, SALES_CORRECTIONS):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(sf_dir, name)}')")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(folder, name)}')")
     return con
 
 
+@pytest.fixture(scope="module")
+def duck(sf_dir):
+    return _views(sf_dir)
+
+
 def _duck_rows(con, sql):
     rows = con.execute(sql).fetchall()
     out = []
@@ -39,3 +43,11 @@ def test_matches_reference_sql(spark, sf_dir, duck, name):
     expected = _duck_rows(duck, REFERENCE_SQL[name])
     actual = rows_of(df)
     assert_same_rows(actual, expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["items_ordered_together", "sales_month_revisions", "silver_sales_partitioned_by_year", "withdrawn_sales_removal"]
+)
+def test_matches_reference_sql_with_nulls_and_repeats(spark, data_root, name):
+    folder = os.path.join(data_root, "odd")
+    assert_same_rows(rows_of(getattr(runners, name)(spark, folder)), _duck_rows(_views(folder), REFERENCE_SQL[name]))
