@@ -1,15 +1,17 @@
 """Groups of similar items: candidates from shared buckets, verified pairs, union-find.
 
-No group is ever gathered or expanded into pairs. In every bucket each item is compared with
-one leader, the lowest id, so the work is linear in the size of a group, and a large group is
-split over tasks by the engine's skew handling. Items whose leader turned out too different
-are tried again with other leaders in finer buckets, made of two bands at a time.
+In every bucket each item is first compared with one leader, the lowest id, so a group of
+alike items takes work linear in its size, and a large group is split over tasks by the
+engine's skew handling. Buckets that still hold several groups then get new leaders, more in
+every round, until each two items that share a bucket are in one group or were compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +20,16 @@ from cellarflow.llm.storage import broadcast_if_small, saved
 Verify = Callable[[DataFrame], DataFrame]
 
 
-def _with_leaders(members: DataFrame, vary: bool = False) -> DataFrame:
-    """(bucket, id, leader) of all buckets with at least two different ids.
+# Up to so many links are followed on the driver, which saves the many small jobs of a distributed union-find.
+FEW_LINKS = 500_000
+# In the first round of new leaders, buckets with up to so many open pairs an item are finished.
+PAIRS_EACH = 8
 
-    The leader is the lowest id or, with ``vary``, the lowest after flipping the bits of the
-    bucket's hash, so that an id leads some of its buckets.
-    """
-    rank = F.col("id").bitwiseXOR(F.col("bucket")) if vary else F.col("id")
-    ends = members.groupBy("bucket").agg(F.min(rank).alias("leader"), F.max(rank).alias("_last")).where("leader < _last").drop("_last")
-    leaders = saved(ends.withColumn("leader", F.col("leader").bitwiseXOR(F.col("bucket"))) if vary else ends, "leaders")
-    return members.join(broadcast_if_small(leaders), "bucket")
+
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """(bucket, id, leader) of all buckets with at least two different ids."""
+    ends = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("_last")).where("leader < _last").drop("_last")
+    return members.join(broadcast_if_small(saved(ends, "leaders")), "bucket")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -56,41 +58,78 @@ def components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
 
 
+def _components(edges: DataFrame) -> DataFrame:
+    """``components`` of a saved table, on the driver if it is small."""
+    if edges.count() > FEW_LINKS:
+        return components(edges)
+    found = edges.select("a", "b").toArrow()
+    ids, ends = np.unique(np.concatenate([found["a"].to_numpy(), found["b"].to_numpy()]), return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    low = np.arange(len(ids))
+    while (low[a] != low[b]).any():
+        lower = np.minimum(low[a], low[b])
+        np.minimum.at(low, low[a], lower)
+        np.minimum.at(low, low[b], lower)
+        while (low[low] != low).any():
+            low = low[low]
+    table = pa.table({"id": pa.array(ids, pa.int64()), "component": pa.array(ids[low], pa.int64())})
+    return edges.sparkSession.createDataFrame(table, "id long, component long")
+
+
+def _new_leaders(members: DataFrame, pairs_each: int, number: int) -> DataFrame:
+    """(bucket, leader, _component): the items of each bucket that all others are compared with next.
+
+    They are all items if that makes at most ``pairs_each`` pairs an item. Else they are a sample
+    and the item with the most neighbours over all buckets: the original of many variants shares
+    more buckets with them than they do with each other.
+    """
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
+    sizes = sizes.agg(F.sum("n").alias("n"), F.sum(F.col("n").cast("double") * F.col("n")).alias("_same"))
+    share = pairs_each * F.col("n") / ((F.col("n").cast("double") * F.col("n") - F.col("_same")) / 2)
+    sizes = saved(sizes.select("bucket", "n", F.when(share >= 1, 1.0).otherwise(share / PAIRS_EACH).alias("share")), "bucket-sizes")
+    sized = members.join(broadcast_if_small(sizes), "bucket")
+    reach = sized.join(sized.groupBy("id").agg(F.sum("n").alias("reach")), "id")
+    central = reach.groupBy("bucket").agg(F.max(F.struct("reach", "id", "component")).alias("top"))
+    drawn = F.pmod(F.xxhash64("id", F.lit(number)), F.lit(1 << 20)) < F.col("share") * (1 << 20)
+    leaders = sized.where(drawn).select("bucket", "id", "component").union(central.select("bucket", "top.id", "top.component"))
+    return saved(leaders.distinct().toDF("bucket", "leader", "_component"), "new-leaders")
+
+
+def _joined(found: DataFrame, known: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups ``found`` after more links between items whose groups are ``known``."""
+    # Only the groups that a new link touches are joined; the others stay.
+    group_of = lambda end: known.select(F.col("id").alias(end), F.col("component").alias("_" + end))
+    between = links.join(group_of("a"), "a").join(group_of("b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
+    joined = _components(saved(between.distinct(), "group-links"))
+    joined = saved(joined.select(F.col("id").alias("component"), F.col("component").alias("_new")), "joined-groups")
+    single = joined.select(F.col("component").alias("id"), "component").join(found.select("id"), "id", "left_anti")
+    merged = found.union(single).join(broadcast_if_small(joined), "component", "left")
+    return saved(merged.select("id", F.coalesce("_new", "component").alias("component")), "groups")
+
+
 def linked_groups(items: DataFrame, verify: Verify) -> DataFrame:
     """(id, component) of all ids that have a verified link.
 
     ``items`` has a long ``id`` and ``bands``, an array with a bucket hash for each band; an id
     may repeat with the same bands. ``verify`` takes pairs (a, b), a < b, and returns those that
-    are similar.
+    are similar. Any two ids that share a bucket are in one group if they are similar.
     """
     near = saved(_with_leaders(items.select("id", F.explode("bands").alias("bucket"))), "buckets")
     pairs = lambda rows: rows.where("leader != id").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct()
-    links = saved(verify(pairs(near)), "links")
-    found = saved(components(links), "groups")
-
-    # Buckets that still hold several groups may hide a link between two non-leaders.
-    grouped = near.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count_distinct("id").alias("n"))
-    again = grouped.join(mixed.where("low < high and n > 2").select("bucket"), "bucket", "left_semi").select("id", "component").distinct()
-    two_bands = F.explode(
-        F.flatten(F.transform("bands", lambda x, i: F.transform(F.slice("bands", i + 2, F.size("bands")), lambda y: F.xxhash64(x, y))))
-    )
-    finer = _with_leaders(items.join(again, "id", "left_semi").select("id", two_bands.alias("bucket")).distinct(), vary=True)
-    known = saved(again, "regroup")
-    apart = (
-        pairs(finer)
-        .join(known.select(F.col("id").alias("a"), F.col("component").alias("_a")), "a")
-        .join(known.select(F.col("id").alias("b"), F.col("component").alias("_b")), "b")
-        .where("_a != _b")
-        .select("a", "b")
-    )
-    more = saved(verify(apart), "links")
-    if more.isEmpty():
-        return found
-    # Only the groups that a new link touches are joined; the others stay.
-    group_of = lambda end: known.select(F.col("id").alias(end), F.col("component").alias("_" + end))
-    joined = components(more.join(group_of("a"), "a").join(group_of("b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b")))
-    joined = saved(joined.select(F.col("id").alias("component"), F.col("component").alias("_new")), "joined-groups")
-    single = joined.select(F.col("component").alias("id"), "component").join(found.select("id"), "id", "left_anti")
-    merged = found.union(single).join(broadcast_if_small(joined), "component", "left")
-    return merged.select("id", F.coalesce("_new", "component").alias("component"))
+    found = saved(_components(saved(verify(pairs(near)), "links")), "groups")
+
+    # Leaders have met all others of their bucket and leave it.
+    members, pairs_each, number = near.where("leader != id").select("bucket", "id"), PAIRS_EACH, 0
+    while True:
+        grouped = members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+        several = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        several = saved(several.select("bucket"), "open-buckets")
+        if several.isEmpty():
+            return found
+        grouped = saved(grouped.join(broadcast_if_small(several), "bucket", "left_semi").distinct(), "open-members")
+        leaders = broadcast_if_small(_new_leaders(grouped, pairs_each, number))
+        links = saved(verify(pairs(grouped.join(leaders, "bucket").where("component != _component"))), "links")
+        if not links.isEmpty():
+            found = _joined(found, grouped.select("id", "component").distinct(), links)
+        members = grouped.join(leaders.withColumnRenamed("leader", "id"), ["bucket", "id"], "left_anti").select("bucket", "id")
+        pairs_each, number = pairs_each * PAIRS_EACH, number + 1

@@ -154,6 +154,33 @@ def test_links_between_followers_join_their_groups(spark):
     assert found == {1: 1, 2: 1, 5: 1, 6: 1}
 
 
+def test_variants_meet_an_original_with_a_high_id(spark):
+    draw = random.Random(4)
+    # Each variant shares about half its buckets with the original, 5000, and is like nothing else.
+    bands = [[b if draw.random() < 0.5 else 1000 * i + b for b in range(12)] for i in range(1, 1001)]
+    items = spark.createDataFrame([*enumerate(bands), (5000, list(range(12)))], "id long, bands array<long>")
+    compared = spark.sparkContext.accumulator(0)
+
+    def alike(pairs):
+        def check(batches):
+            for batch in batches:
+                compared.add(len(batch))
+                yield batch[batch["b"] == 5000]
+
+        return pairs.mapInPandas(check, "a long, b long")
+
+    found = {r.id: r.component for r in linking.linked_groups(items, alike).collect()}
+    shared = {i for i, own in enumerate(bands) if set(own) & set(range(12))}
+    assert found == dict.fromkeys([*shared, 5000], min(shared))
+    assert compared.value < 50_000  # of 500,000 pairs
+
+
+def test_the_only_link_in_a_large_bucket_is_found(spark):
+    items = spark.range(400).selectExpr("id", "array(7L, 1000 + id) as bands")
+    found = linking.linked_groups(items, lambda pairs: pairs.where("a = 151 and b = 277")).collect()
+    assert {(r.id, r.component) for r in found} == {(151, 151), (277, 151)}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     found = {r.id: r.component for r in linking.components(edges).collect()}
