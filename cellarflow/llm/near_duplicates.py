@@ -9,7 +9,7 @@ weighted similarity is then computed from their texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -37,17 +37,19 @@ _WEIGHT_STEP, _LEAST_WEIGHT, _WEIGHTS = 1.2, 0.5, 64
 def common_shingles(docs: DataFrame, share: float = RAREST) -> dict[int, float]:
     """The share of documents that hold a shingle, for all shingles in at least ``share`` of them.
 
-    Lossy counting: a part of the documents only reports shingles in at least a quarter of
-    ``share`` of its own, so a reported share is too low by a quarter of ``share`` at most. At
-    most (shingles per document) / ``share`` shingles come back, however many documents there are.
+    The shares are exact and do not depend on how the documents are partitioned. A first pass
+    finds candidates by lossy counting: a part of the documents only reports shingles in at
+    least a quarter of ``share`` of its own, so a count is too low by a quarter of ``share`` at
+    most. A second pass counts the candidates in all documents. There are at most (shingles per
+    document) / (3/4 ``share``) of them, however many documents there are.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch], among: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
         found, size, n = [], 0, 0
 
         def report() -> pa.RecordBatch:
             hashes, counts = np.unique(np.concatenate(found), return_counts=True)
-            often = counts >= max(2, n * share / 4)
+            often = counts >= (n * share / 4 if among is None else 1)
             return pa.record_batch({"shingle": hashes[often].view(np.int64), "n": counts[often].astype(np.int64)})
 
         for batch in batches:
@@ -55,6 +57,9 @@ def common_shingles(docs: DataFrame, share: float = RAREST) -> dict[int, float]:
             for start, end in in_chunks(texts):
                 hashes, ends = word_shingles(texts[start:end], SHINGLE_WORDS)
                 owner = np.repeat(np.arange(end - start, dtype=np.uint64), np.diff(ends, prepend=0))
+                if among is not None:
+                    wanted = among[np.minimum(np.searchsorted(among, hashes), len(among) - 1)] == hashes
+                    hashes, owner = hashes[wanted], owner[wanted]
                 order = np.lexsort((owner, hashes)) if len(hashes) else np.empty(0, int)
                 hashes, owner = hashes[order], owner[order]
                 new = np.ones(len(hashes), bool)
@@ -68,8 +73,17 @@ def common_shingles(docs: DataFrame, share: float = RAREST) -> dict[int, float]:
             yield report()
 
     total = docs.count()
-    counts = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    return {r.shingle: r.n / total for r in counts.where(F.col("n") >= share * total).collect()}
+
+    def counted(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], least: float) -> pa.Table:
+        counts = docs.select("text").mapInArrow(task, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+        return counts.where(F.col("n") >= least * total).toArrow()
+
+    # A little less than three quarters, so that rounding leaves none out.
+    among = np.sort(counted(count, 0.74 * share)["shingle"].to_numpy().view(np.uint64))
+    if not len(among):
+        return {}
+    exact = counted(lambda batches: count(batches, among), share)
+    return {shingle: n / total for shingle, n in zip(exact["shingle"].to_pylist(), exact["n"].to_pylist())}
 
 
 class Weights:
