@@ -12,7 +12,9 @@ INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 BREAKS = {"br", "hr", "wbr", "img"}
 VOID = BREAKS | set("area base col embed input link meta param source track".split())
 # Their content is never text of the page.
-HIDDEN = set("head title script style noscript template svg math iframe object select option textarea button canvas audio video".split())
+HIDDEN = set("head title script style noscript noframes template svg math iframe object select option textarea button canvas audio video".split())
+# All that can stand in a head; anything else begins the body, also without </head> and <body>.
+IN_HEAD = set("html head title script style noscript noframes template base basefont bgsound link meta".split())
 # A new one ends an open one of the same kind, as in pages without closing tags.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -79,6 +81,8 @@ class _Reader(HTMLParser):
         self.run, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden == ["head"] and tag not in IN_HEAD:
+            self.hidden = []
         if tag in HIDDEN and not (self.hidden and tag == "body"):
             self.hidden.append(tag)
         elif tag == "body":
@@ -117,6 +121,8 @@ class _Reader(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden = []
         if not self.hidden:
             self.run.append(data)
             if self.in_link:

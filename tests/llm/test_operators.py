@@ -187,6 +187,12 @@ def test_components_of_a_long_chain(spark):
     assert found == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
 
 
+@pytest.mark.parametrize("rest", ["<p>Text", "Text", "<svg><text>x</text></svg><div>Text</div>", "</head><p>Text", "<body>Text"])
+def test_a_head_ends_where_the_body_begins(rest):
+    page = read_page(f"<html><head><meta charset=utf-8>\n<title>T</title><style>p {{}}</style>{rest}")
+    assert [text for _, text in page.runs] == ["Text"]
+
+
 def test_main_text_of_unseen_pages(spark):
     right = total = 0
     for html in labelled_pages(60, seed=99):
