@@ -21,7 +21,7 @@ from cellarflow.llm.shingles import band_hashes, character_shingles, in_chunks
 from cellarflow.llm.storage import broadcast_if_small, let, saved
 
 SHINGLE_CHARACTERS = 8
-BANDS, MINIMA_EACH = 10, 4
+BANDS, MINIMA_EACH = 12, 4
 _MASKS = np.random.default_rng(5).integers(0, 2**32, BANDS * MINIMA_EACH, np.uint32)
 
 

@@ -130,6 +130,30 @@ def test_near_duplicates_are_one_group(docs):
     assert [i for i in sorted(found) if not found[i].kept] == [2, 3, 5]
 
 
+def test_shares_of_shingles_do_not_depend_on_partitions(spark):
+    # The same six words are in every tenth text, so in at most one text of each partition.
+    texts = [_text(i, 30) + (" all of these words are shared" if i % 10 == 0 else "") for i in range(100)]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    expected = {}
+    for text in texts:
+        for shingle in set(near_duplicates.word_shingles([text], 5)[0].view(np.int64).tolist()):
+            expected[shingle] = expected.get(shingle, 0) + 1
+    for parts in (1, 20):
+        found = near_duplicates.common_shingles(docs.repartition(parts), 0.05)
+        assert found == {shingle: n / 100 for shingle, n in expected.items() if n >= 5}
+        assert len(found) == 2
+
+
+def test_similar_lines_share_a_bucket():
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    lines = ["".join(rng.choices(letters, k=79)) for _ in range(40_000)]
+    # One other character in the middle changes 8 of 72 runs: a similarity of 64 / 80.
+    changed = [line[:40] + "#" + line[41:] for line in lines]
+    apart = (line_dedup.line_bands(lines) != line_dedup.line_bands(changed)).all(axis=1)
+    assert apart.mean() < 0.0032
+
+
 def test_repeated_lines_go(spark):
     line = _text(7, 40)
     rows = [(1, f"{line}\nfirst"), (2, f"own\n{line.upper()}\n\nfirst "), (3, line.replace(" ", "  ", 1) + " x"), (4, None), (None, line), (5, "")]
