@@ -11,7 +11,7 @@ from cellarflow.sources.census_json import (
     latest_fetch_per_url,
     unreadable_responses,
 )
-from cellarflow.sources.http_json import read_responses
+from cellarflow.sources.http_json import Transport, fetch_pages, http_get
 from cellarflow.sources.warehouse import Published, Warehouse
 
 
@@ -31,14 +31,34 @@ def bronze_census_extract(warehouse: Warehouse, payloads: DataFrame, names: Tabl
     return warehouse.publish(names.census_bronze, bronze_snapshot(payloads))
 
 
+def fetch_census_pages(
+    warehouse: Warehouse,
+    pages: DataFrame,
+    attempts: int = 3,
+    timeout: float = 30.0,
+    pause: float = 1.0,
+    transport: Transport = http_get,
+    names: TableNames = TableNames(),
+) -> DataFrame:
+    """Request every url of ``pages`` and keep all responses, failed ones too, as a table, so each page is asked once."""
+    require(warehouse=warehouse.root, census_bronze=names.census_bronze)
+    responses = f"{names.census_bronze}_responses"
+    warehouse.publish(responses, fetch_pages(pages, attempts, timeout, pause, transport))
+    return warehouse.read(responses)
+
+
 def fetch_and_land_census(
-    warehouse: Warehouse, urls: list[str], timeout: float = 60.0, names: TableNames = TableNames()
+    warehouse: Warehouse,
+    pages: DataFrame,
+    attempts: int = 3,
+    timeout: float = 30.0,
+    pause: float = 1.0,
+    transport: Transport = http_get,
+    names: TableNames = TableNames(),
 ) -> Published:
-    """Fetch the portal's pages on executors and land them; a bad page fails before the snapshot is replaced.
+    """Fetch the portal's pages and land them as the new snapshot.
 
-    The responses are kept as a table first, so every page is requested once.
+    The last request of a page is the one that counts, so failed attempts before it leave no
+    trace. A page without a good response fails the job and the previous snapshot stays.
     """
-    require(warehouse=warehouse.root, census_bronze=names.census_bronze)
-    responses = f"{names.census_bronze}_responses"
-    warehouse.publish(responses, read_responses(warehouse.spark, urls, timeout))
-    return bronze_census_extract(warehouse, warehouse.read(responses), names)
+    return bronze_census_extract(warehouse, fetch_census_pages(warehouse, pages, attempts, timeout, pause, transport, names), names)

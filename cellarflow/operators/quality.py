@@ -25,11 +25,12 @@ class DuplicateRowsError(ValueError):
     """The table holds whole-row duplicates."""
 
 
-def _missing(field: T.StructField) -> Column:
+def _missing_count(field: T.StructField) -> Column:
+    """Rows without a value; counting those with one is cheaper than testing each."""
     c = F.col(f"`{field.name}`")
     if isinstance(field.dataType, FLOAT_TYPES):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
+        c = F.nanvl(c, F.lit(None).cast(field.dataType))
+    return F.count(F.lit(1)) - F.count(c)
 
 
 def _comparable(field: T.StructField) -> Column:
@@ -64,7 +65,7 @@ def _column_counts(df: DataFrame, exprs: dict[str, Column], value_name: str) ->
 
 def dq_null_counts(df: DataFrame) -> DataFrame:
     """One row per column with missing values (NULL, or NaN in floating point): column_name, missing_count."""
-    exprs = {f.name: F.count_if(_missing(f)) for f in df.schema.fields}
+    exprs = {f.name: _missing_count(f) for f in df.schema.fields}
     return _column_counts(df, exprs, "missing_count")
 
 
@@ -74,6 +75,11 @@ def dq_negative_counts(df: DataFrame) -> DataFrame:
     return _column_counts(df, exprs, "negative_count")
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """One row of each set of equal rows, equal as in ``dq_duplicate_rows``."""
+    return df.withColumn("_equal", F.struct(*[_comparable(f) for f in df.schema.fields])).dropDuplicates(["_equal"]).drop("_equal")
+
+
 def dq_duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
     """One row: table_name and the row count minus the number of distinct rows (NULL equals NULL, NaN equals NULL)."""
     comparable = df.select(*[_comparable(f) for f in df.schema.fields])
@@ -106,7 +112,7 @@ def quality_report(df: DataFrame, table_name: str) -> dict:
     fields = df.schema.fields
     numeric = _numeric_fields(df)
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [F.count_if(_missing(f)).alias(f"m{i}") for i, f in enumerate(fields)]
+    aggs += [_missing_count(f).alias(f"m{i}") for i, f in enumerate(fields)]
     aggs += [F.count_if(F.col(f"`{f.name}`") < 0).alias(f"n{i}") for i, f in enumerate(numeric)]
     summary = df.agg(*aggs).collect()[0]
     row_count = int(summary["__rows"])

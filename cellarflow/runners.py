@@ -15,7 +15,7 @@ import datetime as dt
 import uuid
 
 from cellarflow.config import run_folder
-from cellarflow.jobs import bronze, daily, dimensions, gated, gold as gold_job, silver, withdrawn, yearly
+from cellarflow.jobs import bronze, daily, dimensions, gold as gold_job, silver, withdrawn, yearly
 from cellarflow.jobs import feed as feed_job
 from cellarflow.jobs.settings import TableNames
 from cellarflow.operators import cleaning, merge, quality
@@ -157,10 +157,6 @@ def dq_empty_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dq_empty_table(read_table(spark, data_dir, SALES_SOURCE), SALES_SOURCE)
 
 
-def dq_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.dq_validate(read_table(spark, data_dir, SALES_SOURCE), SALES_SOURCE)
-
-
 # --- source sales ------------------------------------------------------------------
 
 
@@ -199,18 +195,6 @@ def sales_merge_key_buckets(spark: SparkSession, data_dir: str, n: int = 4) -> D
     return wh.read(NAMES.sales_silver)
 
 
-def quality_gated_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _warehouse_with_silver_sales(spark, data_dir, "quality_gated_silver_load")
-    report = gated.quality_gated_silver_load(wh, read_table(spark, data_dir, SALES_SOURCE))
-    return quality.report_frame(spark, [report])
-
-
-def quality_gated_gold_create(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = _warehouse(spark, "quality_gated_gold_create")
-    reports = gated.quality_gated_gold_create(wh, read_table(spark, data_dir, SALES_SILVER), _clean_census(spark, data_dir))
-    return quality.report_frame(spark, reports)
-
-
 def daily_medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse_with_silver_sales(spark, data_dir, "daily_medallion_run")
     published = daily.daily_medallion_run(

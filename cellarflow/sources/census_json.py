@@ -8,13 +8,16 @@ set of field names the objects carry.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Fields of a census record, in landing order; any other field lands as text after these.
 CENSUS_FIELDS = ("calendar_year", "geographic_name", "population", "fips", "primary_point", "source_note")
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 class UnreadableResponseError(ValueError):
     """A counted census response has an error status or a body that is not a JSON array of objects."""
 
@@ -22,10 +25,10 @@ class UnreadableResponseError(ValueError):
 def with_readability(payloads: DataFrame) -> DataFrame:
     """Add ``elements`` (the body as an array of objects) and ``readable``."""
     # Wrapped in an array with a second value, a body followed by more text is not one value any more.
-    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(",0]")), "array<string>")
+    wrapped = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(",0]")), "array<string>", _STRICT)
     whole = F.when((F.size(wrapped) == 2) & wrapped[0].startswith("["), wrapped[0])
     # Parsed element by element, so only single objects have to fit a VARIANT value, not the body.
-    elements = F.transform(F.from_json(whole, "array<string>"), F.try_parse_json)
+    elements = F.transform(F.from_json(whole, "array<string>", _STRICT), F.try_parse_json)
     all_objects = F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
     readable = (F.col("http_status") < 400) & elements.isNotNull() & F.coalesce(all_objects, F.lit(False))
     return payloads.withColumn("elements", elements).withColumn("readable", readable)
@@ -64,12 +67,18 @@ def extra_fields(records: DataFrame) -> list[str]:
     return sorted(r["k"] for r in keys if r["k"] not in CENSUS_FIELDS)
 
 
+def _whole_number(text: Column) -> Column:
+    """The number that ``text`` writes, as in 12, 12.0 or 1.2e1; NULL if it is none or not whole."""
+    number = text.try_cast("decimal(38,9)")
+    return F.when(number == F.floor(number), number.try_cast("bigint"))
+
+
 def _typed(records: DataFrame, extra: list[str], keep: tuple[str, ...]) -> DataFrame:
     e = F.col("element")
     cols = [F.col(k) for k in keep]
     cols += [F.try_variant_get(e, "$.calendar_year", "string").alias("calendar_year")]
     cols += [F.try_variant_get(e, "$.geographic_name", "string").alias("geographic_name")]
-    cols += [F.try_variant_get(e, "$.population", "bigint").alias("population")]
+    cols += [_whole_number(F.try_variant_get(e, "$.population", "string")).alias("population")]
     cols += [F.try_variant_get(e, f"$.{name}", "string").alias(name) for name in ("fips", "primary_point", "source_note")]
     cols += [F.try_variant_get(e, f"$['{name}']", "string").alias(name) for name in extra]
     return records.select(*cols)

@@ -12,6 +12,7 @@ from cellarflow.jobs import bronze, feed, gated, withdrawn, yearly
 from cellarflow.operators.quality import DuplicateRowsError
 from cellarflow.plans.gold import store_and_product_analysis
 from cellarflow.sources.census_json import UnreadableResponseError
+from cellarflow.sources.http_json import pages_of
 from tests.helpers import assert_same_rows, rows_of
 
 SILVER = (
@@ -88,9 +89,9 @@ def test_census_pages_are_fetched_and_landed_or_nothing_changes(spark, warehouse
     good, bad = tmp_path / "good.json", tmp_path / "bad.json"
     good.write_text(json.dumps([{"calendar_year": "2023", "geographic_name": "Elm County", "population": "10"}]))
     bad.write_text('[{"calendar_year": "20')
-    assert bronze.fetch_and_land_census(warehouse, [good.as_uri()]).row_count == 1
+    assert bronze.fetch_and_land_census(warehouse, pages_of(spark, [good.as_uri()])).row_count == 1
     with pytest.raises(UnreadableResponseError):
-        bronze.fetch_and_land_census(warehouse, [good.as_uri(), bad.as_uri()])
+        bronze.fetch_and_land_census(warehouse, pages_of(spark, [good.as_uri(), bad.as_uri()]), pause=0)
     assert [r.population for r in warehouse.read("census_bronze").collect()] == [10]
 
 

@@ -10,7 +10,7 @@ import pytest
 
 from cellarflow.jobs import bronze
 from cellarflow.sources.census_json import UnreadableResponseError, census_records, unreadable_responses
-from cellarflow.sources.http_json import read_responses
+from cellarflow.sources.http_json import fetch_pages, pages_of
 
 PAGE_1 = [
     {"calendar_year": "2023-07-01T00:00:00.000", "geographic_name": "Elm County", "population": 10, "fips": "1"},
@@ -25,7 +25,7 @@ def test_url_source_reads_files_in_parallel(spark, tmp_path):
         path = tmp_path / f"page{i}.json"
         path.write_text(json.dumps(page))
         urls.append(path.as_uri())
-    responses = read_responses(spark, urls)
+    responses = fetch_pages(pages_of(spark, urls), parallel=3)
     assert responses.rdd.getNumPartitions() == 3
     rows = responses.collect()
     assert sorted(r["url"] for r in rows) == sorted(urls)
