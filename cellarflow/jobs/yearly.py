@@ -1,67 +1,26 @@
-"""Silver sales stored by year, so a merge rewrites only the years it changes.
-
-Every year is a folder of its own. A small versioned table lists the folders that make up
-the current table; a merge writes new folders for the changed years and then publishes a new
-list, in which all other years keep their folders. Readers see the old or the new list.
-"""
+"""Silver sales stored by year, so a merge rewrites only the years it changes."""
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cellarflow.jobs.silver import UPSERT_SQL_TEMPLATE
 from cellarflow.operators.cleaning import SALES_KEY, to_silver_sales
 from cellarflow.operators.merge import merge_upsert
+from cellarflow.sources.sliced import BY_YEAR, SlicedTable
 from cellarflow.sources.warehouse import Warehouse
 
-# The folder of rows without a year.
-NO_YEAR = 0
-
 
 def _folder_year(year: str):
-    return F.coalesce(F.col(year), F.lit(NO_YEAR)).cast("int")
+    return F.coalesce(F.col(year), F.lit(0)).cast("int")
 
 
-class YearlyTable:
-    """A table with a ``year`` column, stored in a folder for each year."""
+class YearlyTable(SlicedTable):
+    """A table with a ``year`` column, stored in a folder for each year; rows without one are in folder 0."""
 
     def __init__(self, warehouse: Warehouse, name: str):
-        self.warehouse, self.name = warehouse, name
-        self._list = f"{name}_by_year"
-
-    def _entries(self) -> list:
-        return self.warehouse.read(self._list).collect()
-
-    def folders(self) -> dict[int, str]:
-        """The current folder of each year; rows without a year are under ``NO_YEAR``."""
-        return {r.year: r.path for r in self._entries() if r.path}
-
-    def read(self, years: Iterable[int] | None = None) -> DataFrame:
-        """All rows, or those of ``years``, reading no other year's files."""
-        entries = self._entries()
-        schema = T.StructType.fromJson(json.loads(entries[0].schema))
-        wanted = None if years is None else set(years)
-        paths = [r.path for r in entries if r.path and (wanted is None or r.year in wanted)]
-        spark = self.warehouse.spark
-        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-
-    def write(self, rows: DataFrame, keep: dict[int, str] | None = None) -> None:
-        """Make ``rows``, with the folders to ``keep`` of other years, the current table."""
-        path = f"{self.warehouse.root}/{self.name}/years-{uuid.uuid4().hex[:12]}"
-        placed = rows.withColumn("folder_year", _folder_year("year"))
-        # Evens out file sizes: large years are split over tasks, small ones share a task.
-        placed.hint("rebalance", F.col("folder_year")).write.partitionBy("folder_year").parquet(path)
-        written = self.warehouse.spark.read.schema(placed.schema).parquet(path).select("folder_year").distinct().collect()
-        folders = (keep or {}) | {r.folder_year: f"{path}/folder_year={r.folder_year}" for r in written}
-        schema = rows.schema.json()
-        entries = [(year, folder, schema) for year, folder in sorted(folders.items())] or [(None, None, schema)]
-        self.warehouse.publish(self._list, self.warehouse.spark.createDataFrame(entries, "year int, path string, schema string").coalesce(1))
+        super().__init__(warehouse, name, BY_YEAR)
 
 
 def merge_by_year(table: YearlyTable, source: DataFrame, key: str = SALES_KEY) -> set[int]:
@@ -87,8 +46,7 @@ def merge_by_year(table: YearlyTable, source: DataFrame, key: str = SALES_KEY) -
         return years
     changed = changes.select(F.col(key).alias("changed_key")).distinct()
     effective = source.join(changed, F.col(key).eqNullSafe(F.col("changed_key")), "left_semi")
-    keep = {year: path for year, path in table.folders().items() if year not in years}
-    table.write(merge_upsert(table.read(years), effective, key, guard=True), keep)
+    table.replace(years, merge_upsert(table.read(years), effective, key, guard=True))
     return years
 
 

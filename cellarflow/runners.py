@@ -19,7 +19,7 @@ from cellarflow.jobs import bronze, daily, dimensions, gold as gold_job, silver,
 from cellarflow.jobs import feed as feed_job
 from cellarflow.jobs.settings import TableNames
 from cellarflow.operators import cleaning, merge, quality
-from cellarflow.plans import baskets, census_reports, entities, gold, models, month_revisions, reconciliation, silver_reports, source_reports
+from cellarflow.plans import baskets, census_reports, entities, gold, models, month_revisions, neighbours, reconciliation, silver_reports, source_reports
 from cellarflow.sources import feed
 from cellarflow.sources.tables import (
     CENSUS_PAYLOADS,
@@ -477,6 +477,11 @@ def items_ordered_together(spark, data_dir):
     return baskets.items_ordered_together(_source(spark, data_dir))
 
 
+def store_nearby_competition(spark, data_dir):
+    """Neighbouring stores of each store and its share of their sales."""
+    return neighbours.store_nearby_competition(_source(spark, data_dir))
+
+
 # --- learned reports ----------------------------------------------------------------
 
 

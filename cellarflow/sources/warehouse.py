@@ -70,6 +70,11 @@ class Warehouse:
         row = log.orderBy(F.col("version").desc()).limit(1).collect()
         return row[0].asDict() if row else None
 
+    def versions(self, name: str) -> list[dict]:
+        """Every committed version of a table, oldest first."""
+        log = self._log(name)
+        return [] if log is None else [row.asDict() for row in log.orderBy("version").collect()]
+
     def exists(self, name: str) -> bool:
         return self.current(name) is not None
 

@@ -46,7 +46,14 @@ def test_matches_reference_sql(spark, sf_dir, duck, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["items_ordered_together", "sales_month_revisions", "silver_sales_partitioned_by_year", "withdrawn_sales_removal"]
+    "name",
+    [
+        "items_ordered_together",
+        "sales_month_revisions",
+        "silver_sales_partitioned_by_year",
+        "store_nearby_competition",
+        "withdrawn_sales_removal",
+    ],
 )
 def test_matches_reference_sql_with_nulls_and_repeats(spark, data_root, name):
     folder = os.path.join(data_root, "odd")
