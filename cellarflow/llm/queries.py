@@ -6,10 +6,12 @@ Parquet, and returns a row for each document, page or piece.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarflow.llm import fertility, kd_shards, line_dedup, near_duplicates, packing, page_text, sketches, source_mix, toxicity, url_rules
+from cellarflow.llm import fertility, kd_shards, line_dedup, manifest, near_duplicates, packing, page_text, sketches, source_mix, toxicity, url_rules
 from cellarflow.llm.storage import saved
 from cellarflow.sources.tables import read_table
 
@@ -102,3 +104,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document and whether it is the one to keep."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def verified_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The manifest of all documents, checked against a copy in which a fifth of the texts is in lower case."""
+    docs = read_table(spark, data_dir, "documents")
+    columns = [F.col(c) for c in manifest.DOCUMENT_COLUMNS]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    copied = manifest.row_digest([*columns[:-1], F.when(held_out(F.col("doc_id")), lowered).otherwise(F.col("text"))])
+    rows = docs.select("doc_id", "source", manifest.row_digest(columns).alias("leaf"), copied.alias("claimed"))
+    return manifest.dataset_manifest(rows).withColumn("verified", F.col("folded_root") == F.col("root"))
