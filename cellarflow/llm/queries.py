@@ -11,7 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarflow.llm import fertility, kd_shards, line_dedup, manifest, near_duplicates, packing, page_text, sketches, source_mix, toxicity, url_rules
+from cellarflow.llm import clusters, fertility, kd_shards, line_dedup, manifest, near_duplicates, packing, page_text, sketches, source_mix, toxicity, url_rules
 from cellarflow.llm.storage import saved
 from cellarflow.sources.tables import read_table
 
@@ -114,3 +114,8 @@ def verified_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     copied = manifest.row_digest([*columns[:-1], F.when(held_out(F.col("doc_id")), lowered).otherwise(F.col("text"))])
     rows = docs.select("doc_id", "source", manifest.row_digest(columns).alias("leaf"), copied.alias("claimed"))
     return manifest.dataset_manifest(rows).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding of 64 finite components in one of 16 clusters."""
+    return clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
