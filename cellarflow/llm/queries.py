@@ -11,7 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarflow.llm import clusters, fertility, kd_shards, line_dedup, manifest, near_duplicates, packing, page_text, sketches, source_mix, toxicity, url_rules
+from cellarflow.llm import clusters, decontamination, fertility, kd_shards, line_dedup, manifest, near_duplicates, packing, page_text, sketches, source_mix, toxicity, url_rules
 from cellarflow.llm.storage import saved
 from cellarflow.sources.tables import read_table
 
@@ -119,3 +119,17 @@ def verified_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding of 64 finite components in one of 16 clusters."""
     return clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document are in passages of benchmark items, and of which items."""
+    found = decontamination.benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.encode(F.array_join("items", ","), "utf-8"), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )

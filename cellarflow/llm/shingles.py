@@ -33,6 +33,20 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return powers[0], powers[1]
 
 
+def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums of the bytes of ``data`` times powers of the base, and the inverse powers.
+
+    ``(sums[end] - sums[start]) * inverses[start]`` is a hash of the bytes from start to end,
+    wherever they lie.
+    """
+    powers, inverses = _powers(max(1 << 21, 1 << int(len(data)).bit_length()))
+    sums = np.empty(len(data) + 1, np.uint64)
+    sums[0] = 0
+    np.multiply(data + np.uint64(1), powers[: len(data)], out=sums[1:])
+    np.add.accumulate(sums, out=sums)
+    return sums, inverses
+
+
 def in_chunks(texts: Sequence[str], characters: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` of about so many characters, so that arrays stay small; one text is never cut."""
     start = size = 0
@@ -56,11 +70,7 @@ def word_shingles(texts: Sequence[str], words_each: int) -> tuple[np.ndarray, np
     ends_of_text = np.cumsum([len(e) + 1 for e in encoded])
     if not len(data):
         return np.empty(0, np.uint64), np.zeros(len(texts), np.int64)
-    powers, inverses = _powers(max(1 << 21, 1 << int(len(data)).bit_length()))
-    sums = np.empty(len(data) + 1, np.uint64)
-    sums[0] = 0
-    np.multiply(data + np.uint64(1), powers[: len(data)], out=sums[1:])
-    np.add.accumulate(sums, out=sums)
+    sums, inverses = prefix_hashes(data)
     edges = np.flatnonzero(np.diff(_SPACES[data], prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
     words = mix((sums[ends] - sums[starts]) * inverses[starts])
