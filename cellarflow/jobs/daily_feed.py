@@ -51,9 +51,8 @@ def merge_run(warehouse: Warehouse, run: int, as_of: dt.date | None, years: int,
     silver = silver_table(warehouse, names)
     counting = recent_window(landing.landed_lines(warehouse, run), as_of, years)
     latest = counting.groupBy(SALES_KEY).agg(F.max_by(F.struct(*counting.columns), "feed_id").alias("line")).select("line.*")
-    feed_id = latest.select(SALES_KEY, "feed_id")
     # Written first, so that Spark knows its size and sends it to the silver files if it is small.
-    warehouse.publish(_NEW_LINES, to_silver_sales(latest).join(feed_id, SALES_KEY), tag=run)
+    warehouse.publish(_NEW_LINES, to_silver_sales(latest, keep=("feed_id",)), tag=run)
     new_lines = warehouse.read(_NEW_LINES)
     whole = F.struct(*new_lines.columns)
     new = new_lines.select(SALES_KEY, whole.alias("new"))

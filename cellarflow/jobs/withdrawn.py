@@ -9,36 +9,35 @@ from cellarflow.jobs.settings import TableNames, require
 from cellarflow.operators.cleaning import SALES_KEY
 from cellarflow.sources.warehouse import Warehouse
 
-WITHDRAWN = "withdrawn_sales"
+WITHDRAWN, _FOUND = "withdrawn_sales", "withdrawn_sales_found"
 
 
 def remove_withdrawn(warehouse: Warehouse, source_sales: DataFrame, names: TableNames = TableNames()) -> int:
     """Move silver rows whose key no source row has into the archive; returns how many.
 
-    A row without a key matches no source row and is moved too. The archive is written first
-    and tagged with the silver version its last rows came from, so a run after a stop takes
-    the same rows out of silver and archives none of them again.
+    A row without a key matches no source row and is moved too. If there are any, they are archived
+    first, and the archive is tagged with the silver version that still has them. A run that finds
+    silver at that version finishes the removal and archives nothing again.
     """
     require(warehouse=warehouse.root, sales_silver=names.sales_silver)
     version = warehouse.current(names.sales_silver)["version"]
     silver = warehouse.read(names.sales_silver)
     archive = warehouse.current(WITHDRAWN)
     if archive is None or archive["tag"] != version:
-        rows = silver.join(source_sales.select(SALES_KEY), SALES_KEY, "left_anti").withColumn("silver_version", F.lit(version))
-        if archive:
-            rows = warehouse.read(WITHDRAWN).unionByName(rows)
-        warehouse.publish(WITHDRAWN, rows, tag=version)
-    moved = warehouse.read(WITHDRAWN).where(F.col("silver_version") == version)
-    count = moved.count()
-    if count:
-        kept = silver.where(F.col(SALES_KEY).isNotNull()).join(moved.select(SALES_KEY).distinct(), SALES_KEY, "left_anti")
-        warehouse.publish(names.sales_silver, kept.select(silver.columns))
-    return count
+        rows = silver.join(source_sales.select(SALES_KEY), SALES_KEY, "left_anti").select(silver.columns)
+        if not warehouse.publish(_FOUND, rows).row_count:
+            return 0
+        found = warehouse.read(_FOUND)
+        warehouse.publish(WITHDRAWN, warehouse.read(WITHDRAWN).unionByName(found) if archive else found, tag=version)
+    found = warehouse.read(_FOUND)
+    kept = silver.where(F.col(SALES_KEY).isNotNull()).join(found.select(SALES_KEY).distinct(), SALES_KEY, "left_anti")
+    warehouse.publish(names.sales_silver, kept.select(silver.columns))
+    return found.count()
 
 
 def withdrawn_sales(warehouse: Warehouse) -> DataFrame:
-    """All archived rows, with the columns of silver sales."""
-    return warehouse.read(WITHDRAWN).drop("silver_version")
+    """All archived rows."""
+    return warehouse.read(WITHDRAWN)
 
 
 # Reference SQL (DuckDB dialect) for silver sales without withdrawn lines, used by the tests.

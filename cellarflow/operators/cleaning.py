@@ -60,8 +60,8 @@ def recent_window(sales: DataFrame, as_of: dt.date | str | None = None, years: i
     return sales.where(F.col("date") >= year_start_cutoff(as_of, years))
 
 
-def to_silver_sales(sales: DataFrame) -> DataFrame:
-    """Project sale lines onto the silver sales columns: date parts and a labelled missing county."""
+def to_silver_sales(sales: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project sale lines onto the silver sales columns: date parts and a labelled missing county; ``keep`` follow them."""
     return sales.select(
         SALES_KEY,
         "date",
@@ -74,6 +74,7 @@ def to_silver_sales(sales: DataFrame) -> DataFrame:
         F.col("volume_sold_gallons").cast("double").alias("volume_sold_gallons"),
         F.col("sale_dollars").cast("double").alias("sale_dollars"),
         F.col("bottles_sold").cast("bigint").alias("bottles_sold"),
+        *keep,
     )
 
 

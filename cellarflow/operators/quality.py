@@ -25,7 +25,7 @@ class DuplicateRowsError(ValueError):
     """The table holds whole-row duplicates."""
 
 
-def _missing_count(field: T.StructField) -> Column:
+def missing_count(field: T.StructField) -> Column:
     """Rows without a value; counting those with one is cheaper than testing each."""
     c = F.col(f"`{field.name}`")
     if isinstance(field.dataType, FLOAT_TYPES):
@@ -44,7 +44,7 @@ def _comparable(field: T.StructField) -> Column:
     return c.alias(field.name)
 
 
-def _numeric_fields(df: DataFrame) -> list[T.StructField]:
+def numeric_fields(df: DataFrame) -> list[T.StructField]:
     return [f for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
@@ -65,13 +65,13 @@ def _column_counts(df: DataFrame, exprs: dict[str, Column], value_name: str) ->
 
 def dq_null_counts(df: DataFrame) -> DataFrame:
     """One row per column with missing values (NULL, or NaN in floating point): column_name, missing_count."""
-    exprs = {f.name: _missing_count(f) for f in df.schema.fields}
+    exprs = {f.name: missing_count(f) for f in df.schema.fields}
     return _column_counts(df, exprs, "missing_count")
 
 
 def dq_negative_counts(df: DataFrame) -> DataFrame:
     """One row per numeric column with values below zero: column_name, negative_count."""
-    exprs = {f.name: F.count_if(F.col(f"`{f.name}`") < 0) for f in _numeric_fields(df)}
+    exprs = {f.name: F.count_if(F.col(f"`{f.name}`") < 0) for f in numeric_fields(df)}
     return _column_counts(df, exprs, "negative_count")
 
 
@@ -80,11 +80,15 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.withColumn("_equal", F.struct(*[_comparable(f) for f in df.schema.fields])).dropDuplicates(["_equal"]).drop("_equal")
 
 
+def row_repeats(df: DataFrame) -> DataFrame:
+    """Each distinct row with ``repeats``, how often it occurs beyond the first time."""
+    comparable = df.select(*[_comparable(f) for f in df.schema.fields])
+    return comparable.groupBy(*[F.col(f"`{c}`") for c in comparable.columns]).agg((F.count(F.lit(1)) - 1).alias("repeats"))
+
+
 def dq_duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
     """One row: table_name and the row count minus the number of distinct rows (NULL equals NULL, NaN equals NULL)."""
-    comparable = df.select(*[_comparable(f) for f in df.schema.fields])
-    groups = comparable.groupBy(*[F.col(f"`{c}`") for c in comparable.columns]).agg(F.count(F.lit(1)).alias("n"))
-    total = groups.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
+    total = row_repeats(df).agg(F.coalesce(F.sum("repeats"), F.lit(0)).cast("bigint").alias("duplicate_rows"))
     return total.select(F.lit(table_name).alias("table_name"), "duplicate_rows")
 
 
@@ -110,9 +114,9 @@ def quality_report(df: DataFrame, table_name: str) -> dict:
     Returns the report as a dict with table_name, status, checks_performed and failures.
     """
     fields = df.schema.fields
-    numeric = _numeric_fields(df)
+    numeric = numeric_fields(df)
     aggs = [F.count(F.lit(1)).alias("__rows")]
-    aggs += [_missing_count(f).alias(f"m{i}") for i, f in enumerate(fields)]
+    aggs += [missing_count(f).alias(f"m{i}") for i, f in enumerate(fields)]
     aggs += [F.count_if(F.col(f"`{f.name}`") < 0).alias(f"n{i}") for i, f in enumerate(numeric)]
     summary = df.agg(*aggs).collect()[0]
     row_count = int(summary["__rows"])

@@ -10,7 +10,7 @@ from cellarflow.jobs import feed as feed_job
 from cellarflow.jobs import gold as gold_job
 from cellarflow.jobs import silver, withdrawn, yearly
 from cellarflow.operators import cleaning, quality
-from cellarflow.plans import baskets, census_reports, gold, month_revisions, neighbours, reconciliation, silver_reports, source_reports
+from cellarflow.plans import baskets, census_reports, gold, month_revisions, neighbours, price_history, reconciliation, silver_reports, source_reports
 from cellarflow.sources import census_json, feed
 
 REFERENCE_SQL = {
@@ -80,6 +80,9 @@ REFERENCE_SQL = {
     "silver_sales_partitioned_by_year": yearly.CORRECTED_SILVER_SALES_SQL,
     "withdrawn_sales_removal": withdrawn.WITHDRAWN_SALES_REMOVAL_SQL,
     "store_nearby_competition": neighbours.STORE_NEARBY_COMPETITION_SQL,
+    "price_as_of_sale": price_history.PRICE_AS_OF_SALE_SQL,
+    "sales_change_drivers": price_history.SALES_CHANGE_DRIVERS_SQL,
+    "feed_lost_lines": feed.FEED_LOST_LINES_SQL,
     "items_ordered_together": baskets.ITEMS_ORDERED_TOGETHER_SQL,
     "census_payload_records": census_json.CENSUS_PAYLOAD_RECORDS_SQL,
     "bronze_census_extract": census_json.BRONZE_CENSUS_EXTRACT_SQL,

@@ -15,11 +15,11 @@ import datetime as dt
 import uuid
 
 from cellarflow.config import run_folder
-from cellarflow.jobs import bronze, daily, dimensions, gold as gold_job, silver, withdrawn, yearly
+from cellarflow.jobs import bronze, daily, dimensions, history, quality_profile, gold as gold_job, silver, withdrawn, yearly
 from cellarflow.jobs import feed as feed_job
 from cellarflow.jobs.settings import TableNames
 from cellarflow.operators import cleaning, merge, quality
-from cellarflow.plans import baskets, census_reports, entities, gold, models, month_revisions, neighbours, reconciliation, silver_reports, source_reports
+from cellarflow.plans import baskets, census_reports, entities, gold, models, month_revisions, neighbours, price_history, reconciliation, silver_reports, source_reports
 from cellarflow.sources import feed
 from cellarflow.sources.tables import (
     CENSUS_PAYLOADS,
@@ -482,6 +482,43 @@ def store_nearby_competition(spark, data_dir):
     return neighbours.store_nearby_competition(_source(spark, data_dir))
 
 
+def price_as_of_sale(spark, data_dir):
+    """Each sale with its item's latest price change."""
+    return price_history.price_as_of_sale(_source(spark, data_dir))
+
+
+def price_quantiles_over_time(spark, data_dir):
+    """Rolling price quantiles of each category from stored monthly sketches."""
+    return price_history.price_quantiles_over_time(_warehouse(spark, "price_quantiles"), _source(spark, data_dir))
+
+
+def sales_change_drivers(spark, data_dir):
+    """Each category's yearly change in sales by price, quantity and assortment."""
+    return price_history.sales_change_drivers(_source(spark, data_dir))
+
+
+def feed_lost_lines(spark, data_dir):
+    """Sales lines that only unreadable feed records name."""
+    return feed.lost_lines(_feed(spark, data_dir), _silver(spark, data_dir))
+
+
+def silver_sales_history(spark, data_dir):
+    """Every version of each silver line through the feed and then the corrections."""
+    wh = _warehouse(spark, "silver_sales_history")
+    history.start_history(wh, _silver(spark, data_dir))
+    history.extend_history(wh, history.feed_changes(feed.valid_lines(_feed(spark, data_dir))))
+    history.extend_history(wh, history.correction_changes(read_table(spark, data_dir, SALES_CORRECTIONS)))
+    return history.history_table(wh).read()
+
+
+def dq_profile_incremental(spark, data_dir):
+    """Quality counts of silver sales per year after a feed load that counts only changed years."""
+    profiled = quality_profile.ProfiledSales(_warehouse(spark, "dq_profile_incremental"))
+    profiled.start(_silver(spark, data_dir))
+    changed = profiled.load(feed.feed_source_rows(feed.valid_lines(_feed(spark, data_dir))))
+    return profiled.profile().withColumn("recounted", F.coalesce("year", F.lit(0)).isin(*changed))
+
+
 # --- learned reports ----------------------------------------------------------------
 
 

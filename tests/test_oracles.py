@@ -48,7 +48,10 @@ def test_matches_reference_sql(spark, sf_dir, duck, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "feed_lost_lines",
         "items_ordered_together",
+        "price_as_of_sale",
+        "sales_change_drivers",
         "sales_month_revisions",
         "silver_sales_partitioned_by_year",
         "store_nearby_competition",

@@ -85,6 +85,16 @@ def test_withdrawn_lines_are_archived_once_after_a_stop(spark, warehouse, monkey
     assert_same_rows(rows_of(withdrawn.withdrawn_sales(warehouse)), [gone, gone])
 
 
+def test_lines_withdrawn_after_an_idle_run_are_removed(spark, warehouse):
+    a, b = line("A", dt.date(2024, 1, 5)), line("B", dt.date(2024, 1, 6))
+    warehouse.publish("liquor_sales_data", sales(spark, a, b))
+    assert withdrawn.remove_withdrawn(warehouse, sales(spark, a, b)) == 0
+    assert withdrawn.remove_withdrawn(warehouse, sales(spark, a)) == 1
+    assert withdrawn.remove_withdrawn(warehouse, sales(spark)) == 1
+    assert_same_rows(rows_of(withdrawn.withdrawn_sales(warehouse)), [a, b])
+    assert warehouse.read("liquor_sales_data").count() == 0
+
+
 def test_census_pages_are_fetched_and_landed_or_nothing_changes(spark, warehouse, tmp_path):
     good, bad = tmp_path / "good.json", tmp_path / "bad.json"
     good.write_text(json.dumps([{"calendar_year": "2023", "geographic_name": "Elm County", "population": "10"}]))
