@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarflow.llm.linking import linked_groups
+from cellarflow.llm.linking import as_sketch, least_matches, linked_groups
 from cellarflow.llm.shingles import band_hashes, character_shingles, in_chunks
 from cellarflow.llm.storage import broadcast_if_small, let, saved
 
@@ -35,8 +35,8 @@ def line_key(line: str) -> int:
     return xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) - 2**63
 
 
-def line_bands(lines: list[str]) -> np.ndarray:
-    """Bucket hashes of each line's character runs.
+def line_bands(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket hashes of each line's character runs, and its sketch.
 
     The minimum of the hashes after flipping the bits of a mask belongs to the run whose hash
     is nearest to the mask, which is a fair draw from the set for every mask.
@@ -46,7 +46,7 @@ def line_bands(lines: list[str]) -> np.ndarray:
     minima = np.empty((len(_MASKS), len(lines)), np.uint64)
     for i, mask in enumerate(_MASKS):
         minima[i] = np.minimum.reduceat(hashes ^ mask, ranges)[::2]
-    return band_hashes(minima, MINIMA_EACH)
+    return band_hashes(minima, MINIMA_EACH), as_sketch(minima)
 
 
 def jaccard(a: Sequence[str], b: Sequence[str]) -> np.ndarray:
@@ -87,12 +87,14 @@ def _signed_lines(docs: DataFrame) -> DataFrame:
                 if len(seen) > 1_000_000:
                     seen.clear()
                 if keys:
-                    bands = line_bands(fresh) if fresh else np.zeros((0, BANDS), np.int64)
-                    lists = pa.ListArray.from_arrays(pa.array(np.array(ends, np.int32) * BANDS), pa.array(bands.ravel()))
+                    bands, sketches = line_bands(fresh) if fresh else (np.zeros((0, BANDS), np.int64), np.zeros((0, len(_MASKS)), np.uint8))
+                    to = np.array(ends, np.int32)
+                    lists = pa.ListArray.from_arrays(pa.array(to * BANDS), pa.array(bands.ravel()))
+                    bytes_ = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(to * len(_MASKS)), pa.py_buffer(sketches)])
                     columns = [pa.array(c, pa.int64()) for c in (owners, numbers, keys)]
-                    yield pa.RecordBatch.from_arrays([*columns, lists], ["doc_id", "line", "key", "bands"])
+                    yield pa.RecordBatch.from_arrays([*columns, lists, bytes_], ["doc_id", "line", "key", "bands", "sketch"])
 
-    return saved(docs.mapInArrow(sign, "doc_id long, line long, key long, bands array<long>"), "lines")
+    return saved(docs.mapInArrow(sign, "doc_id long, line long, key long, bands array<long>, sketch binary"), "lines")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -131,7 +133,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         )
         return both.select("a", "b", "text_a", "text_b").mapInPandas(check, "a long, b long")
 
-    groups = linked_groups(lines.where("size(bands) > 0").select(F.col("key").alias("id"), "bands"), verify)
+    items = lines.where("size(bands) > 0").select(F.col("key").alias("id"), "bands", "sketch")
+    groups = linked_groups(items, verify, least_matches(len(_MASKS), similarity))
     place = F.struct("doc_id", "line")
     grouped = lines.select("doc_id", "line", "key").join(broadcast_if_small(saved(groups, "line-groups")), F.col("key") == F.col("id"), "left")
     grouped = grouped.select("doc_id", "line", F.coalesce("component", "key").alias("group"))

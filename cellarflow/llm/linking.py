@@ -1,9 +1,10 @@
 """Groups of similar items: candidates from shared buckets, verified pairs, union-find.
 
-In every bucket each item is first compared with one leader, the lowest id, so a group of
-alike items takes work linear in its size, and a large group is split over tasks by the
-engine's skew handling. Buckets that still hold several groups then get new leaders, more in
-every round, until each two items that share a bucket are in one group or were compared.
+In every bucket each item is first compared with one leader, the lowest id, so a group of alike
+items takes work linear in its size. Of what is then still apart, small buckets are compared
+whole. In large ones the items' sketches, a byte for each minimum, tell which pairs can be similar
+at all: first only the likeliest few of each item are verified, which joins most groups, then
+all the rest.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +20,22 @@ from cellarflow.llm.storage import broadcast_if_small, saved
 
 Verify = Callable[[DataFrame], DataFrame]
 
-
-# Up to so many links are followed on the driver, which saves the many small jobs of a distributed union-find.
-FEW_LINKS = 500_000
-# In the first round of new leaders, buckets with up to so many open pairs an item are finished.
+# Buckets with up to so many pairs an item are compared whole.
 PAIRS_EACH = 8
+# In others, each item first meets so many likely ones and so many that are likely for most.
+FIRST_MET = 4
+# Sketches are compared in blocks of about so many items.
+BLOCK = 4000
+
+
+def as_sketch(minima: np.ndarray) -> np.ndarray:
+    """A byte for each of an item's minima (a column for each item), as rows for each item."""
+    return np.ascontiguousarray((minima.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(56)).astype(np.uint8).T)
+
+
+def least_matches(draws: int, similarity: float) -> int:
+    """Fewer equal bytes than this are unlikely (about one in a hundred) for items of at least this similarity."""
+    return int(draws * similarity - 2 * (draws * similarity * (1 - similarity)) ** 0.5)
 
 
 def _with_leaders(members: DataFrame) -> DataFrame:
@@ -58,78 +70,101 @@ def components(edges: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
 
 
-def _components(edges: DataFrame) -> DataFrame:
-    """``components`` of a saved table, on the driver if it is small."""
-    if edges.count() > FEW_LINKS:
-        return components(edges)
-    found = edges.select("a", "b").toArrow()
-    ids, ends = np.unique(np.concatenate([found["a"].to_numpy(), found["b"].to_numpy()]), return_inverse=True)
-    a, b = ends.reshape(2, -1)
-    low = np.arange(len(ids))
-    while (low[a] != low[b]).any():
-        lower = np.minimum(low[a], low[b])
-        np.minimum.at(low, low[a], lower)
-        np.minimum.at(low, low[b], lower)
-        while (low[low] != low).any():
-            low = low[low]
-    table = pa.table({"id": pa.array(ids, pa.int64()), "component": pa.array(ids[low], pa.int64())})
-    return edges.sparkSession.createDataFrame(table, "id long, component long")
-
-
-def _new_leaders(members: DataFrame, pairs_each: int, number: int) -> DataFrame:
-    """(bucket, leader, _component): the items of each bucket that all others are compared with next.
-
-    They are all items if that makes at most ``pairs_each`` pairs an item. Else they are a sample
-    and the item with the most neighbours over all buckets: the original of many variants shares
-    more buckets with them than they do with each other.
+def _labels(links: DataFrame) -> DataFrame:
+    """(id, component): a low id that each id is linked to, over two links at most. Equal labels mean one group."""
+    ends = F.array(*[F.struct(F.col(x).alias("id"), F.col(y).alias("other")) for x, y in (("a", "b"), ("b", "a"), ("a", "a"), ("b", "b"))])
+    low = saved(links.select(F.explode(ends).alias("e")).select("e.*").groupBy("id").agg(F.min("other").alias("low")), "lowest-neighbours")
+    onward = low.select(F.col("id").alias("low"), F.col("low").alias("component"))
+    return saved(low.join(onward, "low").select("id", "component"), "labels")
+
+
+def groups_of(links: DataFrame) -> DataFrame:
+    """(id, component) for all ids of the links (a, b): the lowest id that each is linked to, however far.
+
+    Most groups are stars and get one label at once; union-find then joins the labels that links
+    lie between.
+    """
+    labels = _labels(links)
+    label_of = lambda end: labels.select(F.col("id").alias(end), F.col("component").alias("_" + end))
+    between = links.join(label_of("a"), "a").join(label_of("b"), "b").where("_a != _b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
+    between = saved(between.distinct(), "label-links")
+    if between.isEmpty():
+        return labels
+    joined = components(between).select(F.col("id").alias("component"), F.col("component").alias("_joined"))
+    return labels.join(joined, "component", "left").select("id", F.coalesce("_joined", "component").alias("component"))
+
+
+def _likeliest(agree: np.ndarray, most: int) -> np.ndarray:
+    """In each row the ``most`` highest places, and in all rows those of the columns with the most pairs.
+
+    The latter find the original of many variants, which is like each of them while they are not
+    like each other.
+    """
+    chosen = np.zeros(agree.shape, bool)
+    most = min(most, agree.shape[1])
+    np.put_along_axis(chosen, np.argpartition(agree, -most, axis=1)[:, -most:], True, axis=1)
+    chosen[:, np.argsort(np.count_nonzero(agree, axis=0))[-most:]] = True
+    return chosen
+
+
+def likely_pairs(members: DataFrame, least: int, most: int | None) -> DataFrame:
+    """Pairs (a, b) of items in one bucket but different groups whose sketches agree in ``least`` bytes or more.
+
+    ``members`` has bucket, id, component, sketch and the bucket's size n. With ``most``, only
+    about so many pairs of each item, the likeliest, and as many with central items. A large bucket is dealt out in pairs of blocks.
     """
-    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
-    sizes = sizes.agg(F.sum("n").alias("n"), F.sum(F.col("n").cast("double") * F.col("n")).alias("_same"))
-    share = pairs_each * F.col("n") / ((F.col("n").cast("double") * F.col("n") - F.col("_same")) / 2)
-    sizes = saved(sizes.select("bucket", "n", F.when(share >= 1, 1.0).otherwise(share / PAIRS_EACH).alias("share")), "bucket-sizes")
-    sized = members.join(broadcast_if_small(sizes), "bucket")
-    reach = sized.join(sized.groupBy("id").agg(F.sum("n").alias("reach")), "id")
-    central = reach.groupBy("bucket").agg(F.max(F.struct("reach", "id", "component")).alias("top"))
-    drawn = F.pmod(F.xxhash64("id", F.lit(number)), F.lit(1 << 20)) < F.col("share") * (1 << 20)
-    leaders = sized.where(drawn).select("bucket", "id", "component").union(central.select("bucket", "top.id", "top.component"))
-    return saved(leaders.distinct().toDF("bucket", "leader", "_component"), "new-leaders")
-
-
-def _joined(found: DataFrame, known: DataFrame, links: DataFrame) -> DataFrame:
-    """The groups ``found`` after more links between items whose groups are ``known``."""
-    # Only the groups that a new link touches are joined; the others stay.
-    group_of = lambda end: known.select(F.col("id").alias(end), F.col("component").alias("_" + end))
-    between = links.join(group_of("a"), "a").join(group_of("b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b"))
-    joined = _components(saved(between.distinct(), "group-links"))
-    joined = saved(joined.select(F.col("id").alias("component"), F.col("component").alias("_new")), "joined-groups")
-    single = joined.select(F.col("component").alias("id"), "component").join(found.select("id"), "id", "left_anti")
-    merged = found.union(single).join(broadcast_if_small(joined), "component", "left")
-    return saved(merged.select("id", F.coalesce("_new", "component").alias("component")), "groups")
-
-
-def linked_groups(items: DataFrame, verify: Verify) -> DataFrame:
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        one, other = int(rows["one"].iloc[0]), int(rows["other"].iloc[0])
+        sides = [rows[rows["block"] == block] for block in (one, other)]
+        left, right = (np.frombuffer(b"".join(side["sketch"]), np.uint8).reshape(len(side), -1) for side in sides)
+        ids, groups = ([side[c].to_numpy() for side in sides] for c in ("id", "component"))
+        agree = np.zeros((len(left), len(right)), np.uint8)
+        for i in range(left.shape[1] if len(left) and len(right) else 0):
+            agree += left[:, i, None] == right[:, i]
+        agree[(agree < least) | (groups[0][:, None] == groups[1])] = 0
+        if most and agree.size:
+            agree[~(_likeliest(agree, most) | _likeliest(agree.T, most).T)] = 0
+        a, b = np.nonzero(agree)
+        a, b = ids[0][a], ids[1][b]
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
+
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("_with", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.withColumns({"one": F.least("block", "_with"), "other": F.greatest("block", "_with")}).drop("_with", "n")
+    return dealt.groupBy("bucket", "one", "other").applyInPandas(compare, "a long, b long").distinct()
+
+
+def linked_groups(items: DataFrame, verify: Verify, least: int) -> DataFrame:
     """(id, component) of all ids that have a verified link.
 
-    ``items`` has a long ``id`` and ``bands``, an array with a bucket hash for each band; an id
-    may repeat with the same bands. ``verify`` takes pairs (a, b), a < b, and returns those that
-    are similar. Any two ids that share a bucket are in one group if they are similar.
+    ``items`` has a long ``id``, ``bands``, an array with a bucket hash for each band, and
+    ``sketch``; an id may repeat with the same values. ``verify`` takes pairs (a, b), a < b, and
+    returns those that are similar. Two ids that share a bucket end up in one group if they are
+    similar and their sketches agree in at least ``least`` bytes.
     """
     near = saved(_with_leaders(items.select("id", F.explode("bands").alias("bucket"))), "buckets")
-    pairs = lambda rows: rows.where("leader != id").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")).distinct()
-    found = saved(_components(saved(verify(pairs(near)), "links")), "groups")
-
+    ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    links = saved(verify(near.where("leader != id").select(*ordered("leader", "id")).distinct()), "links")
     # Leaders have met all others of their bucket and leave it.
-    members, pairs_each, number = near.where("leader != id").select("bucket", "id"), PAIRS_EACH, 0
-    while True:
-        grouped = members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-        several = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        several = saved(several.select("bucket"), "open-buckets")
-        if several.isEmpty():
-            return found
-        grouped = saved(grouped.join(broadcast_if_small(several), "bucket", "left_semi").distinct(), "open-members")
-        leaders = broadcast_if_small(_new_leaders(grouped, pairs_each, number))
-        links = saved(verify(pairs(grouped.join(leaders, "bucket").where("component != _component"))), "links")
-        if not links.isEmpty():
-            found = _joined(found, grouped.select("id", "component").distinct(), links)
-        members = grouped.join(leaders.withColumnRenamed("leader", "id"), ["bucket", "id"], "left_anti").select("bucket", "id")
-        pairs_each, number = pairs_each * PAIRS_EACH, number + 1
+    members = near.where("leader != id").select("bucket", "id")
+    for most in (FIRST_MET, None):
+        grouped = members.join(_labels(links), "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component")).distinct()
+        sizes = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(F.sum("n").alias("n"), F.sum(F.col("n").cast("double") * F.col("n")).alias("same"))
+        apart = ((F.col("n").cast("double") * F.col("n") - F.col("same")) / 2).alias("pairs")
+        sizes = saved(sizes.select("bucket", "n", apart).where("pairs > 0"), "open-buckets")
+        if sizes.isEmpty():
+            break
+        open_members = saved(grouped.join(broadcast_if_small(sizes), "bucket"), "open-members")
+        is_small = F.col("pairs") <= PAIRS_EACH * F.col("n")
+        large = open_members.where(~is_small)
+        ids = saved(large.select("id").distinct(), "sketched-ids")
+        sketches = items.where("sketch is not null and length(sketch) > 0").join(broadcast_if_small(ids), "id", "left_semi").select("id", "sketch").dropDuplicates(["id"])
+        pairs = likely_pairs(large.drop("pairs").join(sketches, "id"), least, most)
+        small = open_members.where(is_small).select("bucket", "id", "component")
+        others = small.select("bucket", F.col("id").alias("_id"), F.col("component").alias("_component"))
+        whole = small.join(others, "bucket").where("id < _id and component != _component").select(F.col("id").alias("a"), F.col("_id").alias("b"))
+        more = saved(verify(pairs.union(whole).distinct()), "links")
+        links = saved(links.union(more), "links")
+        members = large.select("bucket", "id")
+    return groups_of(links)

@@ -19,8 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarflow.llm.linking import linked_groups
-from cellarflow.llm.shingles import band_hashes, in_chunks, word_shingles
+from cellarflow.llm.linking import as_sketch, least_matches, linked_groups
+from cellarflow.llm.shingles import band_hashes, in_chunks, in_slices, word_shingles
 from cellarflow.llm.storage import broadcast_if_small, saved
 
 SHINGLE_WORDS = 5
@@ -52,7 +52,7 @@ def common_shingles(docs: DataFrame, share: float = RAREST) -> dict[int, float]:
             often = counts >= (n * share / 4 if among is None else 1)
             return pa.record_batch({"shingle": hashes[often].view(np.int64), "n": counts[often].astype(np.int64)})
 
-        for batch in batches:
+        for batch in in_slices(batches):
             texts = [t or "" for t in batch["text"].to_pylist()]
             for start, end in in_chunks(texts):
                 hashes, ends = word_shingles(texts[start:end], SHINGLE_WORDS)
@@ -178,23 +178,24 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     weights = Weights(common_shingles(docs))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             ids, texts = batch["doc_id"], batch["text"].to_pylist()
             for start, end in in_chunks(texts):
                 part = texts[start:end]
                 hashes, weight, sizes = _weighted_sets(part, weights)
-                bands = np.zeros((len(part), 0), np.int64)
                 filled = np.flatnonzero(sizes)
-                lists: list[list[int] | None] = [None] * len(part)
+                lists: list[np.ndarray | None] = [None] * len(part)
+                sketches: list[bytes | None] = [None] * len(part)
                 if len(filled):
                     starts = (np.cumsum(sizes) - sizes)[filled]
-                    bands = band_hashes(weighted_draws(hashes, weight, starts, BANDS * DRAWS_EACH), DRAWS_EACH)
-                    for i, row in zip(filled, bands):
-                        lists[i] = row
+                    drawn = weighted_draws(hashes, weight, starts, BANDS * DRAWS_EACH)
+                    for i, row, sketch in zip(filled, band_hashes(drawn, DRAWS_EACH), as_sketch(drawn)):
+                        lists[i], sketches[i] = row, sketch.tobytes()
                 keys = [xxhash.xxh3_128_digest(t.encode("utf-8", "replace")) for t in part]
-                yield pa.record_batch({"doc_id": ids[start:end], "copy_of": pa.array(keys, pa.binary()), "bands": pa.array(lists, pa.list_(pa.int64()))})
+                columns = {"doc_id": ids[start:end], "copy_of": pa.array(keys, pa.binary())}
+                yield pa.record_batch(columns | {"bands": pa.array(lists, pa.list_(pa.int64())), "sketch": pa.array(sketches, pa.binary())})
 
-    signed = saved(docs.mapInArrow(sign, "doc_id long, copy_of binary, bands array<long>"), "signatures")
+    signed = saved(docs.mapInArrow(sign, "doc_id long, copy_of binary, bands array<long>, sketch binary"), "signatures")
     first = signed.where("doc_id is not null").groupBy("copy_of").agg(F.min("doc_id").alias("id"))
     copies = saved(signed.where("doc_id is not null").select("doc_id", "copy_of").join(first, "copy_of").select("doc_id", "id"), "copies")
     items = signed.where("bands is not null").join(copies.where("doc_id = id").select("doc_id").distinct(), "doc_id", "left_semi")
@@ -214,7 +215,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
         )
         return both.select("a", "b", "text_a", "text_b").mapInPandas(check, "a long, b long")
 
-    groups = linked_groups(items.select(F.col("doc_id").alias("id"), "bands"), verify)
+    groups = linked_groups(items.select(F.col("doc_id").alias("id"), "bands", "sketch"), verify, least_matches(BANDS * DRAWS_EACH, similarity))
     return (
         copies.join(groups, "id", "left")
         .select("doc_id", F.coalesce("component", "id").alias("group"))

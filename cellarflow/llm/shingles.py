@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPACES = np.zeros(256, bool)
@@ -39,7 +40,7 @@ def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ``(sums[end] - sums[start]) * inverses[start]`` is a hash of the bytes from start to end,
     wherever they lie.
     """
-    powers, inverses = _powers(max(1 << 21, 1 << int(len(data)).bit_length()))
+    powers, inverses = _powers(max(1 << 19, 1 << int(len(data)).bit_length()))
     sums = np.empty(len(data) + 1, np.uint64)
     sums[0] = 0
     np.multiply(data + np.uint64(1), powers[: len(data)], out=sums[1:])
@@ -47,7 +48,7 @@ def prefix_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sums, inverses
 
 
-def in_chunks(texts: Sequence[str], characters: int = 1_000_000) -> Iterator[tuple[int, int]]:
+def in_chunks(texts: Sequence[str], characters: int = 300_000) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` of about so many characters, so that arrays stay small; one text is never cut."""
     start = size = 0
     for i, text in enumerate(texts):
@@ -59,6 +60,13 @@ def in_chunks(texts: Sequence[str], characters: int = 1_000_000) -> Iterator[tup
         yield start, len(texts)
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that only few texts at a time become Python strings."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def word_shingles(texts: Sequence[str], words_each: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``words_each`` words, and where each text's run of hashes ends.
 

@@ -150,7 +150,7 @@ def test_similar_lines_share_a_bucket():
     lines = ["".join(rng.choices(letters, k=79)) for _ in range(40_000)]
     # One other character in the middle changes 8 of 72 runs: a similarity of 64 / 80.
     changed = [line[:40] + "#" + line[41:] for line in lines]
-    apart = (line_dedup.line_bands(lines) != line_dedup.line_bands(changed)).all(axis=1)
+    apart = (line_dedup.line_bands(lines)[0] != line_dedup.line_bands(changed)[0]).all(axis=1)
     assert apart.mean() < 0.0032
 
 
@@ -170,11 +170,14 @@ def test_line_similarity_equals_that_of_plain_sets():
     assert line_dedup.jaccard(*zip(*pairs)).tolist() == expected
 
 
+ITEMS, SKETCH = "id long, bands array<long>, sketch binary", bytes(48)
+
+
 def test_links_between_followers_join_their_groups(spark):
     # All share their buckets, where 1 is compared with the others first; 5 and 6 are only like 2.
-    items = spark.createDataFrame([(i, list(range(6))) for i in (1, 2, 5, 6)] + [(9, list(range(10, 16)))], "id long, bands array<long>")
+    items = spark.createDataFrame([(i, list(range(6)), SKETCH) for i in (1, 2, 5, 6)] + [(9, list(range(10, 16)), SKETCH)], ITEMS)
     alike = lambda pairs: pairs.where("(a = 1 and b = 2) or a = 2 or b = 2")
-    found = {r.id: r.component for r in linking.linked_groups(items, alike).collect()}
+    found = {r.id: r.component for r in linking.linked_groups(items, alike, 33).collect()}
     assert found == {1: 1, 2: 1, 5: 1, 6: 1}
 
 
@@ -182,7 +185,8 @@ def test_variants_meet_an_original_with_a_high_id(spark):
     draw = random.Random(4)
     # Each variant shares about half its buckets with the original, 5000, and is like nothing else.
     bands = [[b if draw.random() < 0.5 else 1000 * i + b for b in range(12)] for i in range(1, 1001)]
-    items = spark.createDataFrame([*enumerate(bands), (5000, list(range(12)))], "id long, bands array<long>")
+    sketches = [bytes(draw.sample([0] * 40 + draw.sample(range(1, 256), 8), 48)) for _ in bands]
+    items = spark.createDataFrame([*zip(range(1000), bands, sketches), (5000, list(range(12)), SKETCH)], ITEMS)
     compared = spark.sparkContext.accumulator(0)
 
     def alike(pairs):
@@ -193,21 +197,34 @@ def test_variants_meet_an_original_with_a_high_id(spark):
 
         return pairs.mapInPandas(check, "a long, b long")
 
-    found = {r.id: r.component for r in linking.linked_groups(items, alike).collect()}
+    found = {r.id: r.component for r in linking.linked_groups(items, alike, 33).collect()}
     shared = {i for i, own in enumerate(bands) if set(own) & set(range(12))}
     assert found == dict.fromkeys([*shared, 5000], min(shared))
     assert compared.value < 50_000  # of 500,000 pairs
 
 
 def test_the_only_link_in_a_large_bucket_is_found(spark):
-    items = spark.range(400).selectExpr("id", "array(7L, 1000 + id) as bands")
-    found = linking.linked_groups(items, lambda pairs: pairs.where("a = 151 and b = 277")).collect()
+    items = spark.createDataFrame([(i, [7, 1000 + i], SKETCH) for i in range(400)], ITEMS)
+    found = linking.linked_groups(items, lambda pairs: pairs.where("a = 151 and b = 277"), 33).collect()
     assert {(r.id, r.component) for r in found} == {(151, 151), (277, 151)}
 
 
+def test_blocks_of_a_large_bucket_give_the_same_pairs(spark, monkeypatch):
+    draw = random.Random(9)
+    rows = [(1, i, i % 7, bytes(draw.randrange(2) for _ in range(48)), 90) for i in range(90)]
+    members = spark.createDataFrame(rows, "bucket long, id long, component long, sketch binary, n long")
+    expected = sorted((a[1], b[1]) for a in rows for b in rows if a[1] < b[1] and a[2] != b[2] and sum(x == y for x, y in zip(a[3], b[3])) >= 28)
+    for block in (4000, 20):
+        monkeypatch.setattr(linking, "BLOCK", block)
+        assert sorted((r.a, r.b) for r in linking.likely_pairs(members, 28, None).collect()) == expected
+        few = linking.likely_pairs(members, 28, 2).collect()
+        assert {(r.a, r.b) for r in few} < set(expected)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     found = {r.id: r.component for r in linking.components(edges).collect()}
+    assert found == {r.id: r.component for r in linking.groups_of(edges).collect()}
     assert found == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
 
 
