@@ -16,13 +16,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarflow.llm.linking import as_sketch, least_matches, linked_groups
+from cellarflow.llm.linking import SKETCH_BYTES, as_sketch, least_matches, linked_groups
 from cellarflow.llm.shingles import band_hashes, character_shingles, in_chunks
 from cellarflow.llm.storage import broadcast_if_small, let, saved
 
 SHINGLE_CHARACTERS = 8
 BANDS, MINIMA_EACH = 12, 4
 _MASKS = np.random.default_rng(5).integers(0, 2**32, BANDS * MINIMA_EACH, np.uint32)
+_SKETCH_MASKS = np.random.default_rng(6).integers(0, 2**32, SKETCH_BYTES, np.uint32)
 
 
 def comparable(line: str) -> str:
@@ -35,18 +36,23 @@ def line_key(line: str) -> int:
     return xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) - 2**63
 
 
-def line_bands(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket hashes of each line's character runs, and its sketch.
+def line_minima(lines: list[str], masks: np.ndarray) -> np.ndarray:
+    """Minimum hashes of each line's character runs, a row for each mask.
 
     The minimum of the hashes after flipping the bits of a mask belongs to the run whose hash
     is nearest to the mask, which is a fair draw from the set for every mask.
     """
     hashes, starts, counts = character_shingles(lines, SHINGLE_CHARACTERS)
     ranges = np.stack([starts, starts + counts], axis=1).ravel()
-    minima = np.empty((len(_MASKS), len(lines)), np.uint64)
-    for i, mask in enumerate(_MASKS):
+    minima = np.empty((len(masks), len(lines)), np.uint64)
+    for i, mask in enumerate(masks):
         minima[i] = np.minimum.reduceat(hashes ^ mask, ranges)[::2]
-    return band_hashes(minima, MINIMA_EACH), as_sketch(minima)
+    return minima
+
+
+def line_bands(lines: list[str]) -> np.ndarray:
+    """Bucket hashes of each line's character runs."""
+    return band_hashes(line_minima(lines, _MASKS), MINIMA_EACH)
 
 
 def jaccard(a: Sequence[str], b: Sequence[str]) -> np.ndarray:
@@ -87,14 +93,12 @@ def _signed_lines(docs: DataFrame) -> DataFrame:
                 if len(seen) > 1_000_000:
                     seen.clear()
                 if keys:
-                    bands, sketches = line_bands(fresh) if fresh else (np.zeros((0, BANDS), np.int64), np.zeros((0, len(_MASKS)), np.uint8))
-                    to = np.array(ends, np.int32)
-                    lists = pa.ListArray.from_arrays(pa.array(to * BANDS), pa.array(bands.ravel()))
-                    bytes_ = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(to * len(_MASKS)), pa.py_buffer(sketches)])
+                    bands = line_bands(fresh) if fresh else np.zeros((0, BANDS), np.int64)
+                    lists = pa.ListArray.from_arrays(pa.array(np.array(ends, np.int32) * BANDS), pa.array(bands.ravel()))
                     columns = [pa.array(c, pa.int64()) for c in (owners, numbers, keys)]
-                    yield pa.RecordBatch.from_arrays([*columns, lists, bytes_], ["doc_id", "line", "key", "bands", "sketch"])
+                    yield pa.RecordBatch.from_arrays([*columns, lists], ["doc_id", "line", "key", "bands"])
 
-    return saved(docs.mapInArrow(sign, "doc_id long, line long, key long, bands array<long>, sketch binary"), "lines")
+    return saved(docs.mapInArrow(sign, "doc_id long, line long, key long, bands array<long>"), "lines")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -105,9 +109,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = _signed_lines(docs)
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        pairs = saved(pairs, "line-pairs")
-        wanted = saved(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct(), "line-keys")
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        """(key, text) of the lines whose ``key`` is in the saved table ``wanted``."""
         where = lines.join(broadcast_if_small(wanted), "key", "left_semi").groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("first"))
         holders = saved(where.select("key", "first.*").groupBy("doc_id").agg(F.collect_list(F.struct("line", "key")).alias("wanted")), "line-places")
 
@@ -119,6 +122,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                     found |= {w["key"]: comparable(split[w["line"]]) for w in wanted if w["line"] < len(split)}
                 yield pd.DataFrame({"key": pd.Series(found.keys(), dtype="int64"), "text": pd.Series(found.values(), dtype=object)})
 
+        texts = docs.join(broadcast_if_small(holders, 200_000), "doc_id").select("text", "wanted").mapInPandas(cut, "key long, text string")
+        return saved(texts, "line-texts").dropDuplicates(["key"])
+
+    def verify(pairs: DataFrame) -> DataFrame:
         def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 a, b = batch["text_a"].tolist(), batch["text_b"].tolist()
@@ -126,15 +133,25 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                     alike = jaccard(a[start:end], b[start:end]) >= similarity
                     yield batch.iloc[start:end].loc[alike, ["a", "b"]]
 
-        texts = docs.join(broadcast_if_small(holders, 200_000), "doc_id").select("text", "wanted").mapInPandas(cut, "key long, text string")
-        texts = saved(texts, "line-texts").dropDuplicates(["key"])
+        pairs = saved(pairs, "line-pairs")
+        texts = texts_of(saved(pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct(), "line-keys"))
         both = pairs.join(texts.select(F.col("key").alias("a"), F.col("text").alias("text_a")), "a").join(
             texts.select(F.col("key").alias("b"), F.col("text").alias("text_b")), "b"
         )
         return both.select("a", "b", "text_a", "text_b").mapInPandas(check, "a long, b long")
 
-    items = lines.where("size(bands) > 0").select(F.col("key").alias("id"), "bands", "sketch")
-    groups = linked_groups(items, verify, least_matches(len(_MASKS), similarity))
+    def sketches_of(ids: DataFrame) -> DataFrame:
+        def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                texts = batch["text"].tolist()
+                for start, end in in_chunks(texts, 100_000):
+                    found = as_sketch(line_minima(texts[start:end], _SKETCH_MASKS))
+                    yield pd.DataFrame({"id": batch["key"].iloc[start:end], "sketch": [row.tobytes() for row in found]})
+
+        return texts_of(ids.withColumnRenamed("id", "key")).mapInPandas(sketch, "id long, sketch binary")
+
+    items = lines.where("size(bands) > 0").select(F.col("key").alias("id"), "bands")
+    groups = linked_groups(items, verify, sketches_of, least_matches(similarity))
     place = F.struct("doc_id", "line")
     grouped = lines.select("doc_id", "line", "key").join(broadcast_if_small(saved(groups, "line-groups")), F.col("key") == F.col("id"), "left")
     grouped = grouped.select("doc_id", "line", F.coalesce("component", "key").alias("group"))

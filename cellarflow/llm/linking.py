@@ -2,8 +2,8 @@
 
 In every bucket each item is first compared with one leader, the lowest id, so a group of alike
 items takes work linear in its size. Of what is then still apart, small buckets are compared
-whole. In large ones the items' sketches, a byte for each minimum, tell which pairs can be similar
-at all: first only the likeliest few of each item are verified, which joins most groups, then
+whole. For the items of large ones longer sketches are made, a byte for each of 240 minima, which
+tell the pairs that can be similar from those that only share a bucket: first only the likeliest few of each item are verified, which joins most groups, then
 all the rest.
 """
 
@@ -24,8 +24,10 @@ Verify = Callable[[DataFrame], DataFrame]
 PAIRS_EACH = 8
 # In others, each item first meets so many likely ones and so many that are likely for most.
 FIRST_MET = 4
-# Sketches are compared in blocks of about so many items.
-BLOCK = 4000
+# Sketches have so many bytes, and are compared in blocks of about so many items.
+SKETCH_BYTES, BLOCK = 240, 4000
+# How many of the bytes are looked at first, and how many fewer than expected may agree there.
+_GLANCE, _SLACK = 48, 6
 
 
 def as_sketch(minima: np.ndarray) -> np.ndarray:
@@ -33,9 +35,9 @@ def as_sketch(minima: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray((minima.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(56)).astype(np.uint8).T)
 
 
-def least_matches(draws: int, similarity: float) -> int:
-    """Fewer equal bytes than this are unlikely (about one in a hundred) for items of at least this similarity."""
-    return int(draws * similarity - 2 * (draws * similarity * (1 - similarity)) ** 0.5)
+def least_matches(similarity: float) -> int:
+    """Fewer equal bytes than this are unlikely (about one in fifty) for items of just this similarity."""
+    return int(SKETCH_BYTES * similarity - 2 * (SKETCH_BYTES * similarity * (1 - similarity)) ** 0.5)
 
 
 def _with_leaders(members: DataFrame) -> DataFrame:
@@ -71,11 +73,12 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def _labels(links: DataFrame) -> DataFrame:
-    """(id, component): a low id that each id is linked to, over two links at most. Equal labels mean one group."""
+    """(id, component): the lowest id at most two links from each id. Equal labels mean one group."""
     ends = F.array(*[F.struct(F.col(x).alias("id"), F.col(y).alias("other")) for x, y in (("a", "b"), ("b", "a"), ("a", "a"), ("b", "b"))])
-    low = saved(links.select(F.explode(ends).alias("e")).select("e.*").groupBy("id").agg(F.min("other").alias("low")), "lowest-neighbours")
-    onward = low.select(F.col("id").alias("low"), F.col("low").alias("component"))
-    return saved(low.join(onward, "low").select("id", "component"), "labels")
+    near = links.select(F.explode(ends).alias("e")).select("e.*")
+    low = saved(near.groupBy("id").agg(F.min("other").alias("low")), "lowest-neighbours")
+    onward = near.join(low.withColumnRenamed("id", "other"), "other")
+    return saved(onward.groupBy("id").agg(F.min("low").alias("component")), "labels")
 
 
 def groups_of(links: DataFrame) -> DataFrame:
@@ -120,9 +123,15 @@ def likely_pairs(members: DataFrame, least: int, most: int | None) -> DataFrame:
         left, right = (np.frombuffer(b"".join(side["sketch"]), np.uint8).reshape(len(side), -1) for side in sides)
         ids, groups = ([side[c].to_numpy() for side in sides] for c in ("id", "component"))
         agree = np.zeros((len(left), len(right)), np.uint8)
-        for i in range(left.shape[1] if len(left) and len(right) else 0):
+        glance = min(_GLANCE, left.shape[1]) if agree.size else 0
+        for i in range(glance):
             agree += left[:, i, None] == right[:, i]
-        agree[(agree < least) | (groups[0][:, None] == groups[1])] = 0
+        open_ = (agree >= glance * least / max(1, left.shape[1]) - _SLACK) & (groups[0][:, None] != groups[1])
+        agree[:] = 0
+        for i in np.flatnonzero(open_.any(axis=1)):
+            near = np.flatnonzero(open_[i])
+            found = np.count_nonzero(right[near] == left[i], axis=1)
+            agree[i, near[found >= least]] = found[found >= least]
         if most and agree.size:
             agree[~(_likeliest(agree, most) | _likeliest(agree.T, most).T)] = 0
         a, b = np.nonzero(agree)
@@ -135,14 +144,16 @@ def likely_pairs(members: DataFrame, least: int, most: int | None) -> DataFrame:
     return dealt.groupBy("bucket", "one", "other").applyInPandas(compare, "a long, b long").distinct()
 
 
-def linked_groups(items: DataFrame, verify: Verify, least: int) -> DataFrame:
+def linked_groups(items: DataFrame, verify: Verify, sketches_of: Callable[[DataFrame], DataFrame], least: int) -> DataFrame:
     """(id, component) of all ids that have a verified link.
 
-    ``items`` has a long ``id``, ``bands``, an array with a bucket hash for each band, and
-    ``sketch``; an id may repeat with the same values. ``verify`` takes pairs (a, b), a < b, and
-    returns those that are similar. Two ids that share a bucket end up in one group if they are
-    similar and their sketches agree in at least ``least`` bytes.
+    ``items`` has a long ``id`` and ``bands``, an array with a bucket hash for each band; an id may
+    repeat with the same bands. ``verify`` takes pairs (a, b), a < b, and returns those that are
+    similar, and ``sketches_of`` gives (id, sketch) for a table of ids. Two ids that share a bucket
+    end up in one group if they are similar and, in large buckets, their sketches agree in at least
+    ``least`` bytes.
     """
+    sketches = None
     near = saved(_with_leaders(items.select("id", F.explode("bands").alias("bucket"))), "buckets")
     ordered = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
     links = saved(verify(near.where("leader != id").select(*ordered("leader", "id")).distinct()), "links")
@@ -158,8 +169,8 @@ def linked_groups(items: DataFrame, verify: Verify, least: int) -> DataFrame:
         open_members = saved(grouped.join(broadcast_if_small(sizes), "bucket"), "open-members")
         is_small = F.col("pairs") <= PAIRS_EACH * F.col("n")
         large = open_members.where(~is_small)
-        ids = saved(large.select("id").distinct(), "sketched-ids")
-        sketches = items.where("sketch is not null and length(sketch) > 0").join(broadcast_if_small(ids), "id", "left_semi").select("id", "sketch").dropDuplicates(["id"])
+        if sketches is None:
+            sketches = saved(sketches_of(saved(large.select("id").distinct(), "sketched-ids")), "sketches")
         pairs = likely_pairs(large.drop("pairs").join(sketches, "id"), least, most)
         small = open_members.where(is_small).select("bucket", "id", "component")
         others = small.select("bucket", F.col("id").alias("_id"), F.col("component").alias("_component"))

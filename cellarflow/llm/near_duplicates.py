@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarflow.llm.linking import as_sketch, least_matches, linked_groups
+from cellarflow.llm.linking import SKETCH_BYTES, as_sketch, least_matches, linked_groups
 from cellarflow.llm.shingles import band_hashes, in_chunks, in_slices, word_shingles
 from cellarflow.llm.storage import broadcast_if_small, saved
 
@@ -152,15 +152,20 @@ def _weighted_sets(texts: list[str], weights: Weights) -> tuple[np.ndarray, np.n
     return hashes[first], weights.weigh(hashes[first], counts), np.bincount(owner[first], minlength=len(texts))
 
 
-def weighted_jaccard(a: str, b: str, weights: Weights) -> float:
-    """The sum of the smaller over the sum of the larger weights of two texts' shingles."""
-    hashes, weight, (first, _) = _weighted_sets([a, b], weights)
-    order = np.argsort(hashes, kind="stable")
-    hashes, weight = hashes[order], weight[order]
-    same = np.flatnonzero(hashes[1:] == hashes[:-1])
-    shared = np.minimum(weight[same], weight[same + 1]).sum()
-    total = weight.sum() - shared
-    return float(shared / total) if total else 1.0
+def weighted_set(text: str, weights: Weights) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of a text in ascending order, with their weights."""
+    return _weighted_sets([text], weights)[:2]
+
+
+def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """The sum of the smaller over the sum of the larger weights of two weighted sets."""
+    (hashes, weight), (others, other_weight) = (a, b) if len(a[0]) <= len(b[0]) else (b, a)
+    if not len(hashes):
+        return float(not len(others))
+    place = np.minimum(np.searchsorted(others, hashes), len(others) - 1)
+    same = others[place] == hashes
+    shared = np.minimum(weight[same], other_weight[place[same]]).sum()
+    return float(shared / (weight.sum() + other_weight.sum() - shared))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -185,17 +190,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
                 hashes, weight, sizes = _weighted_sets(part, weights)
                 filled = np.flatnonzero(sizes)
                 lists: list[np.ndarray | None] = [None] * len(part)
-                sketches: list[bytes | None] = [None] * len(part)
                 if len(filled):
                     starts = (np.cumsum(sizes) - sizes)[filled]
-                    drawn = weighted_draws(hashes, weight, starts, BANDS * DRAWS_EACH)
-                    for i, row, sketch in zip(filled, band_hashes(drawn, DRAWS_EACH), as_sketch(drawn)):
-                        lists[i], sketches[i] = row, sketch.tobytes()
+                    for i, row in zip(filled, band_hashes(weighted_draws(hashes, weight, starts, BANDS * DRAWS_EACH), DRAWS_EACH)):
+                        lists[i] = row
                 keys = [xxhash.xxh3_128_digest(t.encode("utf-8", "replace")) for t in part]
-                columns = {"doc_id": ids[start:end], "copy_of": pa.array(keys, pa.binary())}
-                yield pa.record_batch(columns | {"bands": pa.array(lists, pa.list_(pa.int64())), "sketch": pa.array(sketches, pa.binary())})
+                yield pa.record_batch({"doc_id": ids[start:end], "copy_of": pa.array(keys, pa.binary()), "bands": pa.array(lists, pa.list_(pa.int64()))})
 
-    signed = saved(docs.mapInArrow(sign, "doc_id long, copy_of binary, bands array<long>, sketch binary"), "signatures")
+    signed = saved(docs.mapInArrow(sign, "doc_id long, copy_of binary, bands array<long>"), "signatures")
     first = signed.where("doc_id is not null").groupBy("copy_of").agg(F.min("doc_id").alias("id"))
     copies = saved(signed.where("doc_id is not null").select("doc_id", "copy_of").join(first, "copy_of").select("doc_id", "id"), "copies")
     items = signed.where("bands is not null").join(copies.where("doc_id = id").select("doc_id").distinct(), "doc_id", "left_semi")
@@ -207,15 +209,37 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
 
         def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                alike = [weighted_jaccard(a, b, weights) >= similarity for a, b in zip(batch["text_a"], batch["text_b"])]
-                yield batch.loc[alike, ["a", "b"]]
+                # Many pairs share a text; its set is made once for a part of a batch.
+                for start in range(0, len(batch), 2000):
+                    part = batch.iloc[start : start + 2000]
+                    sets = {}
+                    for id_, text in (*zip(part["a"], part["text_a"]), *zip(part["b"], part["text_b"])):
+                        if id_ not in sets:
+                            sets[id_] = weighted_set(text, weights)
+                    alike = [weighted_jaccard(sets[a], sets[b]) >= similarity for a, b in zip(part["a"], part["b"])]
+                    yield part.loc[alike, ["a", "b"]]
 
         both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
             texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"
         )
         return both.select("a", "b", "text_a", "text_b").mapInPandas(check, "a long, b long")
 
-    groups = linked_groups(items.select(F.col("doc_id").alias("id"), "bands", "sketch"), verify, least_matches(BANDS * DRAWS_EACH, similarity))
+    def sketches_of(ids: DataFrame) -> DataFrame:
+        def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_slices(batches):
+                texts = batch["text"].to_pylist()
+                for start, end in in_chunks(texts):
+                    hashes, weight, sizes = _weighted_sets(texts[start:end], weights)
+                    filled = np.flatnonzero(sizes)  # of rows that repeat an id, some may have no words
+                    if len(filled):
+                        drawn = as_sketch(weighted_draws(hashes, weight, (np.cumsum(sizes) - sizes)[filled], SKETCH_BYTES))
+                        ids = batch["doc_id"][start:end].take(pa.array(filled))
+                        yield pa.record_batch({"id": ids, "sketch": pa.array([row.tobytes() for row in drawn], pa.binary())})
+
+        texts = docs.join(broadcast_if_small(ids.withColumnRenamed("id", "doc_id")), "doc_id", "left_semi")
+        return texts.mapInArrow(sketch, "id long, sketch binary").dropDuplicates(["id"])
+
+    groups = linked_groups(items.select(F.col("doc_id").alias("id"), "bands"), verify, sketches_of, least_matches(similarity))
     return (
         copies.join(groups, "id", "left")
         .select("doc_id", F.coalesce("component", "id").alias("group"))

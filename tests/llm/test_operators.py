@@ -150,7 +150,7 @@ def test_similar_lines_share_a_bucket():
     lines = ["".join(rng.choices(letters, k=79)) for _ in range(40_000)]
     # One other character in the middle changes 8 of 72 runs: a similarity of 64 / 80.
     changed = [line[:40] + "#" + line[41:] for line in lines]
-    apart = (line_dedup.line_bands(lines)[0] != line_dedup.line_bands(changed)[0]).all(axis=1)
+    apart = (line_dedup.line_bands(lines) != line_dedup.line_bands(changed)).all(axis=1)
     assert apart.mean() < 0.0032
 
 
@@ -170,14 +170,19 @@ def test_line_similarity_equals_that_of_plain_sets():
     assert line_dedup.jaccard(*zip(*pairs)).tolist() == expected
 
 
-ITEMS, SKETCH = "id long, bands array<long>, sketch binary", bytes(48)
+ITEMS, SKETCH = "id long, bands array<long>, sketch binary", bytes(240)
+
+
+def _linked(items, alike):
+    sketches_of = lambda ids: items.select("id", "sketch").join(ids, "id")
+    return linking.linked_groups(items.drop("sketch"), alike, sketches_of, linking.least_matches(0.8)).collect()
 
 
 def test_links_between_followers_join_their_groups(spark):
     # All share their buckets, where 1 is compared with the others first; 5 and 6 are only like 2.
     items = spark.createDataFrame([(i, list(range(6)), SKETCH) for i in (1, 2, 5, 6)] + [(9, list(range(10, 16)), SKETCH)], ITEMS)
     alike = lambda pairs: pairs.where("(a = 1 and b = 2) or a = 2 or b = 2")
-    found = {r.id: r.component for r in linking.linked_groups(items, alike, 33).collect()}
+    found = {r.id: r.component for r in _linked(items, alike)}
     assert found == {1: 1, 2: 1, 5: 1, 6: 1}
 
 
@@ -185,7 +190,7 @@ def test_variants_meet_an_original_with_a_high_id(spark):
     draw = random.Random(4)
     # Each variant shares about half its buckets with the original, 5000, and is like nothing else.
     bands = [[b if draw.random() < 0.5 else 1000 * i + b for b in range(12)] for i in range(1, 1001)]
-    sketches = [bytes(draw.sample([0] * 40 + draw.sample(range(1, 256), 8), 48)) for _ in bands]
+    sketches = [bytes(draw.sample([0] * 200 + draw.sample(range(1, 256), 40), 240)) for _ in bands]
     items = spark.createDataFrame([*zip(range(1000), bands, sketches), (5000, list(range(12)), SKETCH)], ITEMS)
     compared = spark.sparkContext.accumulator(0)
 
@@ -197,7 +202,7 @@ def test_variants_meet_an_original_with_a_high_id(spark):
 
         return pairs.mapInPandas(check, "a long, b long")
 
-    found = {r.id: r.component for r in linking.linked_groups(items, alike, 33).collect()}
+    found = {r.id: r.component for r in _linked(items, alike)}
     shared = {i for i, own in enumerate(bands) if set(own) & set(range(12))}
     assert found == dict.fromkeys([*shared, 5000], min(shared))
     assert compared.value < 50_000  # of 500,000 pairs
@@ -205,7 +210,7 @@ def test_variants_meet_an_original_with_a_high_id(spark):
 
 def test_the_only_link_in_a_large_bucket_is_found(spark):
     items = spark.createDataFrame([(i, [7, 1000 + i], SKETCH) for i in range(400)], ITEMS)
-    found = linking.linked_groups(items, lambda pairs: pairs.where("a = 151 and b = 277"), 33).collect()
+    found = _linked(items, lambda pairs: pairs.where("a = 151 and b = 277"))
     assert {(r.id, r.component) for r in found} == {(151, 151), (277, 151)}
 
 
