@@ -113,7 +113,7 @@ def _likeliest(agree: np.ndarray, most: int) -> np.ndarray:
 def likely_pairs(members: DataFrame, least: int, most: int | None) -> DataFrame:
     """Pairs (a, b) of items in one bucket but different groups whose sketches agree in ``least`` bytes or more.
 
-    ``members`` has bucket, id, component, sketch and the bucket's size n. With ``most``, only
+    ``members`` has bucket, id, component, sketch, all of the item's ``buckets`` and the bucket's size n. With ``most``, only
     about so many pairs of each item, the likeliest, and as many with central items. A large bucket is dealt out in pairs of blocks.
     """
 
@@ -135,6 +135,11 @@ def likely_pairs(members: DataFrame, least: int, most: int | None) -> DataFrame:
         if most and agree.size:
             agree[~(_likeliest(agree, most) | _likeliest(agree.T, most).T)] = 0
         a, b = np.nonzero(agree)
+        if not most and len(a):
+            # Two items may share several buckets; only the first of those reports the pair.
+            bucket, shared = rows["bucket"].iloc[0], [[set(buckets) for buckets in side["buckets"]] for side in sides]
+            first = np.array([min(shared[0][i] & shared[1][j]) == bucket for i, j in zip(a.tolist(), b.tolist())], bool)
+            a, b = a[first], b[first]
         a, b = ids[0][a], ids[1][b]
         return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)}).drop_duplicates()
 
@@ -171,7 +176,8 @@ def linked_groups(items: DataFrame, verify: Verify, sketches_of: Callable[[DataF
         large = open_members.where(~is_small)
         if sketches is None:
             sketches = saved(sketches_of(saved(large.select("id").distinct(), "sketched-ids")), "sketches")
-        pairs = likely_pairs(large.drop("pairs").join(sketches, "id"), least, most)
+        buckets = large.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
+        pairs = likely_pairs(large.drop("pairs").join(buckets.join(sketches, "id"), "id"), least, most)
         small = open_members.where(is_small).select("bucket", "id", "component")
         others = small.select("bucket", F.col("id").alias("_id"), F.col("component").alias("_component"))
         whole = small.join(others, "bucket").where("id < _id and component != _component").select(F.col("id").alias("a"), F.col("_id").alias("b"))

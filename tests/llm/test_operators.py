@@ -217,7 +217,10 @@ def test_the_only_link_in_a_large_bucket_is_found(spark):
 def test_blocks_of_a_large_bucket_give_the_same_pairs(spark, monkeypatch):
     draw = random.Random(9)
     rows = [(1, i, i % 7, bytes(draw.randrange(2) for _ in range(48)), 90) for i in range(90)]
-    members = spark.createDataFrame(rows, "bucket long, id long, component long, sketch binary, n long")
+    # A third of the items share a second bucket, which reports their pairs no second time.
+    again = [(2, *row[1:]) for row in rows[::3]]
+    dealt = [(*row, [1, 2] if row[1] % 3 == 0 else [1]) for row in rows + again]
+    members = spark.createDataFrame(dealt, "bucket long, id long, component long, sketch binary, n long, buckets array<long>")
     expected = sorted((a[1], b[1]) for a in rows for b in rows if a[1] < b[1] and a[2] != b[2] and sum(x == y for x, y in zip(a[3], b[3])) >= 28)
     for block in (4000, 20):
         monkeypatch.setattr(linking, "BLOCK", block)
