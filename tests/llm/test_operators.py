@@ -1,6 +1,7 @@
 """The corpus operators on small rows with NULLs, empty texts, repeats and clashing columns."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -253,3 +254,38 @@ def test_main_text_of_unseen_pages(spark):
     rows = [("<nav><a>Menu</a></nav><article><h1>A &amp; b</h1><p>Some  long text here, yes.<p>More of it.</article>", "x"), (None, "x"), ("", "x"), ("<p", "x")]
     found = [r.text for r in page_text.extract_pages(spark.createDataFrame(rows, "html string, text string")).collect()]
     assert found[0] == "A & b Some long text here, yes. More of it." and found[1:3] == ["", ""]
+
+
+# Pages written by hand for this test, each with its main text; none has a layout of the training pages' generator.
+BY_HAND = [
+    ('<nav><ul><li><a href="/">Home</a><li><a href="/a">About</a></ul></nav><main><p>Yes.</p></main>', "Yes."),
+    ("<html><body><p>Just a text of a few words without any frame around it.</p></body></html>", "Just a text of a few words without any frame around it."),
+    ("Only words here, no markup at all.", "Only words here, no markup at all."),
+    (
+        '<body><div><a href="/">Home</a> <a href="/n">News</a></div><div><p>The river rose overnight, and by morning the bridge was closed.</p>'
+        "<p>No one was hurt.</p></div><div>Copyright 2020</div></body>",
+        "The river rose overnight, and by morning the bridge was closed. No one was hurt.",
+    ),
+    (
+        '<nav><a href="/">Home</a></nav><article><h1>Results</h1><p>The results of the vote are below.</p><table><tr><th>Name<th>Votes'
+        "<tr><td>Smith<td>120</table><p>All rights reserved.</p></article><footer>Imprint</footer>",
+        "Results The results of the vote are below. Name Votes Smith 120 All rights reserved.",
+    ),
+    (
+        '<article><p>The main story is here, with a sentence or two.</p><div class="article-comments"><p>I do not agree with this.</p></div></article>'
+        '<div class="content-widget"><h3>Most read</h3><ul><li><a href="/1">One thing</a></li></ul></div>',
+        "The main story is here, with a sentence or two.",
+    ),
+    ("<header><h1>Site</h1></header><article><h2>Short</h2><p>Hi.</p></article><aside>Words of a sponsor</aside>", "Short Hi."),
+]
+
+
+@pytest.mark.parametrize("html, text", BY_HAND)
+def test_main_text_of_pages_written_by_hand(html, text):
+    assert page_text.main_text(read_page(html), page_text.default_model()) == text
+
+
+def test_stray_end_tags_take_linear_time():
+    started = time.process_time()
+    page = read_page("<div>" * 20000 + "</section>" * 20000 + "Text")
+    assert page.runs[0][1] == "Text" and time.process_time() - started < 5
