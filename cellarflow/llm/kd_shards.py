@@ -61,8 +61,11 @@ def _coordinates(docs: DataFrame, dimensions: Mapping[str, Column]) -> dict[str,
     return found
 
 
-def _narrow(rows: DataFrame, open_nodes: list[_Node], leaf: float) -> None:
-    """Weigh up to 4096 cells of every open node's range; go on in the cell that holds the median."""
+def _narrow(rows: DataFrame, open_nodes: list[_Node], leaf: float, whole: float) -> None:
+    """Weigh up to 4096 cells of every open node's range; go on in the cell that holds the median.
+
+    Copies of one text that weigh up to ``whole`` are not parted.
+    """
     cell = F.lit(None).cast("long")
     for n in open_nodes:
         inside = (F.col("node") == n.name) & F.col(n.dimension).between(n.low, n.high)
@@ -71,15 +74,13 @@ def _narrow(rows: DataFrame, open_nodes: list[_Node], leaf: float) -> None:
     weighed = sorted(cells.agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect(), key=lambda r: r.cell)
     for n in open_nodes:
         wanted, reached = n.total * (n.shards // 2) / n.shards, n.before
-        # Equal texts stay together unless that would move more than a hundredth of a shard.
-        apart = 0 if n.bits >= _ID_BITS else leaf / 100
         for r in (r for r in weighed if r.node == n.name):
             end = n.low + ((r.cell + 1) << n.bits) - 1
             for cut, weight in ((end - (1 << n.bits), reached), (end, reached + r.size)):
-                if abs(weight - wanted) + apart < n.error:
-                    n.error, n.cut = abs(weight - wanted) + apart, cut
+                if abs(weight - wanted) < n.error:
+                    n.error, n.cut = abs(weight - wanted), cut
             if reached + r.size >= wanted:
-                n.found = n.error <= leaf / 200 or r.n == 1 or n.bits == 0 or (n.bits == _ID_BITS and n.error <= leaf / 100)
+                n.found = n.error <= leaf / 200 or r.n == 1 or n.bits == 0 or (n.bits == _ID_BITS and r.size <= whole)
                 n.low, n.high, n.before = end - (1 << n.bits) + 1, end, reached
                 break
             reached += r.size
@@ -92,14 +93,15 @@ def kd_shards(
     target_bytes: int | None = None,
     shards: int | None = None,
     id_column: str = "doc_id",
+    together: float = 0.02,
 ) -> DataFrame:
     """Add ``shard``, 0 to n - 1, to every row; sizes by ``document_size`` come out near equal.
 
     Give either the number of ``shards`` or ``target_bytes``, the size a leaf should reach.
     ``dimensions`` maps names to metadata expressions, numeric or text; a NULL number counts
     as the smallest value and a NULL text as a value of its own. Rows with equal texts and
-    equal metadata share a shard unless they are too many for one. A shard can be off by
-    about half a document where documents are large against a shard. An empty table stays
+    equal metadata share a shard if they fill at most the part ``together`` of one. A shard can be
+    off by about half of its largest document, or of the largest such group. An empty table stays
     empty, and a column named shard is replaced.
 
     Medians are exact to half a percent of a shard: each pass cuts a node's range into up to
@@ -141,7 +143,7 @@ def kd_shards(
             n.bits = max(_ID_BITS, high.bit_length() - _CELL_BITS)
             n.total, n.low, n.high = span.total, low >> n.bits << n.bits, high
         while open_nodes := [n for n in splitting if not n.found]:
-            _narrow(rows, open_nodes, leaf)
+            _narrow(rows, open_nodes, leaf, together * leaf)
         level = []
         for n in splitting:
             half = n.shards // 2

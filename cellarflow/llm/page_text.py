@@ -1,7 +1,7 @@
 """Main text of web pages by a tree-structured graphical model.
 
-Every block element of a page is a node that is main text or not. Its tag, names, length and
-links speak for one or the other, and potentials between parent and child let neighbours in
+Every block element of a page is a node that is main text or not. Its tag, names, place, length
+and links speak for one or the other, and potentials between parent and child let neighbours in
 the tree agree. Sum-product message passing, up from the leaves and down from the root, gives
 each block's exact marginal. The weights are learned from labelled pages.
 """

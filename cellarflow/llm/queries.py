@@ -31,8 +31,10 @@ def held_out(doc_id: Column) -> Column:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """24 shards of near-equal bytes, with each document's place in its shard."""
     docs = read_table(spark, data_dir, "documents")
-    near = {"length": F.log2(F.coalesce(F.length("text"), F.lit(0)) + 1), "lang": F.col("lang")}
-    sharded = kd_shards.kd_shards(docs, near, shards=24)
+    # Both are the same for equal texts, whose copies may differ in all other metadata.
+    length = F.coalesce(F.length("text"), F.lit(0))
+    near = {"length": F.log2(length + 1), "bytes_per_character": F.octet_length("text") / F.greatest(length, F.lit(1))}
+    sharded = kd_shards.kd_shards(docs, near, shards=24, together=1.0)
     sizes = sharded.select(
         "doc_id",
         kd_shards.document_size(F.col("text")).alias("size"),

@@ -62,6 +62,17 @@ def test_shards_are_near_equal_and_slots_gapless(spark, docs):
     assert kd_shards.kd_shards(docs.limit(0), {"lang": F.col("lang")}, shards=3).count() == 0
 
 
+def test_copies_of_a_text_share_a_shard_unless_they_fill_more(spark):
+    # 300 texts with ten copies each, and one text whose copies fill two of eight shards.
+    n = F.when(F.col("id") < 3000, F.col("id") % 300).otherwise(-1)
+    many = spark.range(4000).select(F.col("id").alias("doc_id"), F.lpad(n.cast("string"), 40, "x").alias("text"))
+    sharded = kd_shards.kd_shards(many, {"length": F.length("text")}, shards=8, together=1.0)
+    spread = {r.text.strip("x"): r.n for r in sharded.groupBy("text").agg(F.countDistinct("shard").alias("n")).collect()}
+    assert 2 <= spread.pop("-1") <= 3 and set(spread.values()) == {1}
+    sizes = [r["count"] for r in sharded.groupBy("shard").count().collect()]
+    assert len(sizes) == 8 and max(sizes) <= 510 and min(sizes) >= 490
+
+
 def test_mix_reaches_target_shares(spark, docs):
     many = spark.range(8000).select(F.col("id").alias("doc_id"), F.lit("x" * 9).alias("text"), F.when(F.col("id") % 4 > 0, "big").alias("source"))
     found = {r.source: r["count"] for r in source_mix.mix_sources(many, {"big": 1.0, None: 1.0}).groupBy("source").count().collect()}
