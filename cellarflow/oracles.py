@@ -8,7 +8,7 @@ from cellarflow import runners
 from cellarflow.jobs import daily
 from cellarflow.jobs import feed as feed_job
 from cellarflow.jobs import gold as gold_job
-from cellarflow.jobs import silver, withdrawn, yearly
+from cellarflow.jobs import rollback, silver, withdrawn, yearly
 from cellarflow.operators import cleaning, quality
 from cellarflow.plans import baskets, census_reports, gold, month_revisions, neighbours, price_history, reconciliation, silver_reports, source_reports
 from cellarflow.sources import census_json, feed
@@ -75,6 +75,7 @@ REFERENCE_SQL = {
     "feed_latest_version": feed.FEED_LATEST_VERSION_SQL,
     "feed_late_arrivals": feed.FEED_LATE_ARRIVALS_SQL,
     "sales_feed_upsert": feed_job.SALES_FEED_UPSERT_SQL,
+    "feed_file_rollback": rollback.FEED_FILE_ROLLBACK_SQL,
     "incremental_gold_refresh": feed_job.INCREMENTAL_GOLD_REFRESH_SQL,
     "sales_month_revisions": month_revisions.SALES_MONTH_REVISIONS_SQL,
     "silver_sales_partitioned_by_year": yearly.CORRECTED_SILVER_SALES_SQL,

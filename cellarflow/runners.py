@@ -15,7 +15,7 @@ import datetime as dt
 import uuid
 
 from cellarflow.config import run_folder
-from cellarflow.jobs import bronze, daily, dimensions, history, quality_profile, gold as gold_job, silver, withdrawn, yearly
+from cellarflow.jobs import bronze, daily, dimensions, history, quality_profile, rollback, gold as gold_job, silver, withdrawn, yearly
 from cellarflow.jobs import feed as feed_job
 from cellarflow.jobs.settings import TableNames
 from cellarflow.operators import cleaning, merge, quality
@@ -446,6 +446,15 @@ def sales_feed_upsert(spark, data_dir):
     return wh.read(NAMES.sales_silver)
 
 
+def feed_file_rollback(spark, data_dir):
+    """Silver sales after the whole feed was applied and its files of August 2026 were taken back."""
+    wh = _warehouse_with_silver_sales(spark, data_dir, "feed_file_rollback")
+    records = read_table(spark, data_dir, SALES_FEED)
+    feed_job.apply_feed(wh, records)
+    rollback.roll_back_records(wh, records.where(F.contains("file_name", F.lit("/2026/08/"))))
+    return wh.read(NAMES.sales_silver)
+
+
 def incremental_gold_refresh(spark, data_dir):
     wh = _warehouse_with_silver_sales(spark, data_dir, "incremental_gold_refresh")
     feed_job.refresh_store_and_product(wh, read_table(spark, data_dir, SALES_FEED))
