@@ -2,9 +2,9 @@
 
 In every bucket each item is first compared with one leader, the lowest id, so a group of alike
 items takes work linear in its size. Of what is then still apart, small buckets are compared
-whole. For the items of large ones longer sketches are made, a byte for each of 240 minima, which
-tell the pairs that can be similar from those that only share a bucket: first only the likeliest few of each item are verified, which joins most groups, then
-all the rest.
+whole. For the items of large ones longer sketches are made, a byte for each of 480 minima, which
+tell the pairs that can be similar from those that only share a bucket: first only the likeliest
+few of each item are verified, which joins most groups, then all the rest.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ PAIRS_EACH = 8
 # In others, each item first meets so many likely ones and so many that are likely for most.
 FIRST_MET = 4
 # Sketches have so many bytes, and are compared in blocks of about so many items.
-SKETCH_BYTES, BLOCK = 240, 4000
+SKETCH_BYTES, BLOCK = 480, 4000
 # How many of the bytes are looked at first, and how many fewer than expected may agree there.
 _GLANCE, _SLACK = 48, 6
 
@@ -36,8 +36,8 @@ def as_sketch(minima: np.ndarray) -> np.ndarray:
 
 
 def least_matches(similarity: float) -> int:
-    """Fewer equal bytes than this are unlikely (about one in fifty) for items of just this similarity."""
-    return int(SKETCH_BYTES * similarity - 2 * (SKETCH_BYTES * similarity * (1 - similarity)) ** 0.5)
+    """Fewer equal bytes than this are unlikely (about one in 160) for items of just this similarity."""
+    return int(SKETCH_BYTES * similarity - 2.5 * (SKETCH_BYTES * similarity * (1 - similarity)) ** 0.5)
 
 
 def _with_leaders(members: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def likely_pairs(members: DataFrame, least: int, most: int | None) -> DataFrame:
         for i in range(glance):
             agree += left[:, i, None] == right[:, i]
         open_ = (agree >= glance * least / max(1, left.shape[1]) - _SLACK) & (groups[0][:, None] != groups[1])
-        agree[:] = 0
+        agree = np.zeros(agree.shape, np.uint16)
         for i in np.flatnonzero(open_.any(axis=1)):
             near = np.flatnonzero(open_[i])
             found = np.count_nonzero(right[near] == left[i], axis=1)
@@ -135,8 +135,9 @@ def likely_pairs(members: DataFrame, least: int, most: int | None) -> DataFrame:
         if most and agree.size:
             agree[~(_likeliest(agree, most) | _likeliest(agree.T, most).T)] = 0
         a, b = np.nonzero(agree)
-        if not most and len(a):
+        if len(a):
             # Two items may share several buckets; only the first of those reports the pair.
+            # An item's likeliest partner is among the likeliest in every bucket that they share.
             bucket, shared = rows["bucket"].iloc[0], [[set(buckets) for buckets in side["buckets"]] for side in sides]
             first = np.array([min(shared[0][i] & shared[1][j]) == bucket for i, j in zip(a.tolist(), b.tolist())], bool)
             a, b = a[first], b[first]

@@ -182,7 +182,7 @@ def test_line_similarity_equals_that_of_plain_sets():
     assert line_dedup.jaccard(*zip(*pairs)).tolist() == expected
 
 
-ITEMS, SKETCH = "id long, bands array<long>, sketch binary", bytes(240)
+ITEMS, SKETCH = "id long, bands array<long>, sketch binary", bytes(linking.SKETCH_BYTES)
 
 
 def _linked(items, alike):
@@ -202,7 +202,7 @@ def test_variants_meet_an_original_with_a_high_id(spark):
     draw = random.Random(4)
     # Each variant shares about half its buckets with the original, 5000, and is like nothing else.
     bands = [[b if draw.random() < 0.5 else 1000 * i + b for b in range(12)] for i in range(1, 1001)]
-    sketches = [bytes(draw.sample([0] * 200 + draw.sample(range(1, 256), 40), 240)) for _ in bands]
+    sketches = [bytes(0 if draw.random() < 5 / 6 else draw.randrange(1, 256) for _ in SKETCH) for _ in bands]
     items = spark.createDataFrame([*zip(range(1000), bands, sketches), (5000, list(range(12)), SKETCH)], ITEMS)
     compared = spark.sparkContext.accumulator(0)
 
