@@ -7,6 +7,8 @@ holds a large share of the lines only enlarges partial aggregates, never one tas
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -310,15 +312,24 @@ def approx_top_items(sales: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
-def sampled_sales_totals(sales: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+# File and place of a stored row, which tell exact repeats apart. Reading them costs no column.
+STORED_AT = ("_metadata.file_name", "_metadata.row_index")
+
+
+def sampled_sales_totals(
+    sales: DataFrame, fraction: float = 0.01, seed: int = 42, row_id: Sequence[str] | None = None
+) -> DataFrame:
     """Yearly dollars per county estimated from a random sample of dated lines.
 
-    A hash of the seed and the whole line decides, so a seed keeps the same lines however the
-    table is partitioned; exact repeats of a line are kept or left out together.
+    A hash of the seed and the columns ``row_id`` decides on each line, so a seed keeps the same
+    lines however Spark splits the table. For tables read from Parquet files, ``STORED_AT`` draws
+    every row independently. By default the whole line is hashed, which reads all columns and
+    keeps or leaves out exact repeats together.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
-    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in sales.columns]), 11) / F.lit(float(2**53))
+    identity = [F.col(c) for c in row_id or [f"`{c}`" for c in sales.columns]]
+    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / F.lit(float(2**53))
     sample = _dated(sales).where(drawn < fraction)
     return sample.groupBy(_year(), "county").agg(
         F.count(F.lit(1)).alias("sampled_rows"),

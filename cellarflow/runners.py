@@ -350,7 +350,7 @@ def approx_top_items(spark, data_dir):
 
 
 def sampled_sales_totals(spark, data_dir, seed: int = 42):
-    return source_reports.sampled_sales_totals(_source(spark, data_dir), seed=seed)
+    return source_reports.sampled_sales_totals(_source(spark, data_dir), seed=seed, row_id=source_reports.STORED_AT)
 
 
 def store_entity_resolution(spark, data_dir):

@@ -119,10 +119,21 @@ class Warehouse:
         """Append rows to an append-only table (one folder, one commit per write).
 
         Readers must tolerate a write being replayed, for instance by deduplicating on
-        a key; streaming jobs use this for their per-record state.
+        a key; :meth:`append_batch` does so itself.
         """
         df.write.mode("append").parquet(f"{self.root}/{name}/appended")
 
+    def append_batch(self, name: str, df: DataFrame, key: str, batch_id: int) -> None:
+        """Append a stream batch's rows, but for those that an earlier try of this batch has written.
+
+        Rows are stored by ``batch_id``, a column of the table, so the check reads only the
+        batch's own files.
+        """
+        earlier = self.read_appended(name)
+        if earlier is not None:
+            df = df.join(earlier.where(F.col("batch_id") == batch_id).select(key), key, "left_anti").select(df.columns)
+        df.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy("batch_id").parquet(f"{self.root}/{name}/appended")
+
     def read_appended(self, name: str, schema: str | None = None) -> DataFrame | None:
         """All rows appended to ``name`` so far, or None before the first append."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
