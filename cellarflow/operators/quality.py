@@ -1,7 +1,8 @@
 """Data-quality checks that accept any table.
 
 Missing values, negatives and the row count come from one aggregation pass with
-map-side partial aggregation; duplicate rows need one grouping over all columns.
+map-side partial aggregation. For duplicate rows, only a hash of each row is shuffled; rows
+whose hash occurs more than once are then compared by all their columns.
 Only the small per-column results ever reach the Spark driver.
 """
 
@@ -11,9 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellarflow.config import shared_dir
+
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
+# So many hashes of repeated rows are broadcast at most.
+MOST_BROADCAST = 2_000_000
+
 # Check names, in the order the report lists them.
 NULL_VALUES = "NULL_VALUES"
 NEGATIVE_VALUES = "NEGATIVE_VALUES"
@@ -75,15 +81,43 @@ def dq_negative_counts(df: DataFrame) -> DataFrame:
     return _column_counts(df, exprs, "negative_count")
 
 
+def _hashable(kind: T.DataType) -> bool:
+    if isinstance(kind, T.ArrayType):
+        return _hashable(kind.elementType)
+    if isinstance(kind, T.StructType):
+        return all(_hashable(f.dataType) for f in kind.fields)
+    return not isinstance(kind, (T.MapType, T.VariantType))
+
+
+def split_by_repeats(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` in two parts: those unlike all others, and those that may have an equal.
+
+    Equal rows have equal hashes, so a row whose hash occurs once is unlike all others, and wide
+    rows need no shuffle to find that out. With too many repeated hashes to broadcast, every row
+    is in the second part.
+    """
+    shared_dir(df.sparkSession)
+    hashed = F.xxhash64(F.lit(0), *[_comparable(f) for f in df.schema.fields if _hashable(f.dataType)])
+    repeated = df.select(hashed.alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash").checkpoint()
+    if repeated.count() > MOST_BROADCAST:
+        return df.limit(0), df
+    part = lambda how: df.withColumn("_hash", hashed).join(F.broadcast(repeated), "_hash", how).select(*[F.col(f"`{c}`") for c in df.columns])
+    return part("left_anti"), part("left_semi")
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row of each set of equal rows, equal as in ``dq_duplicate_rows``."""
-    return df.withColumn("_equal", F.struct(*[_comparable(f) for f in df.schema.fields])).dropDuplicates(["_equal"]).drop("_equal")
+    single, others = split_by_repeats(df)
+    equal = F.struct(*[_comparable(f) for f in df.schema.fields])
+    return single.unionAll(others.withColumn("_equal", equal).dropDuplicates(["_equal"]).drop("_equal"))
 
 
 def row_repeats(df: DataFrame) -> DataFrame:
-    """Each distinct row with ``repeats``, how often it occurs beyond the first time."""
-    comparable = df.select(*[_comparable(f) for f in df.schema.fields])
-    return comparable.groupBy(*[F.col(f"`{c}`") for c in comparable.columns]).agg((F.count(F.lit(1)) - 1).alias("repeats"))
+    """Each row that occurs more than once, with ``repeats``, how often beyond the first time."""
+    # Grouped as one struct: the optimizer takes time exponential in the number of renamed columns under a hash of them all.
+    equal = split_by_repeats(df)[1].select(F.struct(*[_comparable(f) for f in df.schema.fields]).alias("_equal"))
+    counted = equal.groupBy("_equal").agg((F.count(F.lit(1)) - 1).alias("repeats")).select("_equal.*", "repeats")
+    return counted.where(F.col("repeats") > 0)
 
 
 def dq_duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
