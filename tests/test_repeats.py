@@ -26,3 +26,9 @@ def test_repeats_with_few_and_with_many_repeated_hashes(table, monkeypatch, most
     assert rows_of(quality.dq_duplicate_rows(table, "t")) == [("t", 2)]
     assert sorted(r.id for r in quality.distinct_rows(table).collect()) == [1, 2, 3, 3, 4]
     assert_same_rows(rows_of(sales_exact_dedup(table)), rows_of(table.dropDuplicates()))
+
+
+def test_distinct_rows_pass_the_quality_report(table):
+    report = quality.dq_validate(quality.distinct_rows(table), "t").first()
+    assert (report.status, report.failures) == ("WARN", ["NULL_VALUES"])
+    assert report.checks_performed[2:] == ["✓ DUPLICATES: No duplicate records found", "✓ EMPTY_TABLE: Table has 5 rows"]
