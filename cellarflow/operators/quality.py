@@ -19,6 +19,8 @@ NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType
 
 # So many hashes of repeated rows are broadcast at most.
 MOST_BROADCAST = 2_000_000
+# One task counts about so many hashes. Nearly all differ, so its memory grows with their number.
+HASHES_EACH = 250_000
 
 # Check names, in the order the report lists them.
 NULL_VALUES = "NULL_VALUES"
@@ -98,7 +100,9 @@ def split_by_repeats(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     shared_dir(df.sparkSession)
     hashed = F.xxhash64(F.lit(0), *[_comparable(f) for f in df.schema.fields if _hashable(f.dataType)])
-    repeated = df.select(hashed.alias("_hash")).groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash").checkpoint()
+    # Dealt out before grouping: grouping first within the tasks that read would hold all their hashes and save nothing.
+    hashes = df.select(hashed.alias("_hash")).repartition(-(-df.count() // HASHES_EACH) or 1, "_hash")
+    repeated = hashes.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash").checkpoint()
     if repeated.count() > MOST_BROADCAST:
         return df.limit(0), df
     part = lambda how: df.withColumn("_hash", hashed).join(F.broadcast(repeated), "_hash", how).select(*[F.col(f"`{c}`") for c in df.columns])

@@ -32,3 +32,10 @@ def test_distinct_rows_pass_the_quality_report(table):
     report = quality.dq_validate(quality.distinct_rows(table), "t").first()
     assert (report.status, report.failures) == ("WARN", ["NULL_VALUES"])
     assert report.checks_performed[2:] == ["✓ DUPLICATES: No duplicate records found", "✓ EMPTY_TABLE: Table has 5 rows"]
+
+
+def test_repeats_are_counted_by_several_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "HASHES_EACH", 2)
+    rows = spark.createDataFrame([(i % 7, None) for i in range(10)], "a long, b string")
+    assert quality.dq_duplicate_rows(rows, "t").first().duplicate_rows == 3
+    assert quality.dq_duplicate_rows(rows.limit(0), "t").first().duplicate_rows == 0
