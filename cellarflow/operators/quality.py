@@ -17,7 +17,7 @@ from cellarflow.config import shared_dir
 FLOAT_TYPES = (T.FloatType, T.DoubleType)
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
-# So many hashes of repeated rows are broadcast at most.
+# Repeated rows are marked by the bits of so many words, which are broadcast.
 MOST_BROADCAST = 2_000_000
 # One task counts about so many hashes. Nearly all differ, so its memory grows with their number.
 HASHES_EACH = 250_000
@@ -95,25 +95,29 @@ def split_by_repeats(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of ``df`` in two parts: those unlike all others, and those that may have an equal.
 
     Equal rows have equal hashes, so a row whose hash occurs once is unlike all others, and wide
-    rows need no shuffle to find that out. With too many repeated hashes to broadcast, every row
-    is in the second part.
+    rows need no shuffle to find that out. Repeated hashes are marked in a table of 64 bits for
+    each of ``MOST_BROADCAST`` words, so it stays small however many there are; a few rows whose
+    mark is that of another hash are in the second part too.
     """
     shared_dir(df.sparkSession)
     hashed = F.xxhash64(F.lit(0), *[_comparable(f) for f in df.schema.fields if _hashable(f.dataType)])
     # Dealt out before grouping: grouping first within the tasks that read would hold all their hashes and save nothing.
     hashes = df.select(hashed.alias("_hash")).repartition(-(-df.count() // HASHES_EACH) or 1, "_hash")
-    repeated = hashes.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash").checkpoint()
-    if repeated.count() > MOST_BROADCAST:
-        return df.limit(0), df
-    part = lambda how: df.withColumn("_hash", hashed).join(F.broadcast(repeated), "_hash", how).select(*[F.col(f"`{c}`") for c in df.columns])
+    repeated = hashes.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    word, mark = F.pmod("_hash", F.lit(max(1, MOST_BROADCAST))), F.expr("shiftleft(1L, cast(shiftrightunsigned(_hash, 58) as int))")
+    marks = repeated.groupBy(word.alias("_word")).agg(F.bit_or(mark).alias("_marks")).checkpoint()
+    marked = (word == F.col("_word")) & (F.col("_marks").bitwiseAND(mark) != 0)
+    part = lambda how: df.withColumn("_hash", hashed).join(F.broadcast(marks), marked, how).select(*[F.col(f"`{c}`") for c in df.columns])
     return part("left_anti"), part("left_semi")
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
     """One row of each set of equal rows, equal as in ``dq_duplicate_rows``."""
     single, others = split_by_repeats(df)
-    equal = F.struct(*[_comparable(f) for f in df.schema.fields])
-    return single.unionAll(others.withColumn("_equal", equal).dropDuplicates(["_equal"]).drop("_equal"))
+    # Only columns that compare by another value than their own need a second one; rows are shuffled with both.
+    own = [f.name for f in df.schema.fields if not isinstance(f.dataType, (*FLOAT_TYPES, T.MapType))]
+    equal = {f"_equal{i}": _comparable(f) for i, f in enumerate(df.schema.fields) if f.name not in own}
+    return single.unionAll(others.withColumns(equal).dropDuplicates([*own, *equal]).drop(*equal))
 
 
 def row_repeats(df: DataFrame) -> DataFrame:

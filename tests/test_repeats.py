@@ -1,6 +1,7 @@
 """Repeated rows are found by hashes, and compared by all columns only where hashes repeat."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cellarflow.operators import quality
 from cellarflow.plans.source_reports import sales_exact_dedup
@@ -39,3 +40,12 @@ def test_repeats_are_counted_by_several_small_tasks(spark, monkeypatch):
     rows = spark.createDataFrame([(i % 7, None) for i in range(10)], "a long, b string")
     assert quality.dq_duplicate_rows(rows, "t").first().duplicate_rows == 3
     assert quality.dq_duplicate_rows(rows.limit(0), "t").first().duplicate_rows == 0
+
+
+def test_many_repeated_hashes_do_not_make_all_rows_compared(spark, monkeypatch):
+    monkeypatch.setattr(quality, "MOST_BROADCAST", 100)
+    rows = spark.range(3000).select(F.when(F.col("id") < 600, F.col("id") % 300).otherwise(F.col("id")).alias("a"))
+    single, others = quality.split_by_repeats(rows)
+    assert single.count() > 2000 and others.where("a < 300").count() == 600
+    assert quality.distinct_rows(rows).count() == 2700
+    assert quality.dq_duplicate_rows(rows, "t").first().duplicate_rows == 300
