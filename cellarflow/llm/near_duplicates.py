@@ -1,15 +1,16 @@
 """Near-duplicate documents by consistent weighted sampling over TF-IDF shingles.
 
 A document is a weighted set of five-word shingles: occurrences times inverse document
-frequency, so shingles that many documents share count somewhat less. Improved consistent
-weighted sampling draws from each set so that two documents draw alike with a probability
+frequency, so passages that many documents share count less than a document's own. Near copies
+count as one document there; else a large group of them would make its own text common and
+hide itself. Improved consistent weighted sampling draws from each set so that two documents draw alike with a probability
 equal to their weighted Jaccard similarity. Bands of draws name candidates, whose exact
 weighted similarity is then computed from their texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,11 +26,12 @@ from cellarflow.llm.storage import broadcast_if_small, saved
 
 SHINGLE_WORDS = 5
 BANDS, DRAWS_EACH = 12, 4
+# Documents with an equal one of so many bands are counted once in document frequencies.
+COPY_BANDS = 8
 # Shingles in a smaller share of all documents count as this rare.
-RAREST = 0.01
-# What a shingle in every document weighs against the rarest. Copies make their own shingles
-# common; with more difference, a large group of near copies would hide itself.
-LEAST_IDF = 0.9
+RAREST = 0.001
+# Shingles are first counted in so many slots, in blocks that are added up apart from each other.
+_SLOT_BITS, _SLOT_BLOCKS = 22, 1024
 _DRAW_BITS = 16
 _WEIGHT_STEP, _LEAST_WEIGHT, _WEIGHTS = 1.2, 0.5, 64
 
@@ -38,63 +40,81 @@ def common_shingles(docs: DataFrame, share: float = RAREST) -> dict[int, float]:
     """The share of documents that hold a shingle, for all shingles in at least ``share`` of them.
 
     The shares are exact and do not depend on how the documents are partitioned. A first pass
-    finds candidates by lossy counting: a part of the documents only reports shingles in at
-    least a quarter of ``share`` of its own, so a count is too low by a quarter of ``share`` at
-    most. A second pass counts the candidates in all documents. There are at most (shingles per
-    document) / (3/4 ``share``) of them, however many documents there are.
+    counts shingles by slots of a table of fixed size, where a slot has at least the count of
+    each of its shingles. A second pass counts only the shingles of slots that reach ``share``.
     """
+    total = docs.count()
 
-    def count(batches: Iterator[pa.RecordBatch], among: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-        found, size, n = [], 0, 0
-
-        def report() -> pa.RecordBatch:
-            hashes, counts = np.unique(np.concatenate(found), return_counts=True)
-            often = counts >= (n * share / 4 if among is None else 1)
-            return pa.record_batch({"shingle": hashes[often].view(np.int64), "n": counts[often].astype(np.int64)})
-
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in in_slices(batches):
             texts = [t or "" for t in batch["text"].to_pylist()]
             for start, end in in_chunks(texts):
-                hashes, ends = word_shingles(texts[start:end], SHINGLE_WORDS)
-                owner = np.repeat(np.arange(end - start, dtype=np.uint64), np.diff(ends, prepend=0))
-                if among is not None:
-                    wanted = among[np.minimum(np.searchsorted(among, hashes), len(among) - 1)] == hashes
-                    hashes, owner = hashes[wanted], owner[wanted]
-                order = np.lexsort((owner, hashes)) if len(hashes) else np.empty(0, int)
-                hashes, owner = hashes[order], owner[order]
-                new = np.ones(len(hashes), bool)
-                new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-                found.append(hashes[new])
-                size, n = size + int(new.sum()), n + end - start
-                if size > 1_500_000:
-                    yield report()
-                    found, size, n = [], 0, 0
+                yield word_shingles(texts[start:end], SHINGLE_WORDS)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = np.zeros(1 << _SLOT_BITS, np.uint32)
+        for hashes, _ in hashed(batches):
+            np.add.at(slots, _slot(hashes), np.uint32(1))
+        blocks = slots.reshape(_SLOT_BLOCKS, -1)
+        filled = np.flatnonzero(blocks.any(axis=1))
+        # The high bytes are mostly zero and compress well when they lie together.
+        planes = [blocks[i].view(np.uint8).reshape(-1, 4).T.tobytes() for i in filled]
+        yield pa.record_batch({"block": pa.array(filled, pa.int32()), "counts": pa.array(planes, pa.binary())})
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        counts = np.zeros((1 << _SLOT_BITS) // _SLOT_BLOCKS, np.int64)
+        for planes in rows["counts"]:
+            counts += np.frombuffer(planes.as_py(), np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0]
+        often = np.flatnonzero((counts > 0) & (counts >= share * total))
+        return pa.table({"slot": pa.array(often + rows["block"][0].as_py() * len(counts), pa.int32())})
+
+    slots = docs.select("text").mapInArrow(fill, "block int, counts binary").groupBy("block").applyInArrow(add_up, "slot int").toArrow()
+    wanted = np.zeros(1 << _SLOT_BITS, bool)
+    wanted[slots["slot"].to_numpy()] = True
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+
+        def report() -> pa.RecordBatch:
+            hashes, counts = np.unique(np.concatenate(found), return_counts=True)
+            return pa.record_batch({"shingle": hashes.view(np.int64), "n": counts.astype(np.int64)})
+
+        for hashes, ends in hashed(batches):
+            owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+            among = wanted[_slot(hashes)]
+            hashes, owner = hashes[among], owner[among]
+            order = np.lexsort((owner, hashes))
+            hashes, owner = hashes[order], owner[order]
+            new = np.ones(len(hashes), bool)
+            new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+            found.append(hashes[new])
+            size += len(found[-1])
+            if size > 1_500_000:
+                yield report()
+                found, size = [], 0
         if found:
             yield report()
 
-    total = docs.count()
+    counts = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    exact = counts.where(F.col("n") >= share * total).toArrow()
+    return {shingle: n / total for shingle, n in zip(exact["shingle"].to_pylist(), exact["n"].to_pylist())}
 
-    def counted(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], least: float) -> pa.Table:
-        counts = docs.select("text").mapInArrow(task, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-        return counts.where(F.col("n") >= least * total).toArrow()
 
-    # A little less than three quarters, so that rounding leaves none out.
-    among = np.sort(counted(count, 0.74 * share)["shingle"].to_numpy().view(np.uint64))
-    if not len(among):
-        return {}
-    exact = counted(lambda batches: count(batches, among), share)
-    return {shingle: n / total for shingle, n in zip(exact["shingle"].to_pylist(), exact["n"].to_pylist())}
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
 class Weights:
-    """TF-IDF weights from the shares of ``common_shingles``."""
+    """TF-IDF weights from the shares of ``common_shingles``; all other shingles are in a share of ``rarest``.
 
-    def __init__(self, shares: dict[int, float]):
-        self.hashes = np.array(sorted(shares), np.int64).view(np.uint64)
-        self.hashes.sort()
-        found = {h & (2**64 - 1): s for h, s in shares.items()}
-        idf = np.log(np.array([*(found[int(h)] for h in self.hashes), RAREST])) / np.log(RAREST)
-        self.idf = LEAST_IDF + (1 - LEAST_IDF) * idf.clip(0, 1)
+    The inverse document frequency is 1 - ln(share), so a shingle in every document weighs 1.
+    """
+
+    def __init__(self, shares: dict[int, float], rarest: float = RAREST):
+        hashes = np.fromiter(shares, np.int64, len(shares)).view(np.uint64)
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.idf = 1 - np.log(np.append(np.fromiter(shares.values(), float, len(shares))[order], rarest))
 
     def weigh(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
@@ -168,6 +188,37 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
     return float(shared / (weight.sum() + other_weight.sum() - shared))
 
 
+def _without_near_copies(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` that have words, with one for all that are likely near copies of each other.
+
+    Of documents that draw alike in a band, only the lowest doc_id can stay. Occurrences alone weigh here.
+    """
+    plain = Weights({})
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            texts = batch["text"].to_pylist()
+            for start, end in in_chunks(texts):
+                hashes, weight, sizes = _weighted_sets(texts[start:end], plain)
+                filled = np.flatnonzero(sizes)
+                if len(filled):
+                    draws = weighted_draws(hashes, weight, (np.cumsum(sizes) - sizes)[filled], COPY_BANDS * DRAWS_EACH)
+                    bands = pa.array(list(band_hashes(draws, DRAWS_EACH)), pa.list_(pa.int64()))
+                    yield pa.record_batch({"doc_id": batch["doc_id"][start:end].take(pa.array(filled)), "bands": bands})
+
+    docs = docs.where("doc_id is not null")
+    bands = docs.mapInArrow(sign, "doc_id long, bands array<long>").select("doc_id", F.explode("bands").alias("band"))
+    leads = bands.groupBy("band").agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("leads"))
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("rows")).join(leads, "doc_id", "left")
+    is_first = F.coalesce("leads", F.lit(0)) >= COPY_BANDS
+    others = saved(ids.where(~is_first | (F.col("rows") > 1)).select("doc_id", is_first.alias("repeats")), "near-copies")
+    once = docs.join(broadcast_if_small(others.select("doc_id")), "doc_id", "left_anti").select("text")
+    repeated = others.where("repeats").select("doc_id")
+    if repeated.isEmpty():
+        return once
+    return once.union(docs.join(broadcast_if_small(repeated), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")).select("text"))
+
+
 def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The group of every document: (doc_id, group, kept), a row for each row of ``docs``.
 
@@ -180,7 +231,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = 0.8) -> DataFrame
     """
     # Texts are told apart by 128-bit hashes; one document stands for all its exact copies.
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    weights = Weights(common_shingles(docs))
+    counted = _without_near_copies(docs)
+    weights = Weights(common_shingles(counted), max(RAREST, 1 / max(1, counted.count())))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):

@@ -142,6 +142,27 @@ def test_near_duplicates_are_one_group(docs):
     assert [i for i in sorted(found) if not found[i].kept] == [2, 3, 5]
 
 
+def test_common_passages_weigh_less_than_own_text(spark):
+    # Two short texts share a notice that is in all texts, and are alike in nothing else.
+    notice = _text(0, 60)
+    texts = [notice + " " + _text(i, 300) for i in range(1, 61)] + [notice + " " + _text(i, 5) for i in (61, 62)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_duplicates.near_duplicate_groups(docs).where("not kept").count() == 0
+
+
+@pytest.mark.parametrize("repeats", [1, 200])
+def test_a_large_group_of_near_copies_does_not_hide_itself(spark, repeats):
+    original = _text(0, 120)
+    texts = [(0, original)] * repeats
+    for i in range(1, 200):
+        words = original.split()
+        words[i % 110 + 5] = f"changed{i}"
+        texts.append((i, " ".join(words)))
+    texts += [(i, _text(i)) for i in range(200, 240)]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).distinct().collect()
+    assert {r.doc_id: r.group for r in found} == {i: 0 if i < 200 else i for i in range(240)}
+
+
 def test_shares_of_shingles_do_not_depend_on_partitions(spark):
     # The same six words are in every tenth text, so in at most one text of each partition.
     texts = [_text(i, 30) + (" all of these words are shared" if i % 10 == 0 else "") for i in range(100)]
